@@ -26,7 +26,9 @@ NUMERIC_TYPES = INTEGER_TYPES + [V.XSD_DECIMAL, *V.XSD_FLOATS]
 TIME_TYPES = [V.XSD_DATE, V.XSD_DATETIME]
 CHECKED_TYPES = NUMERIC_TYPES + TIME_TYPES + [V.XSD_BOOLEAN]
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as timestamp_ntz."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def trimmed(col: str = "o") -> Column:
@@ -121,12 +123,12 @@ def typed_values(t):
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a timestamp_ntz, independent of session zone."""
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, ts)
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
 
 
 def from_epoch_seconds(secs: Column) -> Column:
     """timestamp_ntz for whole seconds since 1970-01-01."""
-    return F.timestamp_add("SECOND", secs, EPOCH_NTZ)
+    return F.timestamp_add("SECOND", secs, epoch_ntz())
 
 
 def mean_time(ts: Column) -> Column:

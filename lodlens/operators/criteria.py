@@ -22,10 +22,18 @@ from ..functions.terms import lang_norm, namespace_of, object_key
 from ..functions.typed import mean_time, typed_values
 from .common import BY, count_if, top_k
 
-_TYPE = F.col("p") == V.RDF_TYPE
-_O_IRI = F.col("o_kind") == "iri"
-_S_IRI = F.col("s_kind") == "iri"
-_LITERAL = F.col("o_kind") == "literal"
+def _TYPE():
+    return F.col("p") == V.RDF_TYPE
+
+def _O_IRI():
+    return F.col("o_kind") == "iri"
+
+def _S_IRI():
+    return F.col("s_kind") == "iri"
+
+def _LITERAL():
+    return F.col("o_kind") == "literal"
+
 
 
 # ---------------------------------------------------------------- shared passes
@@ -34,19 +42,19 @@ def dump_scalars(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """One global aggregate per dump feeding every scalar statistic."""
     return t.groupBy(*by).agg(
         F.count(F.lit(1)).alias("triples"),
-        count_if(_S_IRI).alias("iri_subjects"),
-        count_if(_O_IRI).alias("iri_objects"),
-        count_if(_LITERAL).alias("literals"),
+        count_if(_S_IRI()).alias("iri_subjects"),
+        count_if(_O_IRI()).alias("iri_objects"),
+        count_if(_LITERAL()).alias("literals"),
         count_if(F.col("s_kind") == "bnode").alias("blank_subjects"),
         count_if(F.col("o_kind") == "bnode").alias("blank_objects"),
         count_if(F.col("p") == V.RDFS_SUBCLASSOF).alias("subclass_triples"),
         count_if(F.col("p") == V.OWL_SAMEAS).alias("same_as_triples"),
-        count_if(_TYPE).alias("type_triples"),
-        F.count_distinct(F.when(_TYPE, F.col("s"))).alias("typed_subjects"),
+        count_if(_TYPE()).alias("type_triples"),
+        F.count_distinct(F.when(_TYPE(), F.col("s"))).alias("typed_subjects"),
         count_if(F.col("p") == V.RDFS_LABEL).alias("label_triples"),
         F.count_distinct(F.when(F.col("p") == V.RDFS_LABEL, F.col("s"))).alias("labeled_subjects"),
-        F.avg(F.when(_LITERAL & (F.col("o_datatype") == V.XSD_STRING), F.length("o"))).alias("typed_string_length"),
-        F.avg(F.when(_LITERAL & F.col("o_datatype").isNull(), F.length("o"))).alias("untyped_string_length"),
+        F.avg(F.when(_LITERAL() & (F.col("o_datatype") == V.XSD_STRING), F.length("o"))).alias("typed_string_length"),
+        F.avg(F.when(_LITERAL() & F.col("o_datatype").isNull(), F.length("o"))).alias("untyped_string_length"),
     )
 
 
@@ -81,7 +89,7 @@ def property_pass(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 def property_values(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Per (dump, property) with a numeric or time value: max, min and mean of each."""
-    v = typed_values(t.where(_LITERAL & F.col("o_datatype").isNotNull()))
+    v = typed_values(t.where(_LITERAL() & F.col("o_datatype").isNotNull()))
     v = v.where(F.col("o_number").isNotNull() | F.col("o_time").isNotNull())
     return v.groupBy(*by, F.col("p").alias("property")).agg(
         F.max("o_number").alias("max_number"), F.min("o_number").alias("min_number"),
@@ -98,19 +106,19 @@ def _scalar(t, by, name, alias="triples"):
 
 def used_classes(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Distinct IRI objects of rdf:type."""
-    return t.where(_TYPE & _O_IRI).select(*by, F.col("o").alias("class")).distinct()
+    return t.where(_TYPE() & _O_IRI()).select(*by, F.col("o").alias("class")).distinct()
 
 
 def class_usage_top(t: DataFrame, top: int | None = 100, by: Sequence[str] = BY) -> DataFrame:
     """rdf:type triples per IRI class, the ``top`` most used first."""
-    counts = (t.where(_TYPE & _O_IRI).groupBy(*by, F.col("o").alias("class"))
+    counts = (t.where(_TYPE() & _O_IRI()).groupBy(*by, F.col("o").alias("class"))
               .agg(F.count(F.lit(1)).alias("triples")))
     return top_k(counts, by, "class", "triples", top)
 
 
 def classes_defined(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """IRI subjects typed rdfs:Class or owl:Class."""
-    return (t.where(_TYPE & _S_IRI & _O_IRI & F.col("o").isin(V.RDFS_CLASS, V.OWL_CLASS))
+    return (t.where(_TYPE() & _S_IRI() & _O_IRI() & F.col("o").isin(V.RDFS_CLASS, V.OWL_CLASS))
             .select(*by, F.col("s").alias("class")).distinct())
 
 
@@ -164,7 +172,7 @@ def entities_mentioned(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 def distinct_entities(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Distinct IRIs over subject, predicate and object positions."""
     iris = t.select(*by, F.explode(F.array(
-        F.when(_S_IRI, F.col("s")), F.col("p"), F.when(_O_IRI, F.col("o")))).alias("iri"))
+        F.when(_S_IRI(), F.col("s")), F.col("p"), F.when(_O_IRI(), F.col("o")))).alias("iri"))
     return iris.groupBy(*by).agg(F.count_distinct("iri").alias("entities"))
 
 
@@ -181,13 +189,13 @@ def blank_objects(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def datatype_usage(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    return (t.where(_LITERAL & F.col("o_datatype").isNotNull())
+    return (t.where(_LITERAL() & F.col("o_datatype").isNotNull())
             .groupBy(*by, F.col("o_datatype").alias("datatype"))
             .agg(F.count(F.lit(1)).alias("triples")))
 
 
 def language_usage(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    return (t.where(_LITERAL & F.col("o_lang").isNotNull())
+    return (t.where(_LITERAL() & F.col("o_lang").isNotNull())
             .groupBy(*by, lang_norm().alias("language"))
             .agg(F.count(F.lit(1)).alias("triples")))
 
@@ -218,14 +226,14 @@ def same_as_count(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 def namespace_links(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """IRI-to-IRI triples whose subject and object namespaces differ."""
-    links = t.where(_S_IRI & _O_IRI).select(
+    links = t.where(_S_IRI() & _O_IRI()).select(
         *by, namespace_of("s").alias("source_ns"), namespace_of("o").alias("target_ns"))
     return (links.where(F.col("source_ns") != F.col("target_ns"))
             .groupBy(*by, "source_ns", "target_ns").agg(F.count(F.lit(1)).alias("triples")))
 
 
 def subject_vocabularies(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    return (t.where(_S_IRI).groupBy(*by, namespace_of("s").alias("namespace"))
+    return (t.where(_S_IRI()).groupBy(*by, namespace_of("s").alias("namespace"))
             .agg(F.count(F.lit(1)).alias("triples")))
 
 
@@ -235,7 +243,7 @@ def predicate_vocabularies(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def object_vocabularies(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    return (t.where(_O_IRI).groupBy(*by, namespace_of("o").alias("namespace"))
+    return (t.where(_O_IRI()).groupBy(*by, namespace_of("o").alias("namespace"))
             .agg(F.count(F.lit(1)).alias("triples")))
 
 

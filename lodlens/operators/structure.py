@@ -12,8 +12,12 @@ from ..functions.terms import lang_norm, literal_class, namespace_of, object_key
 from ..functions.typed import CHECKED_TYPES, lexical_ok, trimmed, typed_values
 from .common import BY, count_if, top_k
 
-_TYPE = F.col("p") == V.RDF_TYPE
-_LITERAL = F.col("o_kind") == "literal"
+def _TYPE():
+    return F.col("p") == V.RDF_TYPE
+
+def _LITERAL():
+    return F.col("o_kind") == "literal"
+
 
 
 def out_degree_histogram(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
@@ -67,7 +71,7 @@ def property_value_kinds(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 def untyped_subjects(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Distinct IRI subjects, and how many have no rdf:type statement."""
     per_s = (t.where(F.col("s_kind") == "iri").groupBy(*by, "s")
-             .agg(F.max(_TYPE.cast("int")).alias("typed")))
+             .agg(F.max(_TYPE().cast("int")).alias("typed")))
     agg = per_s.groupBy(*by).agg(F.count(F.lit(1)).alias("subjects"),
                                  count_if(F.col("typed") == 0).alias("untyped"))
     dumps = t.select(*by).distinct()
@@ -77,7 +81,7 @@ def untyped_subjects(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def _instances(t: DataFrame, by: Sequence[str]) -> DataFrame:
-    return (t.where(_TYPE & (F.col("o_kind") == "iri"))
+    return (t.where(_TYPE() & (F.col("o_kind") == "iri"))
             .select(*by, F.col("o").alias("class"), "s").distinct())
 
 
@@ -97,14 +101,14 @@ def class_property_coverage(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 def label_languages_per_class(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Instances of each class with at least one label in each language."""
     keys = list(by)
-    labels = (t.where((F.col("p") == V.RDFS_LABEL) & _LITERAL)
+    labels = (t.where((F.col("p") == V.RDFS_LABEL) & _LITERAL())
               .select(*keys, "s", F.coalesce(lang_norm(), F.lit("")).alias("language")).distinct())
     return (_instances(t, keys).join(labels, keys + ["s"])
             .groupBy(*keys, "class", "language").agg(F.count(F.lit(1)).alias("instances")))
 
 
 def literal_length_by_datatype(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    lit = t.where(_LITERAL).select(*by, literal_class().alias("value_kind"), F.length("o").alias("len"))
+    lit = t.where(_LITERAL()).select(*by, literal_class().alias("value_kind"), F.length("o").alias("len"))
     return lit.groupBy(*by, "value_kind").agg(
         F.count(F.lit(1)).alias("triples"), F.min("len").cast("long").alias("min_length"),
         F.max("len").cast("long").alias("max_length"), F.avg("len").alias("avg_length"))
@@ -119,7 +123,7 @@ def language_tag_variants(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 def literals_like_iris(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Plain literals whose trimmed text is an absolute http(s) address."""
     text = trimmed("o")
-    cond = (_LITERAL & F.col("o_datatype").isNull() & F.col("o_lang").isNull()
+    cond = (_LITERAL() & F.col("o_datatype").isNull() & F.col("o_lang").isNull()
             & text.rlike(r"^(?i)https?://") & (F.instr(text, " ") == 0))
     return (t.where(cond).groupBy(*by, F.col("p").alias("property"))
             .agg(F.count(F.lit(1)).alias("triples")))
@@ -127,7 +131,7 @@ def literals_like_iris(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 def invalid_typed_literals(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Ill-formed literals per property and checked datatype."""
-    lit = t.where(_LITERAL & F.col("o_datatype").isin(CHECKED_TYPES))
+    lit = t.where(_LITERAL() & F.col("o_datatype").isin(CHECKED_TYPES))
     ok = lexical_ok(trimmed("o"), F.col("o_datatype"))
     g = (lit.groupBy(*by, F.col("p").alias("property"), F.col("o_datatype").alias("datatype"))
          .agg(count_if(~ok).alias("invalid"), F.count(F.lit(1)).alias("checked")))
@@ -204,4 +208,4 @@ def distinct_triples(t: DataFrame) -> DataFrame:
 
 
 def typed_literal_values(t: DataFrame) -> DataFrame:
-    return typed_values(t.where(_LITERAL)).select("triple_id", "o_number", "o_time")
+    return typed_values(t.where(_LITERAL())).select("triple_id", "o_number", "o_time")

@@ -41,10 +41,18 @@ CRITERIA = [
     "avg_per_property", "subject_vocabularies", "predicate_vocabularies", "object_vocabularies",
 ]
 
-_TYPE = F.col("p") == V.RDF_TYPE
-_S_IRI = F.col("s_kind") == "iri"
-_O_IRI = F.col("o_kind") == "iri"
-_LIT = F.col("o_kind") == "literal"
+def _TYPE():
+    return F.col("p") == V.RDF_TYPE
+
+def _S_IRI():
+    return F.col("s_kind") == "iri"
+
+def _O_IRI():
+    return F.col("o_kind") == "iri"
+
+def _LIT():
+    return F.col("o_kind") == "literal"
+
 
 
 def _entry(name: str, cond: Column, key: Column, key2: Column | None = None) -> Column:
@@ -56,14 +64,14 @@ def histogram_pass(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Counts of every keyed entry of the histogram criteria, in one group-by."""
     s_ns, o_ns = namespace_of("s"), namespace_of("o")
     entries = F.array(
-        _entry("class", _TYPE & _O_IRI, F.col("o")),
-        _entry("defined", _TYPE & _S_IRI & _O_IRI & F.col("o").isin(V.RDFS_CLASS, V.OWL_CLASS), F.col("s")),
-        _entry("datatype", _LIT & F.col("o_datatype").isNotNull(), F.col("o_datatype")),
-        _entry("language", _LIT & F.col("o_lang").isNotNull(), lang_norm()),
-        _entry("link", _S_IRI & _O_IRI & (s_ns != o_ns), s_ns, o_ns),
-        _entry("s_ns", _S_IRI, s_ns),
+        _entry("class", _TYPE() & _O_IRI(), F.col("o")),
+        _entry("defined", _TYPE() & _S_IRI() & _O_IRI() & F.col("o").isin(V.RDFS_CLASS, V.OWL_CLASS), F.col("s")),
+        _entry("datatype", _LIT() & F.col("o_datatype").isNotNull(), F.col("o_datatype")),
+        _entry("language", _LIT() & F.col("o_lang").isNotNull(), lang_norm()),
+        _entry("link", _S_IRI() & _O_IRI() & (s_ns != o_ns), s_ns, o_ns),
+        _entry("s_ns", _S_IRI(), s_ns),
         _entry("p_ns", F.lit(True), namespace_of("p")),
-        _entry("o_ns", _O_IRI, o_ns),
+        _entry("o_ns", _O_IRI(), o_ns),
     )
     rows = t.select(*by, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
     return (rows.groupBy(*by, F.col("e.kind").alias("kind"), F.col("e.key").alias("key"),
