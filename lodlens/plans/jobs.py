@@ -416,3 +416,44 @@ def duplicate_deliveries(spark, folder):
 
 def rejected_changes(spark, folder):
     return CH.rejected_changes(T.changesets(spark, folder))
+
+
+# --- streaming ----------------------------------------------------------------
+def _stream_of(spark, folder, table, max_files=None):
+    from ..streaming.feeds import file_stream
+    schema = T.read_table(spark, folder, table).schema
+    return file_stream(spark, folder.rstrip("/"), schema, f"{table}.parquet", max_files)
+
+
+def stream_ingest_lines(spark, folder):
+    """Ingest raw lines as a stream into a parsed triples table and read it back."""
+    from ..streaming.feeds import ingest_lines
+    root = scratch_path(spark, "ingest")
+    ingest_lines(_stream_of(spark, folder, "nt_lines"), root + "/triples", root + "/quarantine",
+                 root + "/checkpoint")
+    return spark.read.parquet(root + "/triples").select("line_id", "dump_id", *L.TRIPLE_COLUMNS)
+
+
+def _streamed_state(spark, folder):
+    from ..streaming.feeds import latest_states, track_changes
+    root = scratch_path(spark, "changes")
+    track_changes(_stream_of(spark, folder, "changesets"), root + "/state", root + "/quarantine",
+                  root + "/checkpoint")
+    return latest_states(spark, root + "/state")
+
+
+def stream_apply_changesets(spark, folder):
+    from ..streaming.feeds import current_triples
+    return current_triples(_t(spark, folder), _streamed_state(spark, folder))
+
+
+def stream_property_usage(spark, folder):
+    from ..streaming.feeds import current_triples, property_usage
+    return property_usage(current_triples(_t(spark, folder), _streamed_state(spark, folder)))
+
+
+def changes_per_hour(spark, folder):
+    from ..streaming.feeds import hourly_changes, latest_hourly
+    root = scratch_path(spark, "hourly")
+    hourly_changes(_stream_of(spark, folder, "changesets"), root + "/counts", root + "/checkpoint")
+    return latest_hourly(spark, root + "/counts")
