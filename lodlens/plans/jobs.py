@@ -457,3 +457,8 @@ def changes_per_hour(spark, folder):
     root = scratch_path(spark, "hourly")
     hourly_changes(_stream_of(spark, folder, "changesets"), root + "/counts", root + "/checkpoint")
     return latest_hourly(spark, root + "/counts")
+
+
+def predict_missing_types(spark, folder):
+    from ..operators.predict import predict_missing_types as run
+    return run(_t(spark, folder))
