@@ -13,7 +13,9 @@ aggregations and joins:
   log((n_cp + a) / a)``, so only seen pairs need joining: the join is
   sparse and the model is schema-sized, not data-sized;
 * every subject is scored against the classes seen with its properties and
-  the dump's most frequent class, and takes the best (ties: smallest IRI).
+  the dump's most frequent class, and takes the best (ties: smallest IRI);
+* per dump the model is used only where it beats the most frequent class on
+  held-out labelled subjects.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import vocab as V
+from .approx import bernoulli
 from .common import BY
 
 
@@ -42,36 +45,85 @@ def subject_labels(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def fit(features: DataFrame, labels: DataFrame, by: Sequence[str] = BY):
-    """Class sizes and (class, property) counts of the labelled subjects."""
+    """Class sizes, (class, property) counts and the dump's feature count."""
     keys = list(by)
     classes = labels.groupBy(*keys, "class").agg(F.count(F.lit(1)).alias("n_c"))
     total = classes.groupBy(*keys).agg(F.sum("n_c").alias("n_all"))
-    classes = classes.join(total, keys)
+    vocab = features.select(*keys, "p").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("v"))
     pairs = (features.join(labels, keys + ["s"]).groupBy(*keys, "class", "p")
              .agg(F.count(F.lit(1)).alias("n_cp")))
+    seen = pairs.join(classes, keys + ["class"]).groupBy(*keys, "class").agg(
+        F.count(F.lit(1)).alias("m_c"),
+        F.sum(F.log(F.lit(1.0) - (F.col("n_cp") + F.lit(1.0)) / (F.col("n_c") + F.lit(2.0)))).alias("absent_seen"))
+    classes = (classes.join(total, keys).join(vocab, keys)
+               .join(seen, keys + ["class"], "left").fillna({"m_c": 0, "absent_seen": 0.0}))
     majority = classes.groupBy(*keys).agg(
         F.min_by("class", F.struct(-F.col("n_c"), F.col("class"))).alias("class"))
     return classes, pairs, majority
 
 
 def predict(model, features: DataFrame, alpha: float = 1.0, by: Sequence[str] = BY) -> DataFrame:
-    """Best class of every subject in ``features``."""
+    """Best class of every subject in ``features`` under Bernoulli naive Bayes.
+
+    score(c) = log prior + sum over all properties of log(1 - theta) (a
+    per-class constant) + sum over the subject's properties of
+    log(theta / (1 - theta)); unseen pairs share one smoothed theta per class,
+    so only seen pairs are joined.
+    """
     keys = list(by)
     classes, pairs, majority = model
+    a = F.lit(alpha)
+    theta = (F.col("n_cp") + a) / (F.col("n_c") + 2 * a)
+    unseen_odds = F.log(a / (F.col("n_c") + a))
     size = features.groupBy(*keys, "s").agg(F.count(F.lit(1)).alias("k"))
-    evidence = (features.join(pairs, keys + ["p"])
-                .groupBy(*keys, "s", "class")
-                .agg(F.sum(F.log((F.col("n_cp") + F.lit(alpha)) / F.lit(alpha))).alias("ev")))
+    pairs_w = pairs.join(classes.select(*keys, "class", "n_c"), keys + ["class"]).select(
+        *keys, "class", "p", (F.log(theta / (F.lit(1.0) - theta)) - unseen_odds).alias("w"))
+    evidence = (features.join(pairs_w, keys + ["p"]).groupBy(*keys, "s", "class")
+                .agg(F.sum("w").alias("ev")))
     fallback = size.join(majority, keys).select(*keys, "s", "class", F.lit(0.0).alias("ev"))
-    cand = (evidence.unionByName(fallback).groupBy(*keys, "s", "class").agg(F.max("ev").alias("ev")))
+    cand = evidence.unionByName(fallback).groupBy(*keys, "s", "class").agg(F.max("ev").alias("ev"))
+    unseen_absent = F.log((F.col("n_c") + a) / (F.col("n_c") + 2 * a))
     scored = (cand.join(size, keys + ["s"]).join(classes, keys + ["class"])
               .withColumn("score", F.log(F.col("n_c") / F.col("n_all"))
-                          + F.col("k") * F.log(F.lit(alpha) / (F.col("n_c") + F.lit(2 * alpha)))
-                          + F.col("ev")))
+                          + (F.col("v") - F.col("m_c")) * unseen_absent + F.col("absent_seen")
+                          + F.col("k") * unseen_odds + F.col("ev")))
     return scored.groupBy(*keys, "s").agg(
         F.min_by("class", F.struct(-F.col("score"), F.col("class"))).alias("predicted_class"))
 
 
+def predict_types(features: DataFrame, labels: DataFrame, targets: DataFrame, alpha: float = 1.0,
+                  seed: int = 97, by: Sequence[str] = BY) -> DataFrame:
+    """Predict classes for the subjects of ``targets`` (a features frame).
+
+    Per dump, naive Bayes is kept only if it clearly beats the most frequent
+    class on a hashed fifth of the labelled subjects held out from fitting;
+    otherwise the dump's most frequent class is predicted.  The final model
+    is refit on all labels.
+    """
+    keys = list(by)
+    val = bernoulli(F.col("s"), 0.2, seed)
+    fit_part, check_part = labels.where(~val), labels.where(val)
+    trial = fit(features, fit_part, keys)
+    guessed = predict(trial, features.join(check_part.select(*keys, "s"), keys + ["s"], "left_semi"), alpha, keys)
+    judged = (check_part.join(guessed, keys + ["s"], "left")
+              .join(trial[2].withColumnRenamed("class", "majority"), keys, "left"))
+    model_right = F.coalesce(F.col("predicted_class") == F.col("class"), F.lit(False))
+    majority_right = F.col("majority") == F.col("class")
+    tally = judged.groupBy(*keys).agg(
+        F.sum((model_right & ~majority_right).cast("int")).alias("wins"),
+        F.sum((~model_right & majority_right).cast("int")).alias("losses"))
+    # McNemar-style check on the discordant pairs: the model must win clearly,
+    # not by the chance of a small held-out sample.
+    use_model = tally.select(*keys, ((F.col("wins") - F.col("losses"))
+                                     > F.lit(2.0) * F.sqrt(F.col("wins") + F.col("losses"))).alias("use_model"))
+    model = fit(features, labels, keys)
+    pred = predict(model, targets, alpha, keys)
+    return (pred.join(model[2].withColumnRenamed("class", "majority"), keys)
+            .join(use_model, keys, "left")
+            .select(*keys, "s", F.when(F.coalesce("use_model", F.lit(False)), F.col("predicted_class"))
+                    .otherwise(F.col("majority")).alias("predicted_class")))
+
+
 def predict_missing_types(t: DataFrame, alpha: float = 1.0, by: Sequence[str] = BY) -> DataFrame:
     """A class for every IRI subject that has no rdf:type statement."""
     keys = list(by)
@@ -79,5 +131,5 @@ def predict_missing_types(t: DataFrame, alpha: float = 1.0, by: Sequence[str] =
     labels = subject_labels(t, keys)
     typed_any = t.where(F.col("p") == V.RDF_TYPE).select(*keys, "s").distinct()
     targets = feats.join(typed_any, keys + ["s"], "left_anti")
-    out = predict(fit(feats, labels, keys), targets, alpha, keys)
+    out = predict_types(feats, labels, targets, alpha, by=keys)
     return out.select(*keys, F.col("s").alias("subject"), "predicted_class")

@@ -132,14 +132,19 @@ def parse_ntriples(df: DataFrame, col: str = "line", on_error: str = "raise",
     :func:`rejected_lines`).
     """
     parsed = parse_lines(df, col, keep)
+    is_statement = F.col("status") == "statement"
     if on_error == "raise":
-        check = F.when(F.col("status") == "rejected",
-                       F.raise_error(F.concat(F.lit("invalid N-Triples line: "), F.col(col))))
-        parsed = parsed.where(check.isNull())
-    elif on_error != "drop":
+        # One predicate, so the optimizer cannot evaluate the statement test
+        # first and skip the failure for rejected lines.
+        keep_row = (F.when(F.col("status") == "rejected",
+                           F.raise_error(F.concat(F.lit("invalid N-Triples line: "), F.col(col))).cast("boolean"))
+                    .otherwise(is_statement))
+    elif on_error == "drop":
+        keep_row = is_statement
+    else:
         raise ValueError("on_error must be 'raise' or 'drop'")
     keep_cols = [c for c in parsed.columns if c not in (col, "status", "reason") + tuple(TRIPLE_COLUMNS)]
-    return parsed.where(F.col("status") == "statement").select(*keep_cols, *TRIPLE_COLUMNS)
+    return parsed.where(keep_row).select(*keep_cols, *TRIPLE_COLUMNS)
 
 
 def rejected_lines(df: DataFrame, col: str = "line", keep: list[str] | None = None) -> DataFrame:
