@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from .. import vocab as V
 from ..functions.terms import object_key
 from ..sources.ntriples import BLANK_RE, TRIPLE_COLUMNS, parse_lines
+from ..session import spread
 from .common import count_if
 
 LINE_KEYS = ["line_id", "dump_id", "file_name", "line_no"]
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with status ('statement', 'blank', 'comment', 'rejected'), reason and triple."""
-    return parse_lines(lines, "line", [c for c in lines.columns if c != "line"])
+    """Every line with status ('statement', 'blank', 'comment', 'rejected'), reason and triple.
+
+    Parsing is CPU-bound, so an input with fewer splits than task slots is
+    spread first.
+    """
+    return parse_lines(spread(lines), "line", [c for c in lines.columns if c != "line"])
 
 
 def parsed_statements(lines: DataFrame) -> DataFrame:

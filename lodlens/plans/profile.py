@@ -78,8 +78,12 @@ def histogram_pass(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
                          F.col("e.key2").alias("key2")).agg(F.count(F.lit(1)).alias("n")))
 
 
-def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100) -> dict[str, DataFrame]:
-    """Each criterion in the shape of its standalone operator, from shared passes."""
+def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100) -> dict:
+    """Builders of each criterion, in the shape of its standalone operator, from shared passes.
+
+    Builders are called only for the selected criteria, so an unselected
+    hierarchy loop never runs.
+    """
     keys = list(by)
     keep = StorageLevel.MEMORY_AND_DISK
     scal = C.dump_scalars(t, keys).persist(keep)
@@ -99,41 +103,41 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
         return scal.select(*keys, F.col(col).alias(alias))
 
     f = {
-        "used_classes": h("class", "class").select(*keys, "class"),
-        "class_usage_top": top_k(h("class", "class"), keys, "class", "triples", top),
-        "classes_defined": h("defined", "class").select(*keys, "class"),
-        "class_hierarchy_depth": class_hierarchy_depth(t, keys),
-        "property_usage_top": top_k(prop.select(*keys, "property", "triples"), keys, "property", "triples", top),
-        "property_distinct_subjects": prop.select(*keys, "property", "subjects"),
-        "property_distinct_objects": prop.select(*keys, "property", "objects"),
-        "properties_per_subject": subj.select(*keys, F.col("properties_per_subject").alias("average")),
-        "properties_per_object": obj.select(*keys, F.col("properties_per_object").alias("average")),
-        "out_degree": subj.select(*keys, F.col("out_degree").alias("average")),
-        "in_degree": obj.select(*keys, F.col("in_degree").alias("average")),
-        "property_hierarchy_depth": property_hierarchy_depth(t, keys),
-        "subclass_usage": s("subclass_triples"),
-        "triple_count": s("triples"),
-        "entities_mentioned": scal.select(*keys, (F.col("iri_subjects") + F.col("triples")
+        "used_classes": lambda: h("class", "class").select(*keys, "class"),
+        "class_usage_top": lambda: top_k(h("class", "class"), keys, "class", "triples", top),
+        "classes_defined": lambda: h("defined", "class").select(*keys, "class"),
+        "class_hierarchy_depth": lambda: class_hierarchy_depth(t, keys),
+        "property_usage_top": lambda: top_k(prop.select(*keys, "property", "triples"), keys, "property", "triples", top),
+        "property_distinct_subjects": lambda: prop.select(*keys, "property", "subjects"),
+        "property_distinct_objects": lambda: prop.select(*keys, "property", "objects"),
+        "properties_per_subject": lambda: subj.select(*keys, F.col("properties_per_subject").alias("average")),
+        "properties_per_object": lambda: obj.select(*keys, F.col("properties_per_object").alias("average")),
+        "out_degree": lambda: subj.select(*keys, F.col("out_degree").alias("average")),
+        "in_degree": lambda: obj.select(*keys, F.col("in_degree").alias("average")),
+        "property_hierarchy_depth": lambda: property_hierarchy_depth(t, keys),
+        "subclass_usage": lambda: s("subclass_triples"),
+        "triple_count": lambda: s("triples"),
+        "entities_mentioned": lambda: scal.select(*keys, (F.col("iri_subjects") + F.col("triples")
                                                   + F.col("iri_objects")).alias("mentions")),
-        "distinct_entities": C.distinct_entities(t, keys),
-        "literal_count": s("literals"),
-        "blank_subjects": s("blank_subjects"),
-        "blank_objects": s("blank_objects"),
-        "datatype_usage": h("datatype", "datatype"),
-        "language_usage": h("language", "language"),
-        "typed_string_length": s("typed_string_length", "average"),
-        "untyped_string_length": s("untyped_string_length", "average"),
-        "typed_subjects": scal.select(*keys, F.col("type_triples").alias("triples"),
+        "distinct_entities": lambda: C.distinct_entities(t, keys),
+        "literal_count": lambda: s("literals"),
+        "blank_subjects": lambda: s("blank_subjects"),
+        "blank_objects": lambda: s("blank_objects"),
+        "datatype_usage": lambda: h("datatype", "datatype"),
+        "language_usage": lambda: h("language", "language"),
+        "typed_string_length": lambda: s("typed_string_length", "average"),
+        "untyped_string_length": lambda: s("untyped_string_length", "average"),
+        "typed_subjects": lambda: scal.select(*keys, F.col("type_triples").alias("triples"),
                                       F.col("typed_subjects").alias("subjects")),
-        "labeled_subjects": scal.select(*keys, F.col("label_triples").alias("triples"),
+        "labeled_subjects": lambda: scal.select(*keys, F.col("label_triples").alias("triples"),
                                         F.col("labeled_subjects").alias("subjects")),
-        "same_as_count": s("same_as_triples"),
-        "namespace_links": h("link", "source_ns", key2_name="target_ns"),
-        "max_per_property": vals.select(*keys, "property", "max_number", "max_time"),
-        "avg_per_property": vals.select(*keys, "property", "avg_number", "avg_time"),
-        "subject_vocabularies": h("s_ns", "namespace"),
-        "predicate_vocabularies": h("p_ns", "namespace"),
-        "object_vocabularies": h("o_ns", "namespace"),
+        "same_as_count": lambda: s("same_as_triples"),
+        "namespace_links": lambda: h("link", "source_ns", key2_name="target_ns"),
+        "max_per_property": lambda: vals.select(*keys, "property", "max_number", "max_time"),
+        "avg_per_property": lambda: vals.select(*keys, "property", "avg_number", "avg_time"),
+        "subject_vocabularies": lambda: h("s_ns", "namespace"),
+        "predicate_vocabularies": lambda: h("p_ns", "namespace"),
+        "object_vocabularies": lambda: h("o_ns", "namespace"),
     }
     return f
 
@@ -178,7 +182,7 @@ def profile(t: DataFrame, by: Sequence[str] = BY, criteria: Sequence[str] | None
     """All (or the selected) criteria in one long table."""
     frames = criteria_frames(t, by, top)
     names = list(criteria) if criteria is not None else CRITERIA
-    return reduce(DataFrame.unionByName, [melt(n, frames[n], by) for n in names])
+    return reduce(DataFrame.unionByName, [melt(n, frames[n](), by) for n in names])
 
 
 def write_profile(profile_df: DataFrame, path: str, overwrite: bool = False) -> None:
