@@ -85,13 +85,26 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
     hierarchy loop never runs.
     """
     keys = list(by)
-    keep = StorageLevel.MEMORY_AND_DISK
-    scal = C.dump_scalars(t, keys).persist(keep)
-    subj = C.subject_pass(t, keys).persist(keep)
-    obj = C.object_pass(t, keys).persist(keep)
-    prop = C.property_pass(t, keys).persist(keep)
-    vals = C.property_values(t, keys).persist(keep)
-    hist = histogram_pass(t, keys).persist(keep)
+    builders = {"scal": C.dump_scalars, "subj": C.subject_pass, "obj": C.object_pass,
+                "prop": C.property_pass, "vals": C.property_values, "hist": histogram_pass}
+    made: dict[str, DataFrame] = {}
+
+    def get(name: str) -> DataFrame:
+        # Each pass is small (per dump or per property); it is computed once,
+        # kept, and read by every criterion derived from it.
+        if name not in made:
+            made[name] = builders[name](t, keys).persist(StorageLevel.MEMORY_AND_DISK)
+            made[name].count()
+        return made[name]
+
+    class _Pass:
+        def __init__(self, name):
+            self.name = name
+
+        def __getattr__(self, attr):
+            return getattr(get(self.name), attr)
+
+    scal, subj, obj, prop, vals, hist = (_Pass(n) for n in builders)
 
     def h(kind, key_name, measure="triples", key2_name=None):
         cols = [*keys, F.col("key").alias(key_name)]
