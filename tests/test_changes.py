@@ -11,7 +11,7 @@ from .conftest import data_dir
 
 
 def _replay(spark, folder):
-    """Reference: apply every usable change one by one in seq order per dump."""
+    """Brute force: apply every usable change one by one in seq order per dump."""
     base = normalized(spark.read.parquet(f"{folder}/triples.parquet")).distinct().collect()
     state = {tuple(r) for r in base}
     ch = spark.read.parquet(f"{folder}/changesets.parquet")

@@ -15,7 +15,7 @@ def test_held_out_accuracy_beats_majority(spark):
     labels = PR.subject_labels(t)
     held = bernoulli(F.col("s"), 0.2, 11)
     train, test = labels.where(~held), labels.where(held)
-    # Untyped subjects always have other properties; judge held-out ones alike.
+    # Untyped subjects always have other properties; evaluate held-out ones alike.
     test = test.join(feats.select("dump_id", "s").distinct(), ["dump_id", "s"], "left_semi")
     model = PR.fit(feats, train)
     targets = feats.join(test.select("dump_id", "s"), ["dump_id", "s"], "left_semi")
