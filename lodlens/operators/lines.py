@@ -95,3 +95,25 @@ def dataset_catalog(dumps: DataFrame, lines: DataFrame, triples: DataFrame) -> D
                     F.when(F.col("delivery") == "lines", F.coalesce(F.col("files"), F.lit(0)))
                      .cast("long").alias("files"),
                     z("triples"), z("rejected"), z("distinct_subjects"), z("properties"))
+
+
+def load_lines(lines: DataFrame, out: str, quarantine: str, overwrite: bool = False) -> dict:
+    """Parse raw lines once and write parsed triples (partitioned by dump) and
+    rejected lines (with position and reason).
+
+    The classified lines are checkpointed so both writers and the count check
+    read the same parse.  Returns the per-status counts and checks that
+    statements + rejected + blank + comment lines equal the input lines.
+    """
+    from ..session import cut_lineage
+    classified = cut_lineage(classify_lines(lines))
+    mode = "overwrite" if overwrite else "errorifexists"
+    (classified.where(F.col("status") == "statement").select("line_id", "dump_id", *TRIPLE_COLUMNS)
+     .write.mode(mode).partitionBy("dump_id").parquet(out))
+    (classified.where(F.col("status") == "rejected").select(*LINE_KEYS, "line", "reason")
+     .write.mode(mode).parquet(quarantine))
+    counts = {r["status"]: r["count"] for r in classified.groupBy("status").count().collect()}
+    total = lines.count()
+    if sum(counts.values()) != total:
+        raise RuntimeError(f"line accounting failed: {counts} do not add up to {total} input lines")
+    return counts

@@ -213,7 +213,10 @@ def profile_dump_to_void(spark, folder):
 
 # --- loading raw lines --------------------------------------------------------
 def load_ntriples(spark, folder):
-    return L.parsed_statements(T.nt_lines(spark, folder))
+    """Parse every raw line, write the triples table and the quarantine, read the table back."""
+    root = scratch_path(spark, "load")
+    L.load_lines(T.nt_lines(spark, folder), root + "/triples", root + "/quarantine")
+    return spark.read.parquet(root + "/triples").select("line_id", "dump_id", *L.TRIPLE_COLUMNS)
 
 
 def rejected_lines(spark, folder):
@@ -237,7 +240,10 @@ def dataset_catalog(spark, folder):
 
 
 def write_ntriples(spark, folder):
-    return IO.ntriples_lines(_t(spark, folder))
+    """Write every dump as N-Triples text (one folder per dump); return the lines."""
+    t = _t(spark, folder)
+    IO.write_ntriples(t, scratch_path(spark, "ntriples"))
+    return IO.ntriples_lines(t)
 
 
 def rows_to_triples(spark, folder):

@@ -121,3 +121,15 @@ def test_typed_values_are_zone_independent(spark):
     import datetime as dt
     assert got == [(None, dt.datetime(2020, 1, 2, 1, 0)), (None, None), (12.0, None),
                    (None, None), (None, None), (None, None)]
+
+
+def test_load_lines_writes_table_and_quarantine(spark):
+    from lodlens.operators.lines import load_lines, rejected_lines
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/nt_lines.parquet")
+    root = tempfile.mkdtemp(prefix="lodlens-load-")
+    counts = load_lines(lines, root + "/triples", root + "/quarantine")
+    assert sum(counts.values()) == lines.count()
+    assert spark.read.parquet(root + "/triples").count() == counts["statement"]
+    assert spark.read.parquet(root + "/quarantine").count() == rejected_lines(lines).count()
+    with pytest.raises(Exception):
+        load_lines(lines, root + "/triples", root + "/quarantine")
