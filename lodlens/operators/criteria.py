@@ -58,33 +58,70 @@ def dump_scalars(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     )
 
 
-def subject_pass(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+def _pair_rollup(t: DataFrame, by: Sequence[str], term: list, term_names: list[str]) -> DataFrame:
+    """Counts of (term, property) pairs re-aggregated per term and per property.
+
+    One shuffle forms the distinct pairs with their row counts; one
+    grouping-sets pass then yields, in the same job, per-term rows
+    (``per_term`` true: triples and distinct properties) and per-property rows
+    (triples and distinct terms).  This replaces separate distinct-count
+    aggregations, each with its own shuffles.
+    """
+    pairs = t.groupBy(*by, *term, "p").agg(F.count(F.lit(1)).alias("n"))
+    keys = [*by, *term_names, "p"]
+    g = pairs.groupingSets([[*by, *term_names], [*by, "p"]], *keys).agg(
+        F.sum("n").alias("triples"), F.count(F.lit(1)).alias("distinct"),
+        F.grouping("p").alias("g_p"))
+    return g.withColumn("per_term", F.col("g_p") == 1).drop("g_p")
+
+
+def subject_rollup(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Per subject: triples and distinct properties; per property: triples and distinct subjects."""
+    return _pair_rollup(t, by, ["s", "s_kind"], ["s", "s_kind"])
+
+
+def object_rollup(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Per object: triples and distinct properties; per property: triples and distinct objects."""
+    return _pair_rollup(t, by, [object_key().alias("obj")], ["obj"])
+
+
+def subject_pass(t: DataFrame, by: Sequence[str] = BY, rollup: DataFrame | None = None) -> DataFrame:
     """Per dump: distinct subjects, mean triples and mean distinct properties per subject."""
-    per_s = t.groupBy(*by, "s", "s_kind").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("p").alias("np"))
-    return per_s.groupBy(*by).agg(
+    r = rollup if rollup is not None else subject_rollup(t, by)
+    return r.where(F.col("per_term")).groupBy(*by).agg(
         F.count(F.lit(1)).alias("distinct_subjects"),
         count_if(F.col("s_kind") == "iri").alias("iri_subjects"),
-        F.avg("n").alias("out_degree"),
-        F.avg("np").alias("properties_per_subject"))
+        F.avg("triples").alias("out_degree"),
+        F.avg("distinct").alias("properties_per_subject"))
 
 
-def object_pass(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+def object_pass(t: DataFrame, by: Sequence[str] = BY, rollup: DataFrame | None = None) -> DataFrame:
     """Per dump: distinct objects, mean triples and mean distinct properties per object."""
-    per_o = t.groupBy(*by, object_key().alias("obj")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("p").alias("np"))
-    return per_o.groupBy(*by).agg(
+    r = rollup if rollup is not None else object_rollup(t, by)
+    return r.where(F.col("per_term")).groupBy(*by).agg(
         F.count(F.lit(1)).alias("distinct_objects"),
-        F.avg("n").alias("in_degree"),
-        F.avg("np").alias("properties_per_object"))
+        F.avg("triples").alias("in_degree"),
+        F.avg("distinct").alias("properties_per_object"))
+
+
+def property_subjects(t: DataFrame, by: Sequence[str] = BY, rollup: DataFrame | None = None) -> DataFrame:
+    """Per (dump, property): triples and distinct subjects."""
+    r = rollup if rollup is not None else subject_rollup(t, by)
+    return r.where(~F.col("per_term")).select(*by, F.col("p").alias("property"), "triples",
+                                              F.col("distinct").alias("subjects"))
 
 
-def property_pass(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+def property_objects(t: DataFrame, by: Sequence[str] = BY, rollup: DataFrame | None = None) -> DataFrame:
+    """Per (dump, property): distinct objects."""
+    r = rollup if rollup is not None else object_rollup(t, by)
+    return r.where(~F.col("per_term")).select(*by, F.col("p").alias("property"),
+                                              F.col("distinct").alias("objects"))
+
+
+def property_pass(t: DataFrame, by: Sequence[str] = BY, s_rollup: DataFrame | None = None,
+                  o_rollup: DataFrame | None = None) -> DataFrame:
     """Per (dump, property): triples, distinct subjects and distinct objects."""
-    return t.groupBy(*by, F.col("p").alias("property")).agg(
-        F.count(F.lit(1)).alias("triples"),
-        F.count_distinct("s").alias("subjects"),
-        F.count_distinct(object_key()).alias("objects"))
+    return property_subjects(t, by, s_rollup).join(property_objects(t, by, o_rollup), [*by, "property"])
 
 
 def property_values(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
@@ -131,11 +168,11 @@ def property_usage_top(t: DataFrame, top: int | None = 100, by: Sequence[str] =
 
 
 def property_distinct_subjects(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    return property_pass(t, by).select(*by, "property", "subjects")
+    return property_subjects(t, by).select(*by, "property", "subjects")
 
 
 def property_distinct_objects(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    return property_pass(t, by).select(*by, "property", "objects")
+    return property_objects(t, by)
 
 
 def properties_per_subject(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:

@@ -85,13 +85,19 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
     hierarchy loop never runs.
     """
     keys = list(by)
-    builders = {"scal": C.dump_scalars, "subj": C.subject_pass, "obj": C.object_pass,
-                "prop": C.property_pass, "vals": C.property_values, "hist": histogram_pass}
+    builders = {
+        "srol": C.subject_rollup, "orol": C.object_rollup,
+        "scal": C.dump_scalars,
+        "subj": lambda t, k: C.subject_pass(t, k, get("srol")),
+        "obj": lambda t, k: C.object_pass(t, k, get("orol")),
+        "prop": lambda t, k: C.property_pass(t, k, get("srol"), get("orol")),
+        "vals": C.property_values, "hist": histogram_pass}
     made: dict[str, DataFrame] = {}
 
     def get(name: str) -> DataFrame:
-        # Each pass is small (per dump or per property); it is computed once,
-        # kept, and read by every criterion derived from it.
+        # Each pass is computed once, kept, and read by every criterion
+        # derived from it; the two rollups (one row per subject or object and
+        # per property) feed both their per-dump and per-property summaries.
         if name not in made:
             made[name] = builders[name](t, keys).persist(StorageLevel.MEMORY_AND_DISK)
             made[name].count()
@@ -104,7 +110,7 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
         def __getattr__(self, attr):
             return getattr(get(self.name), attr)
 
-    scal, subj, obj, prop, vals, hist = (_Pass(n) for n in builders)
+    scal, subj, obj, prop, vals, hist = (_Pass(n) for n in ("scal", "subj", "obj", "prop", "vals", "hist"))
 
     def h(kind, key_name, measure="triples", key2_name=None):
         cols = [*keys, F.col("key").alias(key_name)]
