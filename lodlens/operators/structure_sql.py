@@ -178,3 +178,10 @@ STRUCTURE_SQL = {
     "void_vocabularies": VOID_VOCABULARIES_SQL,
     "void_linksets": VOID_LINKSETS_SQL,
 }
+
+DUPLICATE_LINES_SQL = """
+SELECT file_name, line, count(*) AS copies, min(line_no) AS first_line_no FROM nt_lines
+WHERE trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
+GROUP BY file_name, line HAVING count(*) > 1"""
+
+STRUCTURE_SQL["duplicate_lines"] = DUPLICATE_LINES_SQL
