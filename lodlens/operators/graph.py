@@ -33,7 +33,10 @@ def component_labels(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     keys = list(by)
     und = edges.select(*keys, "src", "dst").unionByName(
         edges.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = cut_lineage(und.where(F.col("src") != F.col("dst")).distinct())
+    # Partitioned once by the join key and checkpointed with that layout, so
+    # the rounds move only the per-node labels, never the edge table.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    und = cut_lineage(und.where(F.col("src") != F.col("dst")).distinct().repartition(parts, *keys, "src"))
     nodes = edges.select(*keys, F.col("src").alias("node")).union(
         edges.select(*keys, F.col("dst").alias("node"))).distinct()
     labels = cut_lineage(nodes.withColumn("label", F.col("node")))
@@ -41,14 +44,17 @@ def component_labels(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         pushed = (und.join(labels.withColumnRenamed("node", "src"), keys + ["src"])
                   .groupBy(*keys, F.col("dst").alias("node")).agg(F.min("label").alias("nbr")))
         step = labels.join(pushed, keys + ["node"], "left").select(
-            *keys, "node", F.least("label", F.coalesce("nbr", "label")).alias("label"))
-        jump = step.alias("a").join(
+            *keys, "node", F.col("label").alias("old"),
+            F.least("label", F.coalesce("nbr", "label")).alias("label"))
+        jump = step.join(
             step.select(*keys, F.col("node").alias("label"), F.col("label").alias("label2")),
             keys + ["label"], "left")
-        new = cut_lineage(jump.select(*keys, "node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        changed = new.join(labels, keys + ["node", "label"], "left_anti").count()
-        labels = new
-        if changed == 0:
+        final = F.least("label", F.coalesce("label2", "label"))
+        # The state carries whether each label moved, so convergence is read
+        # from the checkpoint without another shuffle.
+        new = cut_lineage(jump.select(*keys, "node", final.alias("label"), (final != F.col("old")).alias("moved")))
+        labels = new.select(*keys, "node", "label")
+        if new.where(F.col("moved")).isEmpty():
             return labels
 
 
@@ -82,7 +88,8 @@ def entity_pagerank(t: DataFrame, damping: float = 0.85, tol: float = 1e-10, max
     change of any rank is below ``tol``.
     """
     keys = list(by)
-    edges = cut_lineage(link_edges(t, keys))
+    parts = int(t.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = cut_lineage(link_edges(t, keys).repartition(parts, *keys, "src"))
     nodes = edges.select(*keys, F.col("src").alias("iri")).union(
         edges.select(*keys, F.col("dst").alias("iri"))).distinct()
     outdeg = edges.groupBy(*keys, F.col("src").alias("iri")).agg(F.count(F.lit(1)).alias("out"))
