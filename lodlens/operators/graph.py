@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import vocab as V
-from ..session import cut_lineage
+from ..session import cut_lineage, partitioned_checkpoint
 
 
 def link_edges(t: DataFrame, by: Sequence[str] = ("dump_id",)) -> DataFrame:
@@ -35,8 +35,7 @@ def component_labels(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         edges.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst")))
     # Partitioned once by the join key and checkpointed with that layout, so
     # the rounds move only the per-node labels, never the edge table.
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    und = cut_lineage(und.where(F.col("src") != F.col("dst")).distinct().repartition(parts, *keys, "src"))
+    und = partitioned_checkpoint(und.where(F.col("src") != F.col("dst")).distinct(), *keys, "src")
     nodes = edges.select(*keys, F.col("src").alias("node")).union(
         edges.select(*keys, F.col("dst").alias("node"))).distinct()
     labels = cut_lineage(nodes.withColumn("label", F.col("node")))
@@ -88,8 +87,7 @@ def entity_pagerank(t: DataFrame, damping: float = 0.85, tol: float = 1e-10, max
     change of any rank is below ``tol``.
     """
     keys = list(by)
-    parts = int(t.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = cut_lineage(link_edges(t, keys).repartition(parts, *keys, "src"))
+    edges = partitioned_checkpoint(link_edges(t, keys), *keys, "src")
     nodes = edges.select(*keys, F.col("src").alias("iri")).union(
         edges.select(*keys, F.col("dst").alias("iri"))).distinct()
     outdeg = edges.groupBy(*keys, F.col("src").alias("iri")).agg(F.count(F.lit(1)).alias("out"))

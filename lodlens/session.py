@@ -48,3 +48,23 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def partitioned_checkpoint(df: DataFrame, *cols: str) -> DataFrame:
+    """Checkpoint ``df`` hash-partitioned by ``cols``, keeping that layout known.
+
+    Iterative jobs join a large, unchanging table (the edges) with a small,
+    changing one every round.  A checkpoint remembers its hash partitioning
+    only when it is planned without adaptive execution, so adaptive execution
+    is switched off while this one checkpoint is written.  Later joins on
+    ``cols`` then shuffle only the small side.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return cut_lineage(df.repartition(parts, *cols))
+    finally:
+        spark.conf.set(key, before)
