@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .. import vocab as V
-from ..functions.terms import object_key
 from ..sources.ntriples import BLANK_RE, TRIPLE_COLUMNS, parse_lines
 from ..session import spread
+from . import criteria as C
 from .common import count_if
 
 LINE_KEYS = ["line_id", "dump_id", "file_name", "line_no"]
@@ -54,17 +53,27 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     return g.where(F.col("copies") > 1)
 
 
-def dataset_totals(t: DataFrame) -> DataFrame:
-    """Per dump: triples, IRI subjects, classes, properties, distinct subjects and objects."""
-    per_dump = t.groupBy("dump_id").agg(
-        F.count(F.lit(1)).alias("triples"),
-        F.count_distinct(F.when(F.col("s_kind") == "iri", F.col("s"))).alias("entities"),
-        F.count_distinct(F.when((F.col("p") == V.RDF_TYPE) & (F.col("o_kind") == "iri"), F.col("o")))
-         .alias("classes"),
-        F.count_distinct("p").alias("properties"),
-        F.count_distinct("s").alias("distinct_subjects"),
-        F.count_distinct(object_key()).alias("distinct_objects"))
-    return per_dump
+def dataset_totals(t: DataFrame, by=("dump_id",)) -> DataFrame:
+    """Per dump: triples, IRI subjects, classes, properties, distinct subjects and objects.
+
+    Built from the shared (term, property) rollups instead of one aggregate
+    with five distinct counts, which Spark would run by expanding every
+    input row six times before the shuffle.  Identical rollup exchanges in
+    this plan are computed once and reused.
+    """
+    keys = list(by)
+    s_roll = C.subject_rollup(t, keys)
+    subj = C.subject_pass(t, keys, s_roll).select(*keys, "distinct_subjects", F.col("iri_subjects").alias("entities"))
+    props = C.property_subjects(t, keys, s_roll).groupBy(*keys).agg(F.count(F.lit(1)).alias("properties"))
+    objs = C.object_pass(t, keys).select(*keys, "distinct_objects")
+    classes = C.used_classes(t, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("classes"))
+    total = t.groupBy(*keys).agg(F.count(F.lit(1)).alias("triples"))
+    j = total
+    for part in (subj, classes, props, objs):
+        j = j.join(part, keys, "left")
+    return j.select(*keys, "triples", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
+                                        ("entities", "classes", "properties", "distinct_subjects",
+                                         "distinct_objects")])
 
 
 def raw_dump_summary(lines: DataFrame) -> DataFrame:
