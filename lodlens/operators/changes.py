@@ -95,17 +95,25 @@ def release_diff(base: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def current_profile(base: DataFrame, current: DataFrame) -> DataFrame:
-    """Triples, subjects, properties and classes of each dump's current state."""
-    agg = current.groupBy("dump_id").agg(
-        F.count(F.lit(1)).alias("triples"),
-        F.count_distinct("s").alias("subjects"),
-        F.count_distinct("p").alias("properties"),
-        F.count_distinct(F.when((F.col("p") == V.RDF_TYPE) & (F.col("o_kind") == "iri"), F.col("o")))
-         .alias("classes"))
-    dumps = base.select("dump_id").distinct()
-    return dumps.join(agg, "dump_id", "left").select(
-        "dump_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                     for c in ("triples", "subjects", "properties", "classes")])
+    """Triples, subjects, properties and classes of each dump's current state.
+
+    Each distinct count is its own narrow distinct over one column, rather
+    than one aggregate that would expand every row once per distinct count;
+    the current state feeding them is one aggregation whose exchange the
+    plan reuses.
+    """
+    def distinct_count(df, col, name):
+        return df.select("dump_id", col).distinct().groupBy("dump_id").agg(F.count(F.lit(1)).alias(name))
+
+    classes = current.where((F.col("p") == V.RDF_TYPE) & (F.col("o_kind") == "iri"))
+    parts = [current.groupBy("dump_id").agg(F.count(F.lit(1)).alias("triples")),
+             distinct_count(current, "s", "subjects"), distinct_count(current, "p", "properties"),
+             distinct_count(classes, "o", "classes")]
+    j = base.select("dump_id").distinct()
+    for part in parts:
+        j = j.join(part, "dump_id", "left")
+    return j.select("dump_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                 for c in ("triples", "subjects", "properties", "classes")])
 
 
 def _delay_seconds(changes: DataFrame) -> F.Column:

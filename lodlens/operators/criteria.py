@@ -38,8 +38,8 @@ def _LITERAL():
 
 # ---------------------------------------------------------------- shared passes
 
-def dump_scalars(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """One global aggregate per dump feeding every scalar statistic."""
+def _dump_counts(t: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Conditional counts and means per dump; no distinct counts, so no row expansion."""
     return t.groupBy(*by).agg(
         F.count(F.lit(1)).alias("triples"),
         count_if(_S_IRI()).alias("iri_subjects"),
@@ -50,14 +50,30 @@ def dump_scalars(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
         count_if(F.col("p") == V.RDFS_SUBCLASSOF).alias("subclass_triples"),
         count_if(F.col("p") == V.OWL_SAMEAS).alias("same_as_triples"),
         count_if(_TYPE()).alias("type_triples"),
-        F.count_distinct(F.when(_TYPE(), F.col("s"))).alias("typed_subjects"),
         count_if(F.col("p") == V.RDFS_LABEL).alias("label_triples"),
-        F.count_distinct(F.when(F.col("p") == V.RDFS_LABEL, F.col("s"))).alias("labeled_subjects"),
         F.avg(F.when(_LITERAL() & (F.col("o_datatype") == V.XSD_STRING), F.length("o"))).alias("typed_string_length"),
         F.avg(F.when(_LITERAL() & F.col("o_datatype").isNull(), F.length("o"))).alias("untyped_string_length"),
     )
 
 
+def _typed_and_labeled(t: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Distinct subjects of rdf:type and of rdfs:label rows, from those rows only."""
+    rows = t.where(F.col("p").isin(V.RDF_TYPE, V.RDFS_LABEL)).select(*by, "p", "s").distinct()
+    return rows.groupBy(*by).agg(count_if(F.col("p") == V.RDF_TYPE).alias("typed_subjects"),
+                                 count_if(F.col("p") == V.RDFS_LABEL).alias("labeled_subjects"))
+
+
+def dump_scalars(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """One aggregate per dump feeding every scalar statistic.
+
+    The two distinct-subject counts come from the type and label rows alone
+    and are joined on; every other value is a conditional count or mean.
+    """
+    keys = list(by)
+    return (_dump_counts(t, keys).join(_typed_and_labeled(t, keys), keys, "left")
+            .fillna(0, ["typed_subjects", "labeled_subjects"]))
+
+
 def _pair_rollup(t: DataFrame, by: Sequence[str], term: list, term_names: list[str]) -> DataFrame:
     """Counts of (term, property) pairs re-aggregated per term and per property.
 
@@ -136,7 +152,7 @@ def property_values(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def _scalar(t, by, name, alias="triples"):
-    return dump_scalars(t, by).select(*by, F.col(name).alias(alias))
+    return _dump_counts(t, by).select(*by, F.col(name).alias(alias))
 
 
 # ------------------------------------------------------------- class criteria
@@ -202,7 +218,7 @@ def triple_count(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def entities_mentioned(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    s = dump_scalars(t, by)
+    s = _dump_counts(t, by)
     return s.select(*by, (F.col("iri_subjects") + F.col("triples") + F.col("iri_objects")).alias("mentions"))
 
 

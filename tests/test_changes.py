@@ -77,3 +77,18 @@ def test_hourly_counts_match_rule(spark):
         WHERE o IN ('add', 'delete') AND arrived_at <= date_trunc('hour', published_at) + INTERVAL 3 HOUR
         GROUP BY ALL""").fetchall()
     assert got == {(d, w): (a, x) for d, w, a, x in rows}
+
+
+def test_profile_after_changes_counts_current_state(spark):
+    folder = data_dir("sf0.001")
+    cur = jobs.apply_changesets(spark, folder)
+    got = {r.dump_id: (r.triples, r.subjects, r.properties, r.classes)
+           for r in jobs.profile_after_changes(spark, folder).collect()}
+    rows = cur.collect()
+    want = {}
+    for d in {r.dump_id for r in spark.read.parquet(f"{folder}/triples.parquet").select("dump_id").collect()}:
+        mine = [r for r in rows if r.dump_id == d]
+        want[d] = (len(mine), len({r.s for r in mine}), len({r.p for r in mine}),
+                   len({r.o for r in mine if r.p == "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
+                        and r.o_kind == "iri"}))
+    assert got == want
