@@ -77,7 +77,9 @@ def dataset_totals(t: DataFrame, by=("dump_id",)) -> DataFrame:
 
 
 def raw_dump_summary(lines: DataFrame) -> DataFrame:
-    return dataset_totals(parsed_statements(lines))
+    """Dataset totals of raw lines; the parse is checkpointed once and read by every total."""
+    from ..session import cut_lineage
+    return dataset_totals(cut_lineage(parsed_statements(lines)))
 
 
 def dataset_catalog(dumps: DataFrame, lines: DataFrame, triples: DataFrame) -> DataFrame:

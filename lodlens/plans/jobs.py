@@ -202,13 +202,18 @@ def write_void(spark, folder):
 
 
 def profile_dump_to_void(spark, folder):
-    """The whole job for dumps delivered as raw lines: parse, profile, describe, write."""
+    """The whole job for dumps delivered as raw lines.
+
+    Parses every line once and writes the triples table (and the quarantine),
+    then profiles the written columnar table and writes its VoID description.
+    """
     dumps = T.dumps(spark, folder)
-    t = L.parsed_statements(T.nt_lines(spark, folder))
+    root = scratch_path(spark, "void-lines")
+    L.load_lines(T.nt_lines(spark, folder), root + "/triples", root + "/quarantine")
+    t = spark.read.parquet(root + "/triples")
     desc = VD.void_triples(t, dumps, DESCRIPTION_BASE)
-    out = scratch_path(spark, "void-lines")
-    VD.write_void(desc, dumps, out)
-    return IO.read_dump_files(spark, out)
+    VD.write_void(desc, dumps, root + "/void")
+    return IO.read_dump_files(spark, root + "/void")
 
 
 # --- loading raw lines --------------------------------------------------------
