@@ -64,9 +64,26 @@ def _batch_writer(path: str):
     return write
 
 
-def track_changes(changes: DataFrame, state_out: str, quarantine: str, checkpoint: str) -> None:
+def first_deliveries(changes: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+    """Keep the first delivery of every (dump_id, seq).
+
+    Without a horizon every key stays in the state store, which is exact for
+    any redelivery delay.  With ``dedupe_horizon`` (for example ``"7 days"``)
+    keys are forgotten once arrivals have moved that far past them, which
+    bounds the state when redeliveries are known to come within it.
+    """
+    if dedupe_horizon is None:
+        return changes.dropDuplicates(["dump_id", "seq"])
+    # Watermarks need a zoned timestamp; the cast only orders arrivals.
+    return (changes.withColumn("_arrival", F.col("arrived_at").cast("timestamp"))
+            .withWatermark("_arrival", dedupe_horizon)
+            .dropDuplicatesWithinWatermark(["dump_id", "seq"]).drop("_arrival"))
+
+
+def track_changes(changes: DataFrame, state_out: str, quarantine: str, checkpoint: str,
+                  dedupe_horizon: str | None = None) -> None:
     """Maintain, per triple, the op of its highest-seq change as changes stream in."""
-    first = changes.dropDuplicates(["dump_id", "seq"])
+    first = first_deliveries(changes, dedupe_horizon)
     parsed = parse_changes(first)
     usable = parsed.where(F.col("usable")).select(*TRIPLE_KEY, "seq", F.col("op_norm").alias("op"))
     latest = usable.groupBy(*TRIPLE_KEY).agg(F.max_by("op", "seq").alias("last_op"),
@@ -109,7 +126,7 @@ def hourly_changes(changes: DataFrame, out: str, checkpoint: str, grace_hours: i
     The rule is applied to each change's own arrival time, so the result does
     not depend on how the stream is cut into micro-batches.
     """
-    c = changes.dropDuplicates(["dump_id", "seq"]).withColumn("op_n", op_norm())
+    c = first_deliveries(changes).withColumn("op_n", op_norm())
     c = c.where(F.col("op_n").isin(*VALID_OPS))
     start = F.date_trunc("hour", F.col("published_at"))
     c = c.withColumn("window_start", start)

@@ -92,3 +92,16 @@ def test_profile_after_changes_counts_current_state(spark):
                    len({r.o for r in mine if r.p == "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
                         and r.o_kind == "iri"}))
     assert got == want
+
+
+def test_stream_with_dedupe_horizon_equals_batch(spark):
+    from lodlens.session import scratch_path
+    from lodlens.sources import tables as T
+    from lodlens.streaming import feeds
+    folder = data_dir("sf0.001")
+    root = scratch_path(spark, "horizon")
+    stream = feeds.file_stream(spark, folder, T.changesets(spark, folder).schema, "changesets.parquet")
+    feeds.track_changes(stream, root + "/state", root + "/q", root + "/ck", dedupe_horizon="30 days")
+    cur = feeds.current_triples(T.triples(spark, folder), feeds.latest_states(spark, root + "/state"))
+    batch = jobs.apply_changesets(spark, folder)
+    assert cur.exceptAll(batch).count() == 0 and batch.exceptAll(cur).count() == 0
