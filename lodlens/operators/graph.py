@@ -23,6 +23,41 @@ def link_edges(t: DataFrame, by: Sequence[str] = ("dump_id",)) -> DataFrame:
             .select(*by, F.col("s").alias("src"), F.col("o").alias("dst")).distinct())
 
 
+def _hot_fanout(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Sources with more edges than one partition's fair share, and how many
+    salt values to spread each one over.
+
+    A node qualifies only with more than E / P edges (E edges, P shuffle
+    partitions), so at most P nodes qualify: the table has a proven size
+    bound and is broadcast.
+    """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A constant column stands in for the grouping when there is none, so the
+    # one-row total still joins by key.
+    group = keys or ["_all"]
+    if not keys:
+        edges = edges.withColumn("_all", F.lit(0))
+    deg = edges.groupBy(*group, "src").agg(F.count(F.lit(1)).alias("out"))
+    total = edges.groupBy(*group).agg(F.count(F.lit(1)).alias("e"))
+    share = F.greatest(F.lit(1), F.ceil(F.col("e") / F.lit(parts)))
+    return (deg.join(F.broadcast(total), group).where(F.col("out") > share)
+            .select(*keys, "src", F.least(F.lit(parts), F.ceil(F.col("out") / share)).cast("int").alias("fan")))
+
+
+def _salt_edges(edges: DataFrame, fan: DataFrame, keys: list[str]) -> DataFrame:
+    """Give each edge a salt: 0, or a hash of its target for a hot source."""
+    e = edges.join(F.broadcast(fan), keys + ["src"], "left")
+    salt = F.when(F.col("fan").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("fan")))
+    return e.select(*keys, "src", "dst", salt.cast("int").alias("salt"))
+
+
+def _salt_nodes(nodes: DataFrame, fan: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """Repeat each hot node's row once per salt value (others once, salt 0)."""
+    n = nodes.join(F.broadcast(fan.withColumnRenamed("src", col)), keys + [col], "left")
+    salts = F.when(F.col("fan").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("fan") - 1))
+    return n.withColumn("salt", F.explode(salts)).drop("fan")
+
+
 def component_labels(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Smallest node id of each node's connected component (edges undirected).
 
@@ -33,14 +68,18 @@ def component_labels(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     keys = list(by)
     und = edges.select(*keys, "src", "dst").unionByName(
         edges.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst")))
-    # Partitioned once by the join key and checkpointed with that layout, so
-    # the rounds move only the per-node labels, never the edge table.
-    und = partitioned_checkpoint(und.where(F.col("src") != F.col("dst")).distinct(), *keys, "src")
+    und = und.where(F.col("src") != F.col("dst")).distinct()
+    # Partitioned once by (source, salt) and checkpointed with that layout, so
+    # rounds move only per-node labels, never the edges; hot sources are
+    # spread over several salts so no task holds a hub's whole neighbourhood.
+    fan = cut_lineage(_hot_fanout(und, keys))
+    und = partitioned_checkpoint(_salt_edges(und, fan, keys), *keys, "src", "salt")
     nodes = edges.select(*keys, F.col("src").alias("node")).union(
         edges.select(*keys, F.col("dst").alias("node"))).distinct()
     labels = cut_lineage(nodes.withColumn("label", F.col("node")))
     while True:
-        pushed = (und.join(labels.withColumnRenamed("node", "src"), keys + ["src"])
+        pushed = (und.join(_salt_nodes(labels.withColumnRenamed("node", "src"), fan, keys, "src"),
+                           keys + ["src", "salt"])
                   .groupBy(*keys, F.col("dst").alias("node")).agg(F.min("label").alias("nbr")))
         step = labels.join(pushed, keys + ["node"], "left").select(
             *keys, "node", F.col("label").alias("old"),
@@ -87,7 +126,9 @@ def entity_pagerank(t: DataFrame, damping: float = 0.85, tol: float = 1e-10, max
     change of any rank is below ``tol``.
     """
     keys = list(by)
-    edges = partitioned_checkpoint(link_edges(t, keys), *keys, "src")
+    plain = cut_lineage(link_edges(t, keys))
+    fan = cut_lineage(_hot_fanout(plain, keys))
+    edges = partitioned_checkpoint(_salt_edges(plain, fan, keys), *keys, "src", "salt")
     nodes = edges.select(*keys, F.col("src").alias("iri")).union(
         edges.select(*keys, F.col("dst").alias("iri"))).distinct()
     outdeg = edges.groupBy(*keys, F.col("src").alias("iri")).agg(F.count(F.lit(1)).alias("out"))
@@ -98,7 +139,8 @@ def entity_pagerank(t: DataFrame, damping: float = 0.85, tol: float = 1e-10, max
     for _ in range(max_iter):
         share = state.where(F.col("out") > 0).select(*keys, F.col("iri").alias("src"),
                                                       (F.col("rank") / F.col("out")).alias("w"))
-        inflow = (edges.join(share, keys + ["src"]).groupBy(*keys, F.col("dst").alias("iri"))
+        share = _salt_nodes(share, fan, keys, "src")
+        inflow = (edges.join(share, keys + ["src", "salt"]).groupBy(*keys, F.col("dst").alias("iri"))
                   .agg(F.sum("w").alias("inflow")))
         dangling = state.groupBy(*keys).agg(
             F.sum(F.when(F.col("out") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"))
