@@ -136,22 +136,36 @@ def entity_pagerank(t: DataFrame, damping: float = 0.85, tol: float = 1e-10, max
     sizes = cut_lineage(nodes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
     state = cut_lineage(nodes.join(sizes, keys).select(*keys, "iri", "out", "n",
                                                        (F.lit(1.0) / F.col("n")).alias("rank")))
+    spark = t.sparkSession
+    dangling_of = F.sum(F.when(F.col("out") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dangling")
+    group = keys or None
+
+    def per_dump(df, *aggs):
+        return df.groupBy(*keys).agg(*aggs) if group else df.agg(*aggs)
+
+    # Rank held by nodes without out-edges, per dump: a few numbers, read back
+    # on the driver with the convergence check and broadcast into the next round.
+    stats = per_dump(state, dangling_of).collect()
     for _ in range(max_iter):
         share = state.where(F.col("out") > 0).select(*keys, F.col("iri").alias("src"),
                                                       (F.col("rank") / F.col("out")).alias("w"))
         share = _salt_nodes(share, fan, keys, "src")
         inflow = (edges.join(share, keys + ["src", "salt"]).groupBy(*keys, F.col("dst").alias("iri"))
                   .agg(F.sum("w").alias("inflow")))
-        dangling = state.groupBy(*keys).agg(
-            F.sum(F.when(F.col("out") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"))
-        new = (state.join(inflow, keys + ["iri"], "left").join(dangling, keys)
-               .select(*keys, "iri", "out", "n", F.col("rank").alias("old"),
-                       (F.lit(1 - damping) / F.col("n")
-                        + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dangling") / F.col("n")))
-                       .alias("rank")))
-        new = cut_lineage(new)
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        joined = state.join(inflow, keys + ["iri"], "left")
+        if keys:
+            dangling = spark.createDataFrame([tuple(r[k] for k in keys) + (r["dangling"],) for r in stats],
+                                             state.select(*keys, F.lit(0.0).alias("dangling")).schema)
+            joined = joined.join(F.broadcast(dangling), keys)
+        else:
+            joined = joined.withColumn("dangling", F.lit(float(stats[0]["dangling"] or 0.0)))
+        new = cut_lineage(joined.select(
+            *keys, "iri", "out", "n", F.col("rank").alias("old"),
+            (F.lit(1 - damping) / F.col("n")
+             + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dangling") / F.col("n"))).alias("rank")))
+        stats = per_dump(new, dangling_of, F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta")).collect()
         state = new.drop("old")
+        delta = max((r["delta"] for r in stats if r["delta"] is not None), default=None)
         if delta is None or delta < tol:
             break
     return state.select(*keys, "iri", "rank")
