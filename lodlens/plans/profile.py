@@ -6,7 +6,8 @@ The criteria share six passes over the triples instead of 32 scans:
 * a histogram pass: every row is exploded into the (criterion, key, key2)
   entries it contributes, and one group-by counts them all,
 * per-property, per-subject and per-object passes,
-* distinct IRIs, and the two hierarchy loops over schema edges.
+* distinct IRIs, and one hierarchy loop over the subclass and subproperty
+  edges together.
 
 The small pass results are persisted and every criterion is a projection
 of one of them, melted into ``(criterion, measure, key, key2, n, number,
@@ -26,7 +27,7 @@ from .. import vocab as V
 from ..functions.terms import lang_norm, namespace_of
 from ..operators import criteria as C
 from ..operators.common import BY, top_k
-from ..operators.hierarchy import class_hierarchy_depth, property_hierarchy_depth
+from ..operators.hierarchy import hierarchy_depths
 
 LONG_COLUMNS = ["criterion", "measure", "key", "key2", "n", "number", "time"]
 
@@ -91,7 +92,8 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
         "subj": lambda t, k: C.subject_pass(t, k, get("srol")),
         "obj": lambda t, k: C.object_pass(t, k, get("orol")),
         "prop": lambda t, k: C.property_pass(t, k, get("srol"), get("orol")),
-        "vals": C.property_values, "hist": histogram_pass}
+        "vals": C.property_values, "hist": histogram_pass,
+        "hdep": lambda t, k: hierarchy_depths(t, [V.RDFS_SUBCLASSOF, V.RDFS_SUBPROPERTYOF], k)}
     made: dict[str, DataFrame] = {}
 
     def get(name: str) -> DataFrame:
@@ -110,7 +112,8 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
         def __getattr__(self, attr):
             return getattr(get(self.name), attr)
 
-    scal, subj, obj, prop, vals, hist = (_Pass(n) for n in ("scal", "subj", "obj", "prop", "vals", "hist"))
+    scal, subj, obj, prop, vals, hist, hdep = (
+        _Pass(n) for n in ("scal", "subj", "obj", "prop", "vals", "hist", "hdep"))
 
     def h(kind, key_name, measure="triples", key2_name=None):
         cols = [*keys, F.col("key").alias(key_name)]
@@ -118,6 +121,9 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
             cols.append(F.col("key2").alias(key2_name))
         return hist.where(F.col("kind") == kind).select(*cols, F.col("n").alias(measure))
 
+    def depth(predicate):
+        return hdep.where(F.col("hierarchy") == predicate).select(*keys, "depth", "has_cycle")
+
     def s(col, alias="triples"):
         return scal.select(*keys, F.col(col).alias(alias))
 
@@ -125,7 +131,7 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
         "used_classes": lambda: h("class", "class").select(*keys, "class"),
         "class_usage_top": lambda: top_k(h("class", "class"), keys, "class", "triples", top),
         "classes_defined": lambda: h("defined", "class").select(*keys, "class"),
-        "class_hierarchy_depth": lambda: class_hierarchy_depth(t, keys),
+        "class_hierarchy_depth": lambda: depth(V.RDFS_SUBCLASSOF),
         "property_usage_top": lambda: top_k(prop.select(*keys, "property", "triples"), keys, "property", "triples", top),
         "property_distinct_subjects": lambda: prop.select(*keys, "property", "subjects"),
         "property_distinct_objects": lambda: prop.select(*keys, "property", "objects"),
@@ -133,7 +139,7 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
         "properties_per_object": lambda: obj.select(*keys, F.col("properties_per_object").alias("average")),
         "out_degree": lambda: subj.select(*keys, F.col("out_degree").alias("average")),
         "in_degree": lambda: obj.select(*keys, F.col("in_degree").alias("average")),
-        "property_hierarchy_depth": lambda: property_hierarchy_depth(t, keys),
+        "property_hierarchy_depth": lambda: depth(V.RDFS_SUBPROPERTYOF),
         "subclass_usage": lambda: s("subclass_triples"),
         "triple_count": lambda: s("triples"),
         "entities_mentioned": lambda: scal.select(*keys, (F.col("iri_subjects") + F.col("triples")
