@@ -3,7 +3,9 @@ escape decoding."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Prefix through the last '#' or '/', else through the last ':', else the
@@ -101,6 +103,17 @@ def unescape(raw: Column) -> Column:
     return F.when(F.instr(raw, "\\") > 0, decoded).otherwise(raw)
 
 
+def decode_terms(t: DataFrame, columns: Sequence[str] = ("s", "p", "o", "o_datatype")) -> DataFrame:
+    """Decode N-Triples escapes in every listed term column of a table.
+
+    For tables whose terms were stored as written (escapes intact), e.g.
+    triples split from lines by another tool.  Columns missing from ``t``
+    are skipped; all other columns pass through in place.
+    """
+    todo = [c for c in columns if c in t.columns]
+    return t.withColumns({c: unescape(F.col(c)) for c in todo})
+
+
 def escape_literal(text: Column) -> Column:
     """Escape literal text for N-Triples: backslash, quote, LF and CR."""
     out = F.replace(text, F.lit("\\"), F.lit("\\\\"))

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from lodlens.functions.terms import decode_terms
 from lodlens.functions.typed import typed_values
 from lodlens.operators.structure import TRIPLE_KEY
 from lodlens.sources import files as IO
@@ -60,6 +61,19 @@ def test_decoding(spark):
     assert rows[1].s == "http://e.org/x" and rows[1].o_lang == "en-gb"
 
 
+def test_decode_terms_on_a_table(spark):
+    t = spark.createDataFrame(
+        [("http://e.org/\\u0078", "http://e.org/p", "caf\\u00E9\\n", None, 1),
+         ("http://e.org/plain", "http://e.org/p", "no escapes", "http://e.org/d\\u0074", 2),
+         (None, "http://e.org/p", None, None, 3)],
+        "s string, p string, o string, o_datatype string, n int")
+    rows = decode_terms(t).orderBy("n").collect()
+    assert [r.s for r in rows] == ["http://e.org/x", "http://e.org/plain", None]
+    assert rows[0].o == "caf\u00e9\n" and rows[1].o == "no escapes" and rows[2].o is None
+    assert rows[1].o_datatype == "http://e.org/dt"
+    assert decode_terms(t).columns == t.columns
+
+
 def test_long_literal(spark):
     body = "word " * 70000
     rows = parse_ntriples(_lines(spark, [f'{X} {P} "{body}" .'])).collect()
