@@ -135,6 +135,13 @@ VOID_CLASS_PARTITIONS_SQL = f"""
 SELECT dump_id, o AS class, count(DISTINCT s) AS entities FROM triples
 WHERE p = '{_RDF}type' AND o_kind = 'iri' GROUP BY ALL"""
 
+VOID_CLASS_PROPERTY_PARTITIONS_SQL = f"""
+WITH inst AS (SELECT DISTINCT dump_id, s, o AS class FROM triples
+              WHERE p = '{_RDF}type' AND o_kind = 'iri'),
+     sp AS (SELECT dump_id, s, p, count(*) AS n FROM triples GROUP BY ALL)
+SELECT inst.dump_id, class, p AS property, sum(n) AS triples, count(*) AS distinct_subjects
+FROM inst JOIN sp ON inst.dump_id = sp.dump_id AND inst.s = sp.s GROUP BY ALL"""
+
 VOID_PROPERTY_PARTITIONS_SQL = f"""
 SELECT dump_id, p AS property, count(*) AS triples, count(DISTINCT s) AS distinct_subjects,
        count(DISTINCT ({_OBJ})) AS distinct_objects FROM triples GROUP BY ALL"""
@@ -175,6 +182,7 @@ STRUCTURE_SQL = {
     "void_summary": VOID_SUMMARY_SQL,
     "void_class_partitions": VOID_CLASS_PARTITIONS_SQL,
     "void_property_partitions": VOID_PROPERTY_PARTITIONS_SQL,
+    "void_class_property_partitions": VOID_CLASS_PROPERTY_PARTITIONS_SQL,
     "void_vocabularies": VOID_VOCABULARIES_SQL,
     "void_linksets": VOID_LINKSETS_SQL,
 }

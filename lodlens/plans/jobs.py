@@ -181,6 +181,10 @@ def void_property_partitions(spark, folder):
     return VD.void_property_partitions(_t(spark, folder))
 
 
+def void_class_property_partitions(spark, folder):
+    return VD.void_class_property_partitions(_t(spark, folder))
+
+
 def void_vocabularies(spark, folder):
     return VD.void_vocabularies(_t(spark, folder))
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodlens.operators import criteria as C
 from lodlens.operators import hierarchy as H
@@ -130,3 +131,37 @@ def test_profile_equals_standalone(t):
         want = P.melt(name, df)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())), name
     assert {r.criterion for r in long.select("criterion").distinct().collect()} == set(P.CRITERIA)
+
+
+def test_void_description_round_trips(spark, t):
+    """The VoID triples serialize to valid N-Triples and carry the partition figures."""
+    from lodlens import vocab as VOC
+    from lodlens.sources.ntriples import parse_ntriples, to_ntriples
+
+    dumps = spark.createDataFrame([(1, "edge", D)], "dump_id long, name string, base_iri string")
+    desc = VD.void_triples(t, dumps, "http://void.example.org/").cache()
+    lines = desc.select(F.monotonically_increasing_id().alias("n"), to_ntriples(desc).alias("line"))
+    back = parse_ntriples(lines, "line", "raise", ["n"])
+    assert back.count() == desc.count()
+    by_p = {r.p: r["count"] for r in desc.groupBy("p").count().collect()}
+    cp, cpp = VD.void_class_partitions(t), VD.void_class_property_partitions(t)
+    assert by_p[VOC.VOID + "classPartition"] == cp.count()
+    assert by_p[VOC.VOID + "class"] == cp.count()
+    # One property-partition link per dump-level property and per (class, property) pair.
+    assert by_p[VOC.VOID + "propertyPartition"] == VD.void_property_partitions(t).count() + cpp.count()
+    nested = (desc.where(F.col("s").startswith("_:cpp") & (F.col("p") == VOC.VOID + "triples"))
+              .agg(F.sum(F.col("o").cast("long"))).first()[0])
+    assert nested == cpp.agg(F.sum("triples")).first()[0]
+
+
+def test_class_property_partitions(t):
+    # v:Author instances: two typed subjects; count their rows per property.
+    got = {(r["class"], r.property): (r.triples, r.distinct_subjects)
+           for r in VD.void_class_property_partitions(t).collect()}
+    inst = {r.s for r in t.where((F.col("p") == RDF + "type") & (F.col("o") == V_ + "Author")).collect()}
+    want = {}
+    for r in t.where(F.col("s").isin(*inst)).collect():
+        n, subs = want.get(r.p, (0, set()))
+        want[r.p] = (n + 1, subs | {r.s})
+    assert {p: v for (c, p), v in got.items() if c == V_ + "Author"} == {
+        p: (n, len(subs)) for p, (n, subs) in want.items()}
