@@ -17,6 +17,7 @@ time)``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -79,9 +80,12 @@ def histogram_pass(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
                          F.col("e.key2").alias("key2")).agg(F.count(F.lit(1)).alias("n")))
 
 
-def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100) -> dict:
+def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100):
     """Builders of each criterion, in the shape of its standalone operator, from shared passes.
 
+    Returns the builders by name and ``prepare(names)``, which computes the
+    passes those criteria read ahead of time.
+
     Builders are called only for the selected criteria, so an unselected
     hierarchy loop never runs.
     """
@@ -105,6 +109,34 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
             made[name].count()
         return made[name]
 
+    def prepare(names: Sequence[str]) -> None:
+        """Materialise the passes the named criteria read, independent ones concurrently.
+
+        The passes are separate Spark jobs with no data dependence except
+        the per-subject, per-object and per-property summaries on the two
+        rollups, so they are submitted from a few driver threads in two
+        waves and the scheduler runs their tasks side by side.
+        """
+        needed = {p for n in names for p in _PASSES.get(n, ())}
+        first = sorted(needed & {"srol", "orol", "scal", "vals", "hist", "hdep"}
+                       | ({"srol"} if needed & {"subj", "prop"} else set())
+                       | ({"orol"} if needed & {"obj", "prop"} else set()))
+        second = sorted(needed & {"subj", "obj", "prop"})
+        for wave in (first, second):
+            todo = [w for w in wave if w not in made]
+            if len(todo) <= 1:
+                for w in todo:
+                    get(w)
+                continue
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                built = dict(zip(todo, pool.map(_build, todo)))
+            made.update(built)
+
+    def _build(name: str) -> DataFrame:
+        df = builders[name](t, keys).persist(StorageLevel.MEMORY_AND_DISK)
+        df.count()
+        return df
+
     class _Pass:
         def __init__(self, name):
             self.name = name
@@ -164,7 +196,25 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
         "predicate_vocabularies": lambda: h("p_ns", "namespace"),
         "object_vocabularies": lambda: h("o_ns", "namespace"),
     }
-    return f
+    return f, prepare
+
+
+# Passes each criterion reads; criteria not listed are computed on their own.
+_PASSES = {
+    **{n: ("scal",) for n in (
+        "subclass_usage", "triple_count", "entities_mentioned", "literal_count", "blank_subjects",
+        "blank_objects", "typed_string_length", "untyped_string_length", "typed_subjects",
+        "labeled_subjects", "same_as_count")},
+    **{n: ("hist",) for n in (
+        "used_classes", "class_usage_top", "classes_defined", "datatype_usage", "language_usage",
+        "namespace_links", "subject_vocabularies", "predicate_vocabularies", "object_vocabularies")},
+    **{n: ("subj",) for n in ("properties_per_subject", "out_degree")},
+    **{n: ("obj",) for n in ("properties_per_object", "in_degree")},
+    **{n: ("prop",) for n in ("property_usage_top", "property_distinct_subjects",
+                              "property_distinct_objects")},
+    **{n: ("vals",) for n in ("max_per_property", "avg_per_property")},
+    **{n: ("hdep",) for n in ("class_hierarchy_depth", "property_hierarchy_depth")},
+}
 
 
 # Key columns (besides the grouping) of each criterion, in output order.
@@ -205,8 +255,9 @@ def melt(name: str, df: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 def profile(t: DataFrame, by: Sequence[str] = BY, criteria: Sequence[str] | None = None,
             top: int | None = 100) -> DataFrame:
     """All (or the selected) criteria in one long table."""
-    frames = criteria_frames(t, by, top)
+    frames, prepare = criteria_frames(t, by, top)
     names = list(criteria) if criteria is not None else CRITERIA
+    prepare(names)
     return reduce(DataFrame.unionByName, [melt(n, frames[n](), by) for n in names])
 
 
