@@ -19,7 +19,7 @@ from ..operators import graph as G
 from ..operators import hierarchy as H
 from ..operators import lines as L
 from ..operators import structure as S
-from ..session import scratch_path
+from ..session import cut_lineage, scratch_path
 from ..sources import files as IO
 from ..sources import mapping as M
 from ..sources import tables as T
@@ -417,6 +417,20 @@ def profile_after_changes(spark, folder):
     return CH.current_profile(t, CH.apply_changes(t, T.changesets(spark, folder)))
 
 
+def profile_diff_after_changes(spark, folder):
+    """The 32 criteria of each dump's loaded triple set against its current state.
+
+    Both sides are triple sets (a repeated row counts once), so every cell
+    that differs was changed by the feed.
+    """
+    t = _t(spark, folder)
+    # Both triple sets are stored once, so each profile pass scans a table
+    # instead of re-running the change application.
+    current = cut_lineage(CH.apply_changes(t, T.changesets(spark, folder)))
+    loaded = cut_lineage(S.normalized(t).distinct())
+    return P.profile_diff(P.profile_table(loaded), P.profile_table(current))
+
+
 def changeset_lag(spark, folder):
     return CH.changeset_lag(T.changesets(spark, folder))
 

@@ -29,6 +29,7 @@ from ..functions.terms import lang_norm, namespace_of
 from ..operators import criteria as C
 from ..operators.common import BY, top_k
 from ..operators.hierarchy import hierarchy_depths
+from ..session import cut_lineage
 
 LONG_COLUMNS = ["criterion", "measure", "key", "key2", "n", "number", "time"]
 
@@ -83,8 +84,9 @@ def histogram_pass(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100):
     """Builders of each criterion, in the shape of its standalone operator, from shared passes.
 
-    Returns the builders by name and ``prepare(names)``, which computes the
-    passes those criteria read ahead of time.
+    Returns the builders by name, ``prepare(names)``, which computes the
+    passes those criteria read ahead of time, and ``release()``, which drops
+    the kept passes.
 
     Builders are called only for the selected criteria, so an unselected
     hierarchy loop never runs.
@@ -137,6 +139,12 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
         df.count()
         return df
 
+    def release() -> None:
+        """Drop the kept passes once their criteria are materialised elsewhere."""
+        for df in made.values():
+            df.unpersist()
+        made.clear()
+
     class _Pass:
         def __init__(self, name):
             self.name = name
@@ -196,7 +204,7 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
         "predicate_vocabularies": lambda: h("p_ns", "namespace"),
         "object_vocabularies": lambda: h("o_ns", "namespace"),
     }
-    return f, prepare
+    return f, prepare, release
 
 
 # Passes each criterion reads; criteria not listed are computed on their own.
@@ -255,12 +263,56 @@ def melt(name: str, df: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 def profile(t: DataFrame, by: Sequence[str] = BY, criteria: Sequence[str] | None = None,
             top: int | None = 100) -> DataFrame:
     """All (or the selected) criteria in one long table."""
-    frames, prepare = criteria_frames(t, by, top)
+    frames, prepare, _ = criteria_frames(t, by, top)
     names = list(criteria) if criteria is not None else CRITERIA
     prepare(names)
     return reduce(DataFrame.unionByName, [melt(n, frames[n](), by) for n in names])
 
 
+def profile_table(t: DataFrame, by: Sequence[str] = BY, criteria: Sequence[str] | None = None,
+                  top: int | None = 100) -> DataFrame:
+    """The long profile written to a reliable checkpoint, with its passes released.
+
+    For jobs that combine several profiles: each one becomes a small stored
+    table with a one-node plan, and its cached passes do not outlive it.
+    """
+    frames, prepare, release = criteria_frames(t, by, top)
+    names = list(criteria) if criteria is not None else CRITERIA
+    prepare(names)
+    try:
+        return cut_lineage(reduce(DataFrame.unionByName, [melt(n, frames[n](), by) for n in names]))
+    finally:
+        release()
+
+
+def profile_diff(before: DataFrame, after: DataFrame, by: Sequence[str] = BY,
+                 tolerance: float = 1e-9) -> DataFrame:
+    """Profile cells that differ between two long profiles of the same dumps.
+
+    Cells are matched on (grouping, criterion, measure, key, key2) with
+    null-safe equality; a cell present on one side only has nulls on the
+    other.  Means compare within a relative ``tolerance``, since the same
+    value summed in another order may differ in the last bits.  Both sides
+    are small (one row per profile cell), so the full outer join costs one
+    shuffle of the profiles, never of the triples.
+    """
+    cell = [*by, "criterion", "measure", "key", "key2"]
+    values = ["n", "number", "time"]
+    b = before.select(*cell, *[F.col(v).alias(v + "_before") for v in values]).alias("b")
+    a = after.select(*cell, *[F.col(v).alias(v + "_after") for v in values]).alias("a")
+    cond = [F.col("b." + c).eqNullSafe(F.col("a." + c)) for c in cell]
+    j = b.join(a, cond, "full")
+    number_same = ((F.col("number_before").isNull() & F.col("number_after").isNull())
+                   | (F.abs(F.col("number_before") - F.col("number_after"))
+                      <= F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs("number_before"), F.abs("number_after"))))
+    same = (F.col("n_before").eqNullSafe(F.col("n_after")) & F.coalesce(number_same, F.lit(False))
+            & F.col("time_before").eqNullSafe(F.col("time_after")))
+    in_b = F.col("b.criterion").isNotNull()
+    return (j.where(~same)
+            .select(*[F.when(in_b, F.col("b." + c)).otherwise(F.col("a." + c)).alias(c) for c in cell],
+                    *[F.col(v + side) for v in values for side in ("_before", "_after")]))
+
+
 def write_profile(profile_df: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write the long profile table partitioned by dump."""
     (profile_df.write.mode("overwrite" if overwrite else "errorifexists")

@@ -105,3 +105,42 @@ def test_stream_with_dedupe_horizon_equals_batch(spark):
     cur = feeds.current_triples(T.triples(spark, folder), feeds.latest_states(spark, root + "/state"))
     batch = jobs.apply_changesets(spark, folder)
     assert cur.exceptAll(batch).count() == 0 and batch.exceptAll(cur).count() == 0
+
+
+def test_profile_diff_after_changes_equals_cellwise_comparison(spark):
+    from lodlens.plans import profile as P
+    from lodlens.session import cut_lineage
+
+    folder = data_dir("sf0.001")
+    t = spark.read.parquet(f"{folder}/triples.parquet")
+    ch = spark.read.parquet(f"{folder}/changesets.parquet")
+    cell = ["dump_id", "criterion", "measure", "key", "key2"]
+
+    def cells(df):
+        return {tuple(r[c] for c in cell): (r.n, r.number, r.time) for r in df.collect()}
+
+    before = cells(P.profile_table(cut_lineage(normalized(t).distinct())))
+    after = cells(P.profile_table(cut_lineage(CH.apply_changes(t, ch))))
+
+    def same(x, y):
+        if x is None or y is None:
+            return x is None and y is None
+        if isinstance(x, float):
+            return abs(x - y) <= 1e-9 * max(1.0, abs(x), abs(y))
+        return x == y
+
+    want = {}
+    for k in before.keys() | after.keys():
+        b, a = before.get(k, (None,) * 3), after.get(k, (None,) * 3)
+        if not all(same(x, y) for x, y in zip(b, a)):
+            want[k] = (b[0], a[0], b[1], a[1], b[2], a[2])
+    got = {tuple(r[c] for c in cell): (r.n_before, r.n_after, r.number_before, r.number_after,
+                                         r.time_before, r.time_after)
+           for r in jobs.profile_diff_after_changes(spark, folder).collect()}
+    assert got == want
+    # The feed changes every dump's triple count by the size of its set difference.
+    cur = {tuple(r) for r in CH.apply_changes(t, ch).collect()}
+    base = {tuple(r) for r in normalized(t).distinct().collect()}
+    for (d, crit, measure, _, _), (nb, na, *_rest) in got.items():
+        if crit == "triple_count":
+            assert na - nb == len([k for k in cur if k[0] == d]) - len([k for k in base if k[0] == d])
