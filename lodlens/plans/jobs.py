@@ -166,7 +166,8 @@ def object_vocabularies(spark, folder):
 
 # --- combined profile and VoID ------------------------------------------------
 def profile_all_criteria(spark, folder):
-    return P.profile(_t(spark, folder))
+    """All 32 criteria of every dump, stored as one long table; the cached passes are released."""
+    return P.profile_table(_t(spark, folder))
 
 
 def void_summary(spark, folder):
