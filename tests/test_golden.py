@@ -165,3 +165,16 @@ def test_class_property_partitions(t):
         want[r.p] = (n + 1, subs | {r.s})
     assert {p: v for (c, p), v in got.items() if c == V_ + "Author"} == {
         p: (n, len(subs)) for p, (n, subs) in want.items()}
+
+
+def test_stored_profile_equals_lazy_and_releases_passes(spark, t):
+    t.count()  # the fixture's own cache is materialised before counting cached data
+    cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    stored = P.profile_table(t)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached_before
+
+    def cells(df):
+        return sorted((r.criterion, r.measure, r.key or "", r.key2 or "", r.n, r.number, str(r.time))
+                      for r in df.collect())
+
+    assert cells(stored) == cells(P.profile(t))
