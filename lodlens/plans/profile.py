@@ -275,6 +275,9 @@ def profile_table(t: DataFrame, by: Sequence[str] = BY, criteria: Sequence[str]
 
     For jobs that combine several profiles: each one becomes a small stored
     table with a one-node plan, and its cached passes do not outlive it.
+    Spark shares cache entries between equal plans, so this also releases
+    passes that an earlier lazy ``profile`` of the same table still reads;
+    that one then recomputes them.
     """
     frames, prepare, release = criteria_frames(t, by, top)
     names = list(criteria) if criteria is not None else CRITERIA

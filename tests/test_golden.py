@@ -171,7 +171,10 @@ def test_stored_profile_equals_lazy_and_releases_passes(spark, t):
     t.count()  # the fixture's own cache is materialised before counting cached data
     cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
     stored = P.profile_table(t)
-    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached_before
+    # Spark shares a cache entry between equal plans, so releasing the passes
+    # may also drop passes an earlier lazy profile of the same table cached;
+    # it never leaves new cached data behind.
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
 
     def cells(df):
         return sorted((r.criterion, r.measure, r.key or "", r.key2 or "", r.n, r.number, str(r.time))
