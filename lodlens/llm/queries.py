@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodlens.llm.line_templates import drop_template_lines
+from lodlens.llm.ngram_join import ngram_components
 from lodlens.llm.packing import pack_documents
 from lodlens.llm.quality_rules import judge_quality
 from lodlens.llm.secret_scan import scan_secrets
@@ -29,3 +30,8 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return judge_quality(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Set size and component of every document, linked at 85 percent of common four-word shingles."""
+    return ngram_components(read_table(spark, folder, "documents"), size=4, percent=85)
