@@ -185,32 +185,39 @@ def connect(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[
             i = top[i]
         return i
 
-    links, apart = [], len(ids)
-    for i in range(len(ids)):
-        if apart == 1:
-            break
+    # A link between two components has an end outside the first set's component,
+    # so sets inside it need no search of their own.
+    links = []
+    for i in sorted(range(len(ids)), key=ids.__getitem__):
+        if links and find(i) == find(centre):
+            continue
+        centre = i if not links else centre
         for k in tree.linked(sets[i], percent):
             a, b = find(i), find(k)
             if a != b:
                 top[max(a, b)] = min(a, b)
                 links.append((ids[i], ids[k]))
-                apart -= 1
     return links
 
 
-def _compare(docs: DataFrame, cells: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (src, dst) among the documents of each cell (hub, block, doc_id)."""
+def _grouped_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The n-gram sets of the given documents as (doc_id, grams), six bytes an element."""
 
     def pack(batches):
         for batch in batches:
             for at, n in W.slices(batch["text"]):
-                part = batch.slice(at, n)
-                elements, starts = ngram_sets(part["text"], size)
+                elements, starts = ngram_sets(batch["text"].slice(at, n), size)
                 six = np.ascontiguousarray(elements.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6])
                 grams = pa.Array.from_buffers(pa.large_binary(), n, [
                     None, pa.py_buffer((starts * 6).astype(np.int64)), pa.py_buffer(six)]).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays([part["hub"], part["block"], part["doc_id"], grams],
-                                                 ["hub", "block", "doc_id", "grams"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, n), grams], ["doc_id", "grams"])
+
+    # The ids grow with the documents, so the join is a shuffle at every size.
+    return docs.join(ids.hint("merge"), "doc_id", "left_semi").mapInArrow(pack, "doc_id long, grams binary")
+
+
+def _compare(sets: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) among the documents of each cell (hub, block, doc_id)."""
 
     def join(table: pa.Table) -> pa.Table:
         sets = []
@@ -221,8 +228,7 @@ def _compare(docs: DataFrame, cells: DataFrame, size: int, percent: int) -> Data
         return pa.table({"src": pa.array([a for a, _ in links], pa.int64()),
                          "dst": pa.array([b for _, b in links], pa.int64())})
 
-    return (docs.join(cells, "doc_id").select("hub", "block", "doc_id", "text")
-            .mapInArrow(pack, "hub long, block int, doc_id long, grams binary")
+    return (sets.join(cells.hint("merge"), "doc_id").select("hub", "block", "doc_id", "grams")
             .groupBy("hub", "block").applyInArrow(join, "src long, dst long"))
 
 
@@ -262,7 +268,9 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         "hub", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), "doc_id", "blocks")
     hubs = blocks.select("hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
                          F.col("hub").alias("doc_id"))
-    links = stored(_compare(docs, members.drop("blocks").union(hubs), size, percent), "ngram-links")
+    ids = groups.select("doc_id").union(groups.select("hub")).distinct()
+    sets = stored(_grouped_sets(docs, ids, size), "ngram-sets")
+    links = stored(_compare(sets, members.drop("blocks").union(hubs), percent), "ngram-links")
     labels = component_labels(links)
 
     # Members of split groups outside their hub's component meet every block.
@@ -274,7 +282,7 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     if not strays.isEmpty():
         everywhere = strays.select("hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "doc_id")
         rest = split.join(strays.select("hub").distinct(), "hub", "left_semi").where("not stray")
-        more = _compare(docs, rest.select("hub", "block", "doc_id").union(everywhere), size, percent)
+        more = _compare(sets, rest.select("hub", "block", "doc_id").union(everywhere), percent)
         labels = component_labels(links.union(stored(more, "ngram-links")))
     return (docs.mapInArrow(measure, "doc_id long, n_shingles long")
             .join(labels.select(F.col("node").alias("doc_id"), "label"), "doc_id", "left")

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lodlens.llm.exact_copies import find_exact_copies
+from lodlens.llm.language import predict_languages
 from lodlens.llm.line_templates import drop_template_lines
 from lodlens.llm.ngram_join import ngram_components
 from lodlens.llm.packing import pack_documents
 from lodlens.llm.quality_rules import judge_quality
+from lodlens.llm.repeated_passages import remove_repeated_passages
 from lodlens.llm.secret_scan import scan_secrets
+from lodlens.llm.url_rules import judge_urls
 from lodlens.sources.tables import read_table
 
 
@@ -35,3 +40,37 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Set size and component of every document, linked at 85 percent of common four-word shingles."""
     return ngram_components(read_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words without passages of 13 words that an earlier document holds."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"))
+
+
+#: Hosts and paths whose pages a crawl takes or leaves.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The URL rule that fits each page best."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group with the same text."""
+    return find_exact_copies(read_table(spark, folder, "documents"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = predict_languages(docs, docs.where(~held_out).select("doc_id", "text", "lang"))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
