@@ -10,6 +10,7 @@ from lodlens.llm.language import predict_languages
 from lodlens.llm.line_templates import drop_template_lines
 from lodlens.llm.ngram_join import ngram_components
 from lodlens.llm.packing import pack_documents
+from lodlens.llm.piece_lattice import encode_texts, piece_table
 from lodlens.llm.quality_rules import judge_quality
 from lodlens.llm.repeated_passages import remove_repeated_passages
 from lodlens.llm.secret_scan import scan_secrets
@@ -74,3 +75,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     found = predict_languages(docs, docs.where(~held_out).select("doc_id", "text", "lang"))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document."""
+    return encode_texts(read_table(spark, folder, "documents"), piece_table(spark))
