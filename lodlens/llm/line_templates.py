@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodlens.llm.common import stored
+
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -36,17 +38,17 @@ def _tokens(line):
 def template_keys(docs: DataFrame, depth: int) -> DataFrame:
     """Up to two template keys of every line: (doc_id, text_key, fingerprint, line_no, template)."""
     words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]{8,}"), F.lit(0))
+    # The fingerprint is a column of its own before the text is split, so it is computed once a text.
     lines = (
-        docs.select("doc_id", "text_key",
-                    F.array_min(F.transform(words, lambda w: F.xxhash64(w))).alias("fingerprint"),
-                    F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("doc_id", "text_key", "fingerprint", "line_no", _tokens(F.col("line")).alias("tokens"))
-        .where(F.size("tokens") > 0))
+        docs.withColumn("fingerprint", F.array_min(F.transform(words, lambda w: F.xxhash64(w))))
+        .select("doc_id", "text_key", "fingerprint", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .select("doc_id", "text_key", "fingerprint", "line_no", _tokens(F.col("line")).alias("tokens")))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))
 
     def half(rest: int):
-        part = F.filter("tokens", lambda _, i: (i >= depth) & (i % 2 == rest))
-        return F.when((F.size(part) > 0) | (F.size("tokens") <= depth), F.xxhash64(leaf, F.lit(rest), part))
+        part = F.filter(F.slice("tokens", depth + 1, F.size("tokens")), lambda _, i: i % 2 == rest)
+        return F.when((F.size("tokens") > depth + rest) | F.size("tokens").between(1, depth),
+                      F.xxhash64(leaf, F.lit(rest), part))
 
     return lines.select("doc_id", "text_key", "fingerprint", "line_no",
                         F.explode(F.array_compact(F.array(half(0), half(1)))).alias("template"))
@@ -61,8 +63,8 @@ def drop_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     names = docs.columns
     keyed = docs.withColumns({
         "_id": F.col(doc_id), "_text_key": F.xxhash64(F.col(text))})
-    keys = template_keys(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
-                                     F.xxhash64(F.col(text)).alias("text_key")), depth)
+    keys = stored(template_keys(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                                            F.xxhash64(F.col(text)).alias("text_key")), depth), "line-templates")
     recurring = (
         keys.groupBy("template", "fingerprint").agg(F.count("*").alias("lines"))
         .groupBy("template").agg(F.count("*").alias("different"), F.sum("lines").alias("lines"))

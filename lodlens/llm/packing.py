@@ -22,6 +22,7 @@ import re
 import zlib
 from array import array
 from collections import defaultdict
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -49,7 +50,7 @@ class ChunkTokens(dict):
     when it is full.
     """
 
-    def __init__(self, tokenizer, most: int = 700_000):
+    def __init__(self, tokenizer, most: int = 1_500_000):
         super().__init__()
         self.tokenizer, self.merges, self.most = tokenizer, tokenizer.model, most
 
@@ -74,14 +75,20 @@ class ChunkTokens(dict):
         return b"".join(map(self.__getitem__, chunks))
 
 
+@lru_cache(maxsize=1)
+def _chunk_tokens(path: str) -> ChunkTokens:
+    """One cache for all tasks that a Python worker runs."""
+    from tokenizers import Tokenizer
+
+    return ChunkTokens(Tokenizer.from_file(path))
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
     """Pieces of at most ``length`` tokens: (doc_id, piece, start, length, ids_crc32)."""
 
     def cut(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokens = ChunkTokens(Tokenizer.from_file(tokenizer))
+        tokens = _chunk_tokens(tokenizer)
         end, most = np.array([end_id], dtype="<u4").tobytes(), 4 * length
         for batch in batches:
             out = []

@@ -5,14 +5,14 @@ A passage is any run of ``size`` consecutive words.  Three steps find all of the
 1. **Confirm.**  Every passage of every document is hashed and sent, in compact sorted
    blocks, to the task that owns its range of hashes.  That task knows all documents
    with the passage and reports it to each but the first.
-2. **Compile.**  Documents are joined with their reports.  Each block of documents gets
-   an Aho-Corasick automaton of the passages reported there.  A letter of the automaton
-   stands for a word, so a passage is a string of ``size`` letters.
+2. **Compile.**  Documents are joined with their reports.  Overlapping passages of a
+   document join into longer ones, and each block of documents gets an Aho-Corasick
+   automaton of those.  A letter of the automaton stands for a word.
 3. **Stream.**  All documents of the block run through the automaton, which locates every
    occurrence, also overlapping ones.
 
 A null or blank text has no words.  Rows that repeat an id are documents of the same
-age, so neither removes words from the other.
+age, so neither removes words from the other.  Rows without an id keep all their words.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from lodlens.llm import words as W
 
 _PASSAGES_PER_TASK = 1 << 20
+_PLAIN_SPACE = np.arange(256, dtype=np.uint8)
+_PLAIN_SPACE[list(W.SEPARATORS)] = 32
 _LETTERS = 0x10F000 - 0xE000
 
 
@@ -44,37 +46,39 @@ def _letters(hashes: np.ndarray) -> str:
     return ((hashes % np.uint64(_LETTERS)).astype("<u4") + np.uint32(0xE000)).tobytes().decode("utf-32-le")
 
 
-def _locate(texts: pa.Array, ids: list[int], reported: list[dict[int, int]], size: int) -> pa.RecordBatch:
+def _locate(texts: pa.Array, ids: np.ndarray, passages: np.ndarray, firsts: np.ndarray, size: int) -> pa.RecordBatch:
+    """Results of some documents, given the passages reported for any of them and the first document of each."""
     import ahocorasick
 
     words = W.split(texts)
     hashes = W.hashes(words)
-    passages = W.window_hashes(hashes, size)
-    inside = W.within_row(words, size)
-    letters = _letters(hashes)
     covered = np.zeros(len(hashes) + 1, dtype=np.int64)
-
-    first: dict[int, int] = {}
-    for one in reported:
-        first.update(one)
-    if first:
-        known = np.sort(np.fromiter(first, dtype=np.int64, count=len(first)).view(np.uint64))
-        at = np.flatnonzero(inside & (known[np.minimum(np.searchsorted(known, passages), len(known) - 1)] == passages))
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY)
-        signed = passages.view(np.int64)
-        for i in at[np.unique(passages[at], return_index=True)[1]].tolist():
-            passage = int(signed[i])
-            automaton.add_word(letters[i:i + size], (passage, first[passage]))
+    if len(passages):
+        passages, at = np.unique(passages, return_index=True)
+        firsts = firsts[at]
+        own = W.window_hashes(hashes, size).view(np.int64)
+        known = np.minimum(np.searchsorted(passages, own), len(passages) - 1)
+        valid = W.within_row(words, size) & (passages[known] == own) & (firsts[known] < ids[words.row[:len(own)]])
+        start = np.flatnonzero(valid & ~np.r_[False, valid[:-1]])
+        end = np.flatnonzero(valid & ~np.r_[valid[1:], False]) + size
+        whole = W.sequence_hashes(hashes, start, end)
+        distinct = np.unique(whole, return_index=True)[1]
+        letters, automaton = _letters(hashes), ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for i in distinct.tolist():
+            automaton.add_word(letters[start[i]:end[i]], i)
         if len(automaton):
             automaton.make_automaton()
-            for row in np.unique(words.row[at]).tolist():
-                a, b = int(words.bounds[row]), int(words.bounds[row + 1])
-                ends = [end for end, (passage, doc) in automaton.iter(letters, a, b)
-                        if doc < ids[row] and signed[end - size + 1] == passage]
-                if ends:
-                    ends = np.array(ends)
-                    covered[ends - size + 1] += 1
-                    covered[ends + 1] -= 1
+            # A passage counts where each of its parts is older than the document.
+            newest = np.array([firsts[known[a:b - size + 1]].max() for a, b in zip(start[distinct], end[distinct])])
+            newest = dict(zip(distinct.tolist(), newest.tolist()))
+            found = [(last + 1 - (end[i] - start[i]), last + 1, i)
+                     for row, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())) if b - a >= size
+                     for last, i in automaton.iter(letters, a, b) if newest[i] < ids[row]]
+            if found:
+                a, b, i = np.array(found).T
+                same = W.sequence_hashes(hashes, a, b) == whole[i]
+                np.add.at(covered, a[same], 1)
+                np.subtract.at(covered, b[same], 1)
     kept = np.cumsum(covered[:-1]) == 0
 
     # Kept words with the separator after each; the last of a text may have none.
@@ -83,12 +87,11 @@ def _locate(texts: pa.Array, ids: list[int], reported: list[dict[int, int]], siz
     edge[start] += 1
     np.subtract.at(edge, end + (end < words.offsets[words.row[kept] + 1]), 1)
     take = np.cumsum(edge[:-2], dtype=np.int8) > 0
-    data = words.data.copy()
-    data[np.isin(data, W.SEPARATORS)] = 32
+    data = _PLAIN_SPACE[words.data]
     digests = [hashlib.sha256(data[a:b][take[a:b]].tobytes().rstrip(b" ")).hexdigest()
                for a, b in zip(words.offsets[:-1], words.offsets[1:])]
     return pa.RecordBatch.from_pydict({
-        "doc_id": pa.array(ids, pa.int64()), "n_words": pa.array(np.diff(words.bounds)),
+        "doc_id": pa.array(ids), "n_words": pa.array(np.diff(words.bounds)),
         "n_removed": pa.array(words.per_row(~kept)), "kept_sha256": pa.array(digests)})
 
 
@@ -138,8 +141,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         for batch in batches:
             for at, n in W.slices(batch["text"], most_bytes=2 << 20):
                 part = batch.slice(at, n)
-                reported = [dict(zip(p.as_py() or (), f.as_py() or ())) for p, f in zip(part["passages"], part["firsts"])]
-                yield _locate(part["text"], part["doc_id"].to_pylist(), reported, size)
+                yield _locate(part["text"], np.asarray(part["doc_id"].fill_null(-1)), np.asarray(part["passages"].flatten()),
+                              np.asarray(part["firsts"].flatten()), size)
 
     # The reports grow with the documents, so the join is a shuffle at every size.
     return (docs.join(reports.hint("merge"), "doc_id", "left")
