@@ -101,18 +101,22 @@ def _bucket_keys(elements, row, sizes, own_class, bounds, percent) -> tuple[np.n
     return np.r_[keys, _seal(elements[low])], np.r_[owner, row[low]]
 
 
-def routing_keys(texts: pa.Array, size: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, rows): linked texts have a key in common, directly or through equal sets."""
+def routing_keys(texts: pa.Array, ids: np.ndarray, size: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """(keys, rows, n): linked texts have a key in common, directly or through equal sets.
+
+    The first n keys stand for whole sets.  Of equal sets only the one with the smallest id
+    has keys for its buckets.
+    """
     elements, starts = ngram_sets(texts, size)
     sizes = np.diff(starts)
     row = np.repeat(np.arange(len(sizes)), sizes)
     some = np.flatnonzero(sizes)
     if not len(some):
-        return np.zeros(0, np.uint64), some
+        return np.zeros(0, np.uint64), some, 0
     whole = np.add.reduceat(W.mix(elements ^ np.uint64(0xABCDEF)), starts[some])
-    # Equal sets of these rows meet by their whole set; only the first gives bucket keys.
+    by_id = np.argsort(ids[some], kind="stable")
     first = np.zeros(len(sizes), dtype=bool)
-    first[some[np.unique(whole, return_index=True)[1]]] = True
+    first[some[by_id[np.unique(whole[by_id], return_index=True)[1]]]] = True
     bounds = _class_bounds(int(sizes.max()))
     highest = np.searchsorted(bounds, sizes, side="right") - 1
     lowest = np.searchsorted(bounds, np.maximum(1, -(-percent * sizes // 100)), side="right") - 1
@@ -122,7 +126,7 @@ def routing_keys(texts: pa.Array, size: int, percent: int) -> tuple[np.ndarray,
         k, r = _bucket_keys(elements, row, sizes, own, bounds, percent)
         keys.append(k)
         rows.append(r)
-    return np.concatenate(keys), np.concatenate(rows)
+    return np.concatenate(keys), np.concatenate(rows), len(some)
 
 
 class PrefixTree:
@@ -253,16 +257,20 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     def route(batches):
         for batch in batches:
             for at, n in W.slices(batch["text"]):
-                keys, rows = routing_keys(batch["text"].slice(at, n), size, percent)
+                ids = np.asarray(batch["doc_id"].slice(at, n))
+                keys, rows, n_whole = routing_keys(batch["text"].slice(at, n), ids, size, percent)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), batch["doc_id"].slice(at, n).take(pa.array(rows))],
-                    ["key", "doc_id"])
+                    [pa.array(keys.view(np.int64)), pa.array(ids[rows]), pa.array(np.arange(len(keys)) < n_whole)],
+                    ["key", "doc_id", "whole"])
 
-    meet = Window.partitionBy("key")
-    groups = stored(
-        docs.where("doc_id is not null").mapInArrow(route, "key long, doc_id long")
+    meet = Window.partitionBy("key", "whole")
+    met = stored(
+        docs.where("doc_id is not null").mapInArrow(route, "key long, doc_id long, whole boolean")
         .withColumn("hub", F.min("doc_id").over(meet))
-        .where("doc_id != hub").select("hub", "doc_id").distinct(), "ngram-groups")
+        .where("doc_id != hub").select("hub", "doc_id", "whole").distinct(), "ngram-groups")
+    # Equal sets are linked as they are; the one with the smallest id stands for all of them.
+    equal = met.where("whole").select(F.col("hub").alias("src"), F.col("doc_id").alias("dst"))
+    groups = met.where("not whole").select("hub", "doc_id").join(equal.select(F.col("dst").alias("doc_id")), "doc_id", "left_anti")
     blocks = groups.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     members = groups.join(blocks, "hub").select(
         "hub", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), "doc_id", "blocks")
@@ -270,7 +278,7 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                          F.col("hub").alias("doc_id"))
     ids = groups.select("doc_id").union(groups.select("hub")).distinct()
     sets = stored(_grouped_sets(docs, ids, size), "ngram-sets")
-    links = stored(_compare(sets, members.drop("blocks").union(hubs), percent), "ngram-links")
+    links = stored(_compare(sets, members.drop("blocks").union(hubs), percent).union(equal), "ngram-links")
     labels = component_labels(links)
 
     # Members of split groups outside their hub's component meet every block.

@@ -50,7 +50,7 @@ class ChunkTokens(dict):
     when it is full.
     """
 
-    def __init__(self, tokenizer, most: int = 1_500_000):
+    def __init__(self, tokenizer, most: int = 1_000_000):
         super().__init__()
         self.tokenizer, self.merges, self.most = tokenizer, tokenizer.model, most
 

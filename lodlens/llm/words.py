@@ -145,7 +145,7 @@ def within_row(words: Words, size: int) -> np.ndarray:
     return words.row[:n] == words.row[size - 1:size - 1 + n]
 
 
-def slices(texts: pa.Array, most_bytes: int = 8 << 20, most_rows: int = 1 << 15):
+def slices(texts: pa.Array, most_bytes: int = 4 << 20, most_rows: int = 1 << 15):
     """Split a column into (first row, rows) ranges of about ``most_bytes`` of text; a longer text stands alone."""
     lengths = np.zeros(len(texts) + 1, dtype=np.int64)
     np.cumsum(np.asarray(pa.compute.binary_length(texts).fill_null(0)), out=lengths[1:])
