@@ -44,7 +44,7 @@ def literal_class() -> Column:
 def value_kind() -> Column:
     """'iri' / 'bnode' for resources; for literals '@lang', the datatype, or 'plain'."""
     return (F.when(F.col("o_kind") != "literal", F.col("o_kind"))
-            .when(F.col("o_lang").isNotNull(), F.concat(F.lit("@"), lang_norm()))
+            .when(F.col("o_lang").isNotNull(), F.lit("@lang"))
             .when(F.col("o_datatype").isNotNull(), F.col("o_datatype"))
             .otherwise(F.lit("plain")))
 

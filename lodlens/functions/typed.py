@@ -74,7 +74,7 @@ def _zone_seconds(zone: Column) -> Column:
 
 
 def _to_utc(local: Column, zone: Column) -> Column:
-    return F.timestamp_add("SECOND", -_zone_seconds(zone), local)
+    return local + F.make_dt_interval(secs=(-_zone_seconds(zone)).cast("decimal(18,6)"))
 
 
 def _date_value(text: Column) -> Column:
@@ -123,14 +123,24 @@ def typed_values(t):
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a timestamp_ntz, independent of session zone."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
+    since = ts - epoch_ntz()
+    part = {unit: F.extract(F.lit(unit), since) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    minutes = (part["DAY"].cast("long") * 24 + part["HOUR"]) * 60 + part["MINUTE"]
+    return minutes * 60_000_000 + (part["SECOND"] * 1_000_000).cast("long")
 
 
 def from_epoch_seconds(secs: Column) -> Column:
     """timestamp_ntz for whole seconds since 1970-01-01."""
-    return F.timestamp_add("SECOND", secs, epoch_ntz())
+    return epoch_ntz() + F.make_dt_interval(secs=secs.cast("decimal(18,6)"))
 
 
 def mean_time(ts: Column) -> Column:
-    """Aggregate: mean of timestamp_ntz values, floored to the whole second."""
-    return from_epoch_seconds(F.floor(F.avg(epoch_micros(ts)) / F.lit(1_000_000)).cast("long"))
+    """Aggregate: mean of timestamp_ntz values, floored to the whole second.
+
+    The sum is a decimal and the division is one of integers, so no rounding
+    can reach the next or previous second.
+    """
+    total = F.sum(epoch_micros(ts).cast("decimal(20,0)"))
+    count = (F.count(ts) * 1_000_000).cast("decimal(38,0)")
+    whole = F.call_function("div", total, count)
+    return from_epoch_seconds(whole - F.when(total % count < 0, 1).otherwise(0))

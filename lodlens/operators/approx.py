@@ -72,30 +72,19 @@ def approx_literal_length_quantiles(t: DataFrame, accuracy: int = 10000,
 
 
 def approx_heavy_subjects(t: DataFrame, min_share: float = 0.01, floor_share: float = 0.005,
-                          sample_rows: int = 200_000, seed: int = 7,
-                          by: Sequence[str] = BY) -> DataFrame:
-    """Subjects holding at least ``min_share`` of their dump's rows.
-
-    1. Count rows per dump (a per-dump scalar).
-    2. Sample about ``sample_rows`` rows per dump and keep subjects whose
-       sampled share reaches a threshold between the two shares; a dump
-       has at most 1/threshold such candidates, so the candidate set has a
-       proven size bound and is broadcast.
-    3. Count the candidates exactly in one filtered pass and keep those at or
-       above the midpoint share.
-    Candidates never need a full group-by over all subjects.
+                          buckets: int = 4096, by: Sequence[str] = BY) -> DataFrame:
+    """Subjects holding at least ``min_share`` of their dump's rows, and none below ``floor_share``.
+
+    Rows are first counted per hash bucket of the subject.  A subject above the
+    midpoint of the two shares puts its bucket above it too, so subjects are
+    counted, exactly, only in the few buckets that reach it.
     """
     keys = list(by)
-    threshold = (min_share + floor_share) / 2
-    sizes = t.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    rate = F.least(F.lit(1.0), F.lit(float(sample_rows)) / F.col("rows"))
-    sampled = (t.select(*keys, "s", "triple_id").join(F.broadcast(sizes), keys)
-               .where(bernoulli(F.col("triple_id"), rate, seed)))
-    cand = (sampled.groupBy(*keys, "s").agg(F.count(F.lit(1)).alias("n"))
-            .join(sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("m")), keys)
-            .where(F.col("n") >= F.lit(floor_share * 0.8) * F.col("m")).select(*keys, "s"))
-    exact = (t.select(*keys, "s").join(F.broadcast(cand), keys + ["s"], "left_semi")
-             .groupBy(*keys, "s").agg(F.count(F.lit(1)).alias("triples")))
-    return (exact.join(F.broadcast(sizes), keys)
-            .where(F.col("triples") >= F.lit(threshold) * F.col("rows"))
+    threshold = F.lit((min_share + floor_share) / 2)
+    t = t.select(*keys, "s", F.pmod(F.xxhash64("s"), F.lit(buckets)).alias("bucket"))
+    counts = t.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("n"))
+    sizes = counts.groupBy(*keys).agg(F.sum("n").alias("rows"))
+    heavy = counts.join(sizes, keys).where(F.col("n") >= threshold * F.col("rows")).select(*keys, "bucket", "rows")
+    return (t.join(heavy, keys + ["bucket"]).groupBy(*keys, "s", "rows").agg(F.count(F.lit(1)).alias("triples"))
+            .where(F.col("triples") >= threshold * F.col("rows"))
             .select(*keys, F.col("s").alias("subject"), "triples"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from .. import vocab as V
 from ..functions.typed import epoch_micros
-from ..session import spread
 from ..sources.ntriples import parse_lines
 from .common import count_if
 from .structure import TRIPLE_KEY, normalized
@@ -42,8 +41,6 @@ def first_deliveries(changes: DataFrame) -> DataFrame:
 
 def parse_changes(changes: DataFrame) -> DataFrame:
     """Parse each change's line and normalize its op; adds ``usable`` and ``reason``."""
-    if not changes.isStreaming:
-        changes = spread(changes)
     parsed = parse_lines(changes.withColumn("op_norm", op_norm()), "line")
     bad_op = ~F.col("op_norm").isin(*VALID_OPS)
     bad_line = F.col("status") != "statement"

@@ -117,13 +117,15 @@ def link_components(t: DataFrame, by: Sequence[str] = ("dump_id",)) -> DataFrame
         *keys, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("components", "largest", "nodes")])
 
 
-def entity_pagerank(t: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300,
+def entity_pagerank(t: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 1000,
                     by: Sequence[str] = ("dump_id",)) -> DataFrame:
     """PageRank of every IRI in each dump's link graph.
 
     Uniform teleport; nodes without outgoing edges spread their rank evenly
     over all nodes, so ranks sum to 1 per dump.  Iterates until the largest
-    change of any rank is below ``tol``.
+    change of any rank is below ``tol`` times the mean rank of its dump, so the
+    accuracy does not depend on the number of nodes.  Raises an error if
+    ``max_iter`` rounds do not reach it.
     """
     keys = list(by)
     plain = cut_lineage(link_edges(t, keys))
@@ -163,9 +165,9 @@ def entity_pagerank(t: DataFrame, damping: float = 0.85, tol: float = 1e-10, max
             *keys, "iri", "out", "n", F.col("rank").alias("old"),
             (F.lit(1 - damping) / F.col("n")
              + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dangling") / F.col("n"))).alias("rank")))
-        stats = per_dump(new, dangling_of, F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta")).collect()
+        stats = per_dump(new, dangling_of, F.max(F.abs(F.col("rank") - F.col("old")) * F.col("n")).alias("delta")).collect()
         state = new.drop("old")
         delta = max((r["delta"] for r in stats if r["delta"] is not None), default=None)
         if delta is None or delta < tol:
-            break
-    return state.select(*keys, "iri", "rank")
+            return state.select(*keys, "iri", "rank")
+    raise RuntimeError(f"ranks still change by {delta:.3g} of the mean rank after {max_iter} rounds")

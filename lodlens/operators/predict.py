@@ -92,36 +92,20 @@ def predict(model, features: DataFrame, alpha: float = 1.0, by: Sequence[str] =
 
 
 def predict_types(features: DataFrame, labels: DataFrame, targets: DataFrame, alpha: float = 1.0,
-                  seed: int = 97, by: Sequence[str] = BY) -> DataFrame:
+                  by: Sequence[str] = BY) -> DataFrame:
     """Predict classes for the subjects of ``targets`` (a features frame).
 
-    Per dump, naive Bayes is kept only if it clearly beats the most frequent
-    class on a hashed fifth of the labelled subjects held out from fitting;
-    otherwise the dump's most frequent class is predicted.  The final model
-    is refit on all labels.
+    Subjects with the same set of properties get the same class, so each
+    distinct set is scored once and joined back.  A property that every subject
+    has then meets the classes once per set and not once per subject.
     """
     keys = list(by)
-    val = bernoulli(F.col("s"), 0.2, seed)
-    fit_part, check_part = labels.where(~val), labels.where(val)
-    trial = fit(features, fit_part, keys)
-    guessed = predict(trial, features.join(check_part.select(*keys, "s"), keys + ["s"], "left_semi"), alpha, keys)
-    judged = (check_part.join(guessed, keys + ["s"], "left")
-              .join(trial[2].withColumnRenamed("class", "majority"), keys, "left"))
-    model_right = F.coalesce(F.col("predicted_class") == F.col("class"), F.lit(False))
-    majority_right = F.col("majority") == F.col("class")
-    tally = judged.groupBy(*keys).agg(
-        F.sum((model_right & ~majority_right).cast("int")).alias("wins"),
-        F.sum((~model_right & majority_right).cast("int")).alias("losses"))
-    # McNemar-style check on the discordant pairs: the model must win clearly,
-    # not by the chance of a small held-out sample.
-    use_model = tally.select(*keys, ((F.col("wins") - F.col("losses"))
-                                     > F.lit(2.0) * F.sqrt(F.col("wins") + F.col("losses"))).alias("use_model"))
-    model = fit(features, labels, keys)
-    pred = predict(model, targets, alpha, keys)
-    return (pred.join(model[2].withColumnRenamed("class", "majority"), keys)
-            .join(use_model, keys, "left")
-            .select(*keys, "s", F.when(F.coalesce("use_model", F.lit(False)), F.col("predicted_class"))
-                    .otherwise(F.col("majority")).alias("predicted_class")))
+    sets = (targets.groupBy(*keys, "s").agg(F.sort_array(F.collect_set("p")).alias("properties"))
+            .withColumn("shape", F.sha2(F.to_json("properties"), 256)))
+    shapes = (sets.groupBy(*keys, F.col("shape").alias("s")).agg(F.first("properties").alias("properties"))
+              .select(*keys, "s", F.explode("properties").alias("p")))
+    found = predict(fit(features, labels, keys), shapes, alpha, keys).withColumnRenamed("s", "shape")
+    return sets.select(*keys, "s", "shape").join(found, keys + ["shape"]).select(*keys, "s", "predicted_class")
 
 
 def predict_missing_types(t: DataFrame, alpha: float = 1.0, by: Sequence[str] = BY) -> DataFrame:

@@ -209,3 +209,22 @@ def distinct_triples(t: DataFrame) -> DataFrame:
 
 def typed_literal_values(t: DataFrame) -> DataFrame:
     return typed_values(t.where(_LITERAL())).select("triple_id", "o_number", "o_time")
+
+
+def links_between_dumps(t: DataFrame, dumps: DataFrame, predicate: str = V.OWL_SAMEAS) -> DataFrame:
+    """Links of one predicate per ordered pair of dumps: statements and distinct links.
+
+    The target is the dump whose base IRI the object starts with; the longest one
+    wins, then the smallest id.  Objects are cut to each length that a base IRI
+    has, so the match is a join on equal text.
+    """
+    base = (dumps.where("base_iri is not null").groupBy("base_iri").agg(F.min("dump_id").alias("target_dump_id")))
+    lengths = base.agg(F.array_sort(F.collect_set(F.length("base_iri"))).alias("v")).first()["v"]
+    links = (t.where((F.col("p") == predicate) & (F.col("s_kind") == "iri") & (F.col("o_kind") == "iri"))
+             .groupBy("dump_id", "s", "o").agg(F.count(F.lit(1)).alias("n")))
+    cut = links.withColumn("size", F.explode(F.lit(lengths).cast("array<int>"))).withColumn(
+        "base_iri", F.substring("o", F.lit(1), F.col("size")))
+    best = cut.join(base, "base_iri").groupBy("dump_id", "s", "o", "n").agg(
+        F.max_by("target_dump_id", F.length("base_iri")).alias("target_dump_id"))
+    return (best.where("dump_id != target_dump_id").groupBy("dump_id", "target_dump_id")
+            .agg(F.sum("n").alias("triples"), F.count(F.lit(1)).alias("links")))

@@ -43,7 +43,7 @@ GROUP BY dump_id, p"""
 PROPERTY_VALUE_KINDS_SQL = """
 SELECT dump_id, p AS property,
        CASE WHEN o_kind <> 'literal' THEN o_kind
-            WHEN o_lang IS NOT NULL THEN '@' || lower(o_lang)
+            WHEN o_lang IS NOT NULL THEN '@lang'
             WHEN o_datatype IS NOT NULL THEN o_datatype ELSE 'plain' END AS value_kind,
        count(*) AS triples
 FROM triples GROUP BY ALL"""

@@ -166,8 +166,10 @@ def object_vocabularies(spark, folder):
 
 # --- combined profile and VoID ------------------------------------------------
 def profile_all_criteria(spark, folder):
-    """All 32 criteria of every dump, stored as one long table; the cached passes are released."""
-    return P.profile_table(_t(spark, folder))
+    """All 32 criteria of every dump as one long table, written by dump and read back."""
+    table, out = P.profile_table(_t(spark, folder)), scratch_path(spark, "profile")
+    P.write_profile(table, out)
+    return spark.read.schema(table.schema).parquet(out).select(table.columns)
 
 
 def void_summary(spark, folder):
@@ -200,7 +202,8 @@ DESCRIPTION_BASE = "http://example.org/void/"
 def write_void(spark, folder):
     """Describe every loaded dump in VoID, write it, and read the files back."""
     dumps = T.dumps(spark, folder)
-    desc = VD.void_triples(_t(spark, folder), dumps, DESCRIPTION_BASE)
+    t = _t(spark, folder)
+    desc = VD.void_triples(t, dumps, DESCRIPTION_BASE, P.profile_table(t))
     out = scratch_path(spark, "void")
     VD.write_void(desc, dumps, out)
     return IO.read_dump_files(spark, out, recursive=False)
@@ -216,7 +219,7 @@ def profile_dump_to_void(spark, folder):
     root = scratch_path(spark, "void-lines")
     L.load_lines(T.nt_lines(spark, folder), root + "/triples", root + "/quarantine")
     t = spark.read.parquet(root + "/triples")
-    desc = VD.void_triples(t, dumps, DESCRIPTION_BASE)
+    desc = VD.void_triples(t, dumps, DESCRIPTION_BASE, P.profile_table(t))
     VD.write_void(desc, dumps, root + "/void")
     return IO.read_dump_files(spark, root + "/void")
 
@@ -452,43 +455,58 @@ def rejected_changes(spark, folder):
 def _stream_of(spark, folder, table, max_files=None):
     from ..streaming.feeds import file_stream
     schema = T.read_table(spark, folder, table).schema
-    return file_stream(spark, folder.rstrip("/"), schema, f"{table}.parquet", max_files)
+    # As a pattern, the path may name one file as well as a folder of files.
+    return file_stream(spark, f"{folder.rstrip('/')}/{table}.parque[t]", schema, None, max_files)
+
 
+def stream_ingest_lines(spark, folder, root=None):
+    """Ingest raw lines as a stream into a parsed triples table and read it back.
 
-def stream_ingest_lines(spark, folder):
-    """Ingest raw lines as a stream into a parsed triples table and read it back."""
+    With the ``root`` of an earlier run, only files that came since are read.
+    """
     from ..streaming.feeds import ingest_lines
-    root = scratch_path(spark, "ingest")
+    root = root or scratch_path(spark, "ingest")
     ingest_lines(_stream_of(spark, folder, "nt_lines"), root + "/triples", root + "/quarantine",
                  root + "/checkpoint")
     return spark.read.parquet(root + "/triples").select("line_id", "dump_id", *L.TRIPLE_COLUMNS)
 
 
-def _streamed_state(spark, folder):
+def _streamed_state(spark, folder, root=None):
     from ..streaming.feeds import latest_states, track_changes
-    root = scratch_path(spark, "changes")
+    root = root or scratch_path(spark, "changes")
     track_changes(_stream_of(spark, folder, "changesets"), root + "/state", root + "/quarantine",
                   root + "/checkpoint")
     return latest_states(spark, root + "/state")
 
 
-def stream_apply_changesets(spark, folder):
+def stream_apply_changesets(spark, folder, root=None):
+    """Current triples after the change feed, read as a stream; ``root`` resumes an earlier run."""
     from ..streaming.feeds import current_triples
-    return current_triples(_t(spark, folder), _streamed_state(spark, folder))
+    return current_triples(_t(spark, folder), _streamed_state(spark, folder, root))
 
 
-def stream_property_usage(spark, folder):
+def stream_property_usage(spark, folder, root=None):
     from ..streaming.feeds import current_triples, property_usage
-    return property_usage(current_triples(_t(spark, folder), _streamed_state(spark, folder)))
+    return property_usage(current_triples(_t(spark, folder), _streamed_state(spark, folder, root)))
 
 
-def changes_per_hour(spark, folder):
+def changes_per_hour(spark, folder, root=None):
     from ..streaming.feeds import hourly_changes, latest_hourly
-    root = scratch_path(spark, "hourly")
+    root = root or scratch_path(spark, "hourly")
     hourly_changes(_stream_of(spark, folder, "changesets"), root + "/counts", root + "/checkpoint")
     return latest_hourly(spark, root + "/counts")
 
 
 def predict_missing_types(spark, folder):
+    """A class for every untyped subject of the loaded and the curated triples, taken together."""
     from ..operators.predict import predict_missing_types as run
-    return run(_t(spark, folder))
+    t = _t(spark, folder)
+    return run(t.unionByName(T.read_table(spark, folder, "curated_triples").select(t.columns)))
+
+
+def sameas_links_between_dumps(spark, folder):
+    """owl:sameAs links from each dump to each other one, over loaded triples and raw lines."""
+    parsed = L.classify_lines(T.nt_lines(spark, folder)).where("status = 'statement'")
+    columns = ["dump_id", *L.TRIPLE_COLUMNS]
+    return S.links_between_dumps(_t(spark, folder).select(columns).unionByName(parsed.select(columns)),
+                                 T.dumps(spark, folder))

@@ -257,7 +257,8 @@ def melt(name: str, df: DataFrame, by: Sequence[str] = BY) -> DataFrame:
             tm = F.col(m) if typ == "timestamp_ntz" else F.lit(None).cast("timestamp_ntz")
             items.append(F.struct(F.lit(m).alias("measure"), n.alias("n"), num.alias("number"), tm.alias("time")))
     return df.select(*by, F.lit(name).alias("criterion"), key.alias("key"), key2.alias("key2"),
-                     F.inline(F.array(*items))).select(*by, *LONG_COLUMNS)
+                     F.inline(F.array(*items))).select(*by, *LONG_COLUMNS).where(
+                         F.col("n").isNotNull() | F.col("number").isNotNull() | F.col("time").isNotNull())
 
 
 def profile(t: DataFrame, by: Sequence[str] = BY, criteria: Sequence[str] | None = None,

@@ -36,20 +36,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the session has task slots.
-
-    A table stored as one large Parquet row group is read by a single task;
-    parsing and map-side aggregation are CPU-bound, so such an input is
-    redistributed round-robin first.  Inputs that already have enough splits
-    (any table large enough to matter on a cluster) are returned unchanged.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def partitioned_checkpoint(df: DataFrame, *cols: str) -> DataFrame:
     """Checkpoint ``df`` hash-partitioned by ``cols``, keeping that layout known.
 

@@ -16,9 +16,10 @@ from ..functions.terms import format_term, unescape
 
 # IRIREF body: characters other than controls, space and <>"{}|^`\, or \u / \U escapes.
 _IRI = r'(?:[^\x00-\x20<>"{}|^`\\]++|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*+'
-# BLANK_NODE_LABEL: no leading '-' or '.', no trailing '.'.
-_PN_U = r"\p{L}\p{N}_"
-_PN = _PN_U + r"\-\u00B7\u0300-\u036F\u203F-\u2040"
+# BLANK_NODE_LABEL: no leading '-' or '.', no trailing '.'; the ranges are the grammar's PN_CHARS.
+_PN_U = (r"A-Za-z0-9_:\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C\u200D"
+         r"\u2070-\u218F\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD\x{10000}-\x{EFFFF}")
+_PN = _PN_U + r"\-\u00B7\u0300-\u036F\u203F\u2040"
 _BNODE = r"_:[" + _PN_U + r"](?:[" + _PN + r".]*[" + _PN + r"])?"
 # STRING_LITERAL_QUOTE body; the possessive runs keep 60,000-character literals
 # from overflowing the regex stack.
@@ -30,10 +31,11 @@ STATEMENT_RE = (
     r"(?s)^" + _WS
     + r"(?:<(?<si>" + _IRI + r")>|(?<sb>" + _BNODE + r"))" + _WS
     + r"<(?<p>" + _IRI + r")>" + _WS
-    + r"(?:<(?<oi>" + _IRI + r")>|(?<ob>" + _BNODE + r")|\"(?<ol>" + _LIT + r")\""
-    + r"(?:\^\^<(?<dt>" + _IRI + r")>|@(?<lang>" + _LANG + r"))?)"
+    + r"(?:(?<oi><" + _IRI + r">)|(?<ob>" + _BNODE + r")|\"(?<ol>" + _LIT + r")\""
+    + r"(?:\^\^(?<dt><" + _IRI + r">)|@(?<lang>" + _LANG + r"))?)"
     + _WS + r"\." + _WS + r"(?:#.*?)?\r?\z"
 )
+# Object and datatype IRIs keep their brackets, which tell an empty IRI from an absent one.
 _FIELDS = ["si", "sb", "p", "oi", "ob", "ol", "dt", "lang"]
 # Leading line feed marks a match; every group follows on its own "line".
 _REPLACEMENT = "".join("\n${" + f + "}" for f in _FIELDS)
@@ -51,6 +53,10 @@ def _iri_ok(raw: Column, decoded: Column) -> Column:
     return decoded.rlike(_ABSOLUTE_RE) & clean
 
 
+def _inner(bracketed: Column) -> Column:
+    return F.substring(bracketed, F.lit(2), F.length(bracketed) - 2)
+
+
 def _fields(parts: Column) -> dict[str, Column]:
     return {f: F.element_at(parts, i + 2) for i, f in enumerate(_FIELDS)}
 
@@ -70,8 +76,8 @@ def parse_lines(df: DataFrame, col: str = "line", keep: list[str] | None = None)
     f = _fields(F.col("_parts"))
     s_iri = unescape(f["si"])
     p_iri = unescape(f["p"])
-    o_iri = unescape(f["oi"])
-    dt = unescape(f["dt"])
+    o_iri = unescape(_inner(f["oi"]))
+    dt = unescape(_inner(f["dt"]))
     is_s_iri = f["sb"] == ""
     o_kind = F.when(f["oi"] != "", "iri").when(f["ob"] != "", "bnode").otherwise("literal")
     decoded = staged.select(

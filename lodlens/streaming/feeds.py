@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..functions.typed import epoch_micros, from_epoch_seconds
 from ..operators.changes import VALID_OPS, op_norm, parse_changes
 from ..operators.structure import TRIPLE_KEY, normalized
 from ..sources.ntriples import TRIPLE_COLUMNS, parse_lines
@@ -128,9 +129,10 @@ def hourly_changes(changes: DataFrame, out: str, checkpoint: str, grace_hours: i
     """
     c = first_deliveries(changes).withColumn("op_n", op_norm())
     c = c.where(F.col("op_n").isin(*VALID_OPS))
-    start = F.date_trunc("hour", F.col("published_at"))
+    # Whole hours since 1970 in UTC, whatever the session's zone is.
+    start = from_epoch_seconds(F.floor(epoch_micros(F.col("published_at")) / 3_600_000_000).cast("long") * 3600)
     c = c.withColumn("window_start", start)
-    c = c.where(F.col("arrived_at") <= F.timestamp_add("HOUR", F.lit(1 + grace_hours), F.col("window_start")))
+    c = c.where(F.col("arrived_at") <= F.col("window_start") + F.make_dt_interval(hours=F.lit(1 + grace_hours)))
     counts = c.groupBy("dump_id", "window_start").agg(
         F.sum((F.col("op_n") == "add").cast("long")).alias("adds"),
         F.sum((F.col("op_n") == "delete").cast("long")).alias("deletes"))

@@ -6,7 +6,8 @@ RDFS = "http://www.w3.org/2000/01/rdf-schema#"
 OWL = "http://www.w3.org/2002/07/owl#"
 XSD = "http://www.w3.org/2001/XMLSchema#"
 VOID = "http://rdfs.org/ns/void#"
-DCTERMS = "http://purl.org/dc/terms/"
+# The library's own terms for statistics that VoID does not cover.
+STAT = "urn:lodlens:statistics#"
 
 RDF_TYPE = RDF + "type"
 RDFS_LABEL = RDFS + "label"

@@ -8,24 +8,24 @@ from lodlens.operators.approx import bernoulli
 from .conftest import data_dir
 
 
-def test_held_out_accuracy_beats_majority(spark):
+def test_held_out_accuracy(spark):
     # The largest tables give a held-out fifth big enough to compare accuracies.
     t = spark.read.parquet(f"{data_dir('sf0.1')}/triples.parquet")
-    feats = PR.subject_features(t)
-    labels = PR.subject_labels(t)
+    curated = spark.read.parquet(f"{data_dir('sf0.1')}/curated_triples.parquet").select(t.columns)
+    both = t.unionByName(curated)
+    feats, labels = PR.subject_features(both), PR.subject_labels(both)
     held = bernoulli(F.col("s"), 0.2, 11)
     train, test = labels.where(~held), labels.where(held)
     # Untyped subjects always have other properties; evaluate held-out ones alike.
-    test = test.join(feats.select("dump_id", "s").distinct(), ["dump_id", "s"], "left_semi")
-    model = PR.fit(feats, train)
     targets = feats.join(test.select("dump_id", "s"), ["dump_id", "s"], "left_semi")
-    pred = PR.predict_types(feats, train, targets)
-    scored = test.join(pred, ["dump_id", "s"])
-    acc = scored.where(F.col("class") == F.col("predicted_class")).count() / test.count()
-    _, _, majority = model
-    base = test.join(majority.withColumnRenamed("class", "m"), "dump_id")
-    base_acc = base.where(F.col("class") == F.col("m")).count() / test.count()
-    assert acc >= base_acc
+    majority = PR.fit(feats, train)[2].withColumnRenamed("class", "most")
+    is_curated = curated.select("dump_id", "s").distinct().withColumn("curated", F.lit(1))
+    right = F.avg((F.col("class") == F.col("predicted_class")).cast("int"))
+    scored = (test.join(PR.predict_types(feats, train, targets), ["dump_id", "s"]).join(majority, "dump_id")
+              .join(is_curated, ["dump_id", "s"], "left"))
+    model, most = scored.agg(right, F.avg((F.col("class") == F.col("most")).cast("int"))).first()
+    assert model > most
+    assert scored.where("curated = 1").agg(right).first()[0] >= 0.8
 
 
 def test_every_untyped_subject_gets_a_seen_class(spark):
