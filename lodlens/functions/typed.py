@@ -123,10 +123,8 @@ def typed_values(t):
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a timestamp_ntz, independent of session zone."""
-    since = ts - epoch_ntz()
-    part = {unit: F.extract(F.lit(unit), since) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
-    minutes = (part["DAY"].cast("long") * 24 + part["HOUR"]) * 60 + part["MINUTE"]
-    return minutes * 60_000_000 + (part["SECOND"] * 1_000_000).cast("long")
+    seconds = (ts - epoch_ntz()).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("long")
 
 
 def from_epoch_seconds(secs: Column) -> Column:

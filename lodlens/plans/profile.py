@@ -257,8 +257,7 @@ def melt(name: str, df: DataFrame, by: Sequence[str] = BY) -> DataFrame:
             tm = F.col(m) if typ == "timestamp_ntz" else F.lit(None).cast("timestamp_ntz")
             items.append(F.struct(F.lit(m).alias("measure"), n.alias("n"), num.alias("number"), tm.alias("time")))
     return df.select(*by, F.lit(name).alias("criterion"), key.alias("key"), key2.alias("key2"),
-                     F.inline(F.array(*items))).select(*by, *LONG_COLUMNS).where(
-                         F.col("n").isNotNull() | F.col("number").isNotNull() | F.col("time").isNotNull())
+                     F.inline(F.array(*items))).select(*by, *LONG_COLUMNS)
 
 
 def profile(t: DataFrame, by: Sequence[str] = BY, criteria: Sequence[str] | None = None,
@@ -317,7 +316,12 @@ def profile_diff(before: DataFrame, after: DataFrame, by: Sequence[str] = BY,
                     *[F.col(v + side) for v in values for side in ("_before", "_after")]))
 
 
+def filled(profile_df: DataFrame) -> DataFrame:
+    """Cells with a value; a mean or maximum of no values has none."""
+    return profile_df.where("n is not null or number is not null or time is not null")
+
+
 def write_profile(profile_df: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Write the long profile table partitioned by dump."""
-    (profile_df.write.mode("overwrite" if overwrite else "errorifexists")
+    """Write the long profile table's filled cells, partitioned by dump."""
+    (filled(profile_df).write.mode("overwrite" if overwrite else "errorifexists")
      .partitionBy("dump_id").parquet(path))

@@ -15,7 +15,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = (SparkSession.builder.master("local[8]")
+    s = (SparkSession.builder.master("local[8]").config("spark.driver.memory", "6g")
          .appName("lodlens-tests")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
