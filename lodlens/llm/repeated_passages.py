@@ -1,13 +1,15 @@
 """Remove passages that an earlier document already holds, word by word.
 
-A passage is any run of ``size`` consecutive words.  Three steps find all of them:
-
-1. **Confirm.**  Every passage of every document is hashed and sent, in compact sorted
-   blocks, to the task that owns its range of hashes.  That task knows all documents
-   with the passage and reports it to each but the first.
-2. **Compile.**  Documents are joined with their reports.  Overlapping passages of a
-   document join into longer ones, and each block of documents gets an Aho-Corasick
-   automaton of those.  A letter of the automaton stands for a word.
+A passage is any run of ``size`` consecutive words.  Documents are dealt into blocks of a
+few megabytes by a hash of their id.  Three steps find all passages:
+
+1. **Confirm.**  Every block sends each of its distinct passages once, as a hash with the
+   smallest id that has it, to the task that owns this range of hashes.  That task tells
+   the blocks which of their passages an earlier document of another block holds.  A
+   passage that a third of all documents share counts once per block there.
+2. **Compile.**  Each block joins its own passages with the reports.  Overlapping passages
+   of a document join into longer ones, which make an Aho-Corasick automaton for the
+   block.  A letter of the automaton stands for a word.
 3. **Stream.**  All documents of the block run through the automaton, which locates every
    occurrence, also overlapping ones.
 
@@ -27,6 +29,8 @@ from pyspark.sql import functions as F
 from lodlens.llm import words as W
 
 _PASSAGES_PER_TASK = 1 << 20
+_BLOCK_BYTES = 2 << 20
+_NO_ID = -2**63
 _PLAIN_SPACE = np.arange(256, dtype=np.uint8)
 _PLAIN_SPACE[list(W.SEPARATORS)] = 32
 _LETTERS = 0x10F000 - 0xE000
@@ -46,17 +50,35 @@ def _letters(hashes: np.ndarray) -> str:
     return ((hashes % np.uint64(_LETTERS)).astype("<u4") + np.uint32(0xE000)).tobytes().decode("utf-32-le")
 
 
-def _locate(texts: pa.Array, ids: np.ndarray, passages: np.ndarray, firsts: np.ndarray, size: int) -> pa.RecordBatch:
-    """Results of some documents, given the passages reported for any of them and the first document of each."""
+def _first_ids(passages: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct passage, ascending, and the smallest id that it comes with."""
+    if not len(passages):
+        return passages, ids
+    order = np.argsort(passages)
+    passages, ids = passages[order], ids[order]
+    new = np.flatnonzero(np.r_[True, passages[1:] != passages[:-1]])
+    return passages[new], np.minimum.reduceat(ids, new)
+
+
+def _own_passages(words: W.Words, hashes: np.ndarray, ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct passages of some documents with the smallest id of each; documents without an id have none."""
+    windows = W.window_hashes(hashes, size)
+    owner = ids[words.row[:len(windows)]]
+    inside = W.within_row(words, size) & (owner != _NO_ID)
+    return _first_ids(windows[inside], owner[inside])
+
+
+def _locate(texts: pa.Array, ids: np.ndarray, passages: np.ndarray, firsts: np.ndarray, size: int) -> dict:
+    """Results of a block's documents, given the passages that other blocks hold and the first document of each."""
     import ahocorasick
 
     words = W.split(texts)
     hashes = W.hashes(words)
     covered = np.zeros(len(hashes) + 1, dtype=np.int64)
+    own_passages, own_firsts = _own_passages(words, hashes, ids, size)
+    passages, firsts = _first_ids(np.r_[own_passages, passages], np.r_[own_firsts, firsts])
     if len(passages):
-        passages, at = np.unique(passages, return_index=True)
-        firsts = firsts[at]
-        own = W.window_hashes(hashes, size).view(np.int64)
+        own = W.window_hashes(hashes, size)
         known = np.minimum(np.searchsorted(passages, own), len(passages) - 1)
         valid = W.within_row(words, size) & (passages[known] == own) & (firsts[known] < ids[words.row[:len(own)]])
         start = np.flatnonzero(valid & ~np.r_[False, valid[:-1]])
@@ -90,9 +112,8 @@ def _locate(texts: pa.Array, ids: np.ndarray, passages: np.ndarray, firsts: np.n
     data = _PLAIN_SPACE[words.data]
     digests = [hashlib.sha256(data[a:b][take[a:b]].tobytes().rstrip(b" ")).hexdigest()
                for a, b in zip(words.offsets[:-1], words.offsets[1:])]
-    return pa.RecordBatch.from_pydict({
-        "doc_id": pa.array(ids), "n_words": pa.array(np.diff(words.bounds)),
-        "n_removed": pa.array(words.per_row(~kept)), "kept_sha256": pa.array(digests)})
+    return {"n_words": pa.array(np.diff(words.bounds)), "n_removed": pa.array(words.per_row(~kept)),
+            "kept_sha256": pa.array(digests, pa.string())}
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 13) -> DataFrame:
@@ -103,47 +124,50 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = 1 << max(4, (volume // (6 * _PASSAGES_PER_TASK)).bit_length())
-    shift = np.uint64(64 - (ranges.bit_length() - 1))
-
-    def index(batches):
-        for batch in batches:
-            for at, n in W.slices(batch["text"]):
-                words = W.split(batch["text"].slice(at, n))
-                inside = W.within_row(words, size)
-                passages = W.window_hashes(W.hashes(words), size)[inside]
-                ids = np.asarray(batch["doc_id"].slice(at, n))[words.row[:len(inside)][inside]]
-                order = np.argsort(passages)
-                passages, ids = passages[order], ids[order]
-                cuts = np.searchsorted(passages >> shift, np.arange(ranges + 1, dtype=np.uint64))
-                filled = np.flatnonzero(np.diff(cuts))
-                parts = [(passages[a:b], ids[a:b]) for a, b in zip(cuts[filled], cuts[filled + 1])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(filled.astype(np.int32)),
-                     pa.array([_planes(np.diff(p, prepend=np.uint64(0))) for p, _ in parts], pa.binary()),
-                     pa.array([_planes(i) for _, i in parts], pa.binary())], ["range", "passages", "ids"])
+    shift = np.uint64(64 - max(4, (volume // (6 * _PASSAGES_PER_TASK)).bit_length()))
+    n_blocks = max(64, volume // _BLOCK_BYTES)
+    # Both uses of the blocks have this exchange in common.  The length spreads rows without an id.
+    blocks = (docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n_blocks)))
+              .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block"))
+
+    def column(table: pa.Table, name: str):
+        return table[name].combine_chunks() if table[name].num_chunks != 1 else table[name].chunk(0)
+
+    def ids_of(table: pa.Table) -> np.ndarray:
+        return np.asarray(column(table, "doc_id").fill_null(_NO_ID))
+
+    def index(table: pa.Table) -> pa.Table:
+        words = W.split(column(table, "text"))
+        passages, ids = _own_passages(words, W.hashes(words), ids_of(table), size)
+        owner = passages >> shift
+        cuts = np.r_[0, np.flatnonzero(owner[1:] != owner[:-1]) + 1, len(owner)] if len(owner) else np.zeros(1, np.int64)
+        parts = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+        return pa.table({
+            "range": pa.array(owner[cuts[:-1]].astype(np.int64)),
+            "block": pa.array([table["block"][0].as_py()] * len(parts), pa.int64()),
+            "passages": pa.array([_planes(np.diff(passages[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+            "ids": pa.array([_planes(ids[a:b]) for a, b in parts], pa.binary())})
 
     def confirm(table: pa.Table) -> pa.Table:
-        passages = np.concatenate([np.cumsum(_from_planes(x.as_py()), dtype=np.uint64) for x in table["passages"]])
-        ids = np.concatenate([_from_planes(x.as_py()) for x in table["ids"]]).view(np.int64)
-        order = np.argsort(passages)
-        passages, ids = passages[order], ids[order]
-        new = np.r_[True, passages[1:] != passages[:-1]]
-        first = np.minimum.reduceat(ids, np.flatnonzero(new))[np.cumsum(new) - 1]
-        later = ids > first
-        return pa.table({"doc_id": ids[later], "passage": passages[later].view(np.int64), "first": first[later]})
-
-    reports = (docs.where("doc_id is not null").mapInArrow(index, "range int, passages binary, ids binary")
-               .groupBy("range").applyInArrow(confirm, "doc_id long, passage long, first long")
-               .groupBy("doc_id").agg(F.collect_list("passage").alias("passages"), F.collect_list("first").alias("firsts")))
-
-    def locate(batches):
-        for batch in batches:
-            for at, n in W.slices(batch["text"], most_bytes=2 << 20):
-                part = batch.slice(at, n)
-                yield _locate(part["text"], np.asarray(part["doc_id"].fill_null(-1)), np.asarray(part["passages"].flatten()),
-                              np.asarray(part["firsts"].flatten()), size)
-
-    # The reports grow with the documents, so the join is a shuffle at every size.
-    return (docs.join(reports.hint("merge"), "doc_id", "left")
-            .mapInArrow(locate, "doc_id long, n_words long, n_removed long, kept_sha256 string"))
+        parts = [np.cumsum(_from_planes(x.as_py()), dtype=np.uint64) for x in table["passages"]]
+        known, firsts = _first_ids(np.concatenate(parts), np.concatenate(
+            [_from_planes(x.as_py()) for x in table["ids"]]).view(np.int64))
+        out = []
+        for block, passages, ids in zip(table["block"].to_pylist(), parts, table["ids"]):
+            first = firsts[np.searchsorted(known, passages)]
+            earlier = first < _from_planes(ids.as_py()).view(np.int64)
+            if earlier.any():
+                out.append((block, passages[earlier].tobytes(), first[earlier].tobytes()))
+        return pa.table({name: pa.array([row[i] for row in out], kind) for i, (name, kind) in enumerate(
+            [("block", pa.int64()), ("passages", pa.binary()), ("firsts", pa.binary())])})
+
+    def locate(table: pa.Table, reports: pa.Table) -> pa.Table:
+        passages = np.frombuffer(b"".join(reports["passages"].to_pylist()), dtype=np.uint64)
+        firsts = np.frombuffer(b"".join(reports["firsts"].to_pylist()), dtype=np.int64)
+        return pa.table({"doc_id": column(table, "doc_id")}
+                        | _locate(column(table, "text"), ids_of(table), passages, firsts, size))
+
+    reports = (blocks.groupBy("block").applyInArrow(index, "range long, block long, passages binary, ids binary")
+               .groupBy("range").applyInArrow(confirm, "block long, passages binary, firsts binary"))
+    return (blocks.groupBy("block").cogroup(reports.groupBy("block"))
+            .applyInArrow(locate, "doc_id long, n_words long, n_removed long, kept_sha256 string"))

@@ -17,6 +17,7 @@ import base64
 import hashlib
 import os
 import re
+from bisect import bisect_left
 from functools import lru_cache
 
 import pyarrow as pa
@@ -50,15 +51,22 @@ def find_secrets(text: str, encoding, max_chars_per_token: float) -> list[tuple[
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    starts, ends = [], []  # the shapes' spans in order, with the furthest end so far
+    for start, _, end in sorted(found):
+        starts.append(start)
+        ends.append(max(end, ends[-1]) if ends else end)
     for m in _UNBROKEN.finditer(text):
         run = m[0]
         if run.isalpha() or not re.search("[0-9]", run) or not re.search("[A-Za-z]", run):
             continue
         if _UUID.search(run) or len(run) in _DIGEST_LENGTHS and _DIGEST.fullmatch(run):
             continue
-        if any(start < m.end() and end > m.start() for start, _, end in found):
+        before = bisect_left(starts, m.end())
+        if before and ends[before - 1] > m.start():
             continue
-        if len(run) <= max_chars_per_token * len(encoding.encode_ordinary(run[:4096])) * max(1, len(run) / 4096):
+        # The tokenizer's time grows with the square of an unbroken string, so long ones go in parts.
+        tokens = sum(len(encoding.encode_ordinary(run[i:i + 4096])) for i in range(0, len(run), 4096))
+        if len(run) <= max_chars_per_token * tokens:
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
