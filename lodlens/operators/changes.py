@@ -10,7 +10,10 @@ gives the same answer when rerun.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import vocab as V
@@ -64,28 +67,53 @@ def usable_changes(changes: DataFrame) -> DataFrame:
     return p.select(*TRIPLE_KEY, "seq", F.col("op_norm").alias("op"), "change_id")
 
 
-def _membership(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per triple key: whether it was loaded and the op of its last change."""
-    b = normalized(base).select(*TRIPLE_KEY, F.lit(True).alias("in_base"),
-                                F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("op"))
-    c = usable_changes(changes).select(*TRIPLE_KEY, F.lit(False).alias("in_base"), "seq", "op")
-    return b.unionByName(c).groupBy(*TRIPLE_KEY).agg(
-        F.max("in_base").alias("in_base"),
-        F.max_by("op", "seq").alias("last_op"))
+def _membership(base: DataFrame, usable: DataFrame) -> DataFrame:
+    """Per triple key: whether it was loaded, and its last change.
+
+    That change is one number, odd for an add, so the aggregation hashes and never sorts.
+    """
+    b = normalized(base).select(*TRIPLE_KEY, F.lit(True).alias("in_base"), F.lit(None).cast("long").alias("last"))
+    c = usable.select(*TRIPLE_KEY, F.lit(False).alias("in_base"),
+                      (F.col("seq") * 2 + (F.col("op") == "add").cast("long")).alias("last"))
+    return b.unionByName(c).groupBy(*TRIPLE_KEY).agg(F.max("in_base").alias("in_base"), F.max("last").alias("last"))
 
 
 def _present() -> F.Column:
-    return F.coalesce(F.col("last_op") == "add", F.col("in_base"))
+    return F.coalesce(F.pmod("last", F.lit(2)) == 1, F.col("in_base"))
+
+
+def apply_usable(base: DataFrame, usable: DataFrame) -> DataFrame:
+    """Current triple set per dump, given changes that are deduplicated and parsed."""
+    return _membership(base, usable).where(_present()).select(*TRIPLE_KEY)
 
 
 def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Current triple set per dump after applying the change feed."""
-    return _membership(base, changes).where(_present()).select(*TRIPLE_KEY)
+    return apply_usable(base, usable_changes(changes))
+
+
+def triple_history(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per unbroken period in which a triple was present in its dump.
+
+    ``from_seq`` and ``from_time`` tell the change that began it (null: loaded),
+    ``to_seq`` and ``to_time`` the one that ended it (null: still present).
+    """
+    applied = parse_changes(first_deliveries(changes)).where("usable").select(
+        *TRIPLE_KEY, F.col("op_norm").alias("op"), "seq", F.col("published_at").alias("time"))
+    loaded = normalized(base).distinct().select(
+        *TRIPLE_KEY, F.lit("add").alias("op"), F.lit(None).cast("long").alias("seq"),
+        F.lit(None).cast(applied.schema["time"].dataType).alias("time"))
+    order = Window.partitionBy(*TRIPLE_KEY).orderBy(F.col("seq").asc_nulls_first())
+    turns = (loaded.unionByName(applied).withColumn("before", F.lag("op", 1, "delete").over(order))
+             .where("op != before")
+             .withColumns({"to_seq": F.lead("seq").over(order), "to_time": F.lead("time").over(order)}))
+    return turns.where("op = 'add'").select(*TRIPLE_KEY, F.col("seq").alias("from_seq"), "to_seq",
+                                            F.col("time").alias("from_time"), "to_time")
 
 
 def release_diff(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Triples only in the loaded dump ('removed') or only in its current state ('added')."""
-    m = _membership(base, changes)
+    m = _membership(base, usable_changes(changes))
     present = _present()
     return (m.where(present != F.col("in_base"))
             .select(*TRIPLE_KEY, F.when(present, F.lit("added")).otherwise(F.lit("removed")).alias("change")))
@@ -141,6 +169,37 @@ def duplicate_deliveries(changes: DataFrame) -> DataFrame:
         (F.col("versions") == 1).alias("same_content"))
 
 
-def write_current(current: DataFrame, path: str) -> None:
-    """Write the current triple set partitioned by dump; a rerun replaces it."""
-    current.write.mode("overwrite").partitionBy("dump_id").parquet(path)
+def update_current(base: DataFrame, changes: DataFrame, root: str) -> DataFrame:
+    """Bring the stored current triples under ``root`` up to date and return them.
+
+    The first run starts from ``base``, later ones from the last result.  Each run applies
+    the changes after the last applied ``seq`` of their dump and writes the triples
+    (partitioned by dump), the changes that cannot be applied, and last its progress.  A
+    run that stops before that leaves no trace in later results.  A change that is
+    delivered only after a later one of its dump was applied needs a new ``root``.
+    """
+    spark = base.sparkSession
+    schema = normalized(base).schema
+    done = None
+    try:
+        done = spark.read.schema("version int, folder string, dump_id long, seq long").parquet(root + "/progress")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    version = 0
+    if done is not None:
+        last = done.orderBy(F.desc("version")).first()
+        version, current = last["version"], spark.read.schema(schema).parquet(last["folder"] + "/triples")
+        applied = done.groupBy("dump_id").agg(F.max("seq").alias("applied"))
+        changes = (changes.join(applied, "dump_id", "left")
+                   .where(F.col("applied").isNull() | (F.col("seq") > F.col("applied"))).select(changes.columns))
+        if changes.isEmpty():
+            return current.select(*TRIPLE_KEY)
+        base = current
+    folder = f"{root}/{uuid.uuid4().hex}"
+    apply_changes(base, changes).write.partitionBy("dump_id").parquet(folder + "/triples")
+    rejected_changes(changes).write.parquet(folder + "/rejected")
+    (changes.groupBy("dump_id").agg(F.max("seq").alias("seq"))
+     .select(F.lit(version + 1).alias("version"), F.lit(folder).alias("folder"), "dump_id", "seq")
+     .write.mode("append").parquet(root + "/progress"))
+    return spark.read.schema(schema).parquet(folder + "/triples").select(*TRIPLE_KEY)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import vocab as V
 from ..session import cut_lineage, partitioned_checkpoint
+from .structure import TRIPLE_KEY, normalized
 
 
 def link_edges(t: DataFrame, by: Sequence[str] = ("dump_id",)) -> DataFrame:
@@ -105,6 +106,24 @@ def sameas_clusters(t: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(F.col("node").alias("iri"), F.col("label").alias("cluster"), "size")
 
 
+def merge_linked(t: DataFrame) -> DataFrame:
+    """All dumps as one graph in which IRIs linked by owl:sameAs share the smallest one's name.
+
+    Blank labels get their dump's id, the links are left out, and ``dump_ids`` lists the
+    dumps that state each fact.
+    """
+    link = (F.col("p") == V.OWL_SAMEAS) & (F.col("s_kind") == "iri") & (F.col("o_kind") == "iri")
+    names = component_labels(t.where(link).select(F.col("s").alias("src"), F.col("o").alias("dst")).distinct())
+    merged = normalized(t.where(~link))
+    for c in ("s", "o"):
+        own = names.where("node != label").select(F.lit("iri").alias(c + "_kind"), F.col("node").alias(c), "label")
+        blank = F.concat(F.lit("_:"), "dump_id", F.lit("x"), F.substring(c, 3, 2**31 - 1))
+        merged = (merged.join(own, [c + "_kind", c], "left")
+                  .withColumn(c, F.when(F.col(c + "_kind") == "bnode", blank).otherwise(F.coalesce("label", c)))
+                  .drop("label"))
+    return merged.groupBy(TRIPLE_KEY[1:]).agg(F.sort_array(F.collect_set("dump_id")).alias("dump_ids"))
+
+
 def link_components(t: DataFrame, by: Sequence[str] = ("dump_id",)) -> DataFrame:
     """Connected components of each dump's link graph: count, largest, nodes."""
     keys = list(by)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..sources.ntriples import BLANK_RE, TRIPLE_COLUMNS, parse_lines
+from ..functions.terms import unescape
+from ..session import scratch_path
+from ..sources.ntriples import BLANK_RE, TRIPLE_COLUMNS, parse_lines, written_terms
 from . import criteria as C
 from .common import count_if
 
@@ -103,23 +105,40 @@ def dataset_catalog(dumps: DataFrame, lines: DataFrame, triples: DataFrame) -> D
                     z("triples"), z("rejected"), z("distinct_subjects"), z("properties"))
 
 
-def load_lines(lines: DataFrame, out: str, quarantine: str, overwrite: bool = False) -> dict:
-    """Parse raw lines once and write parsed triples (partitioned by dump) and
-    rejected lines (with position and reason).
+def load_lines(lines: DataFrame, out: str, quarantine: str, overwrite: bool = False,
+               on_error: str = "raise") -> dict:
+    """Parse raw lines once; write parsed triples (partitioned by dump) and rejected
+    lines (with position and reason).
 
-    The classified lines are checkpointed so both writers and the count check
-    read the same parse.  Returns the per-status counts and checks that
+    With ``on_error='raise'``, rejected lines fail the job once they are in the quarantine;
+    ``'drop'`` goes on without them.  Returns the per-status counts and checks that
     statements + rejected + blank + comment lines equal the input lines.
     """
-    from ..session import cut_lineage
-    classified = cut_lineage(classify_lines(lines))
+    if on_error not in ("raise", "drop"):
+        raise ValueError("on_error must be 'raise' or 'drop'")
+    spark, read = lines.sparkSession, Observation()
+    parsed = classify_lines(lines.observe(read, F.count(F.lit(1)).alias("lines")))
+    path = scratch_path(spark, "classified-lines")
+    parsed.write.partitionBy("status").parquet(path)
+    classified = spark.read.schema(parsed.schema).parquet(path)
+    counts = {r["status"]: r["count"] for r in classified.groupBy("status").count().collect()}
+    if sum(counts.values()) != read.get["lines"]:
+        raise RuntimeError(f"line accounting failed: {counts} do not add up to {read.get['lines']} input lines")
     mode = "overwrite" if overwrite else "errorifexists"
-    (classified.where(F.col("status") == "statement").select("line_id", "dump_id", *TRIPLE_COLUMNS)
-     .write.mode(mode).partitionBy("dump_id").parquet(out))
     (classified.where(F.col("status") == "rejected").select(*LINE_KEYS, "line", "reason")
      .write.mode(mode).parquet(quarantine))
-    counts = {r["status"]: r["count"] for r in classified.groupBy("status").count().collect()}
-    total = lines.count()
-    if sum(counts.values()) != total:
-        raise RuntimeError(f"line accounting failed: {counts} do not add up to {total} input lines")
+    if on_error == "raise" and counts.get("rejected"):
+        raise RuntimeError(f"{counts['rejected']} lines are not valid N-Triples; see {quarantine}")
+    (classified.where(F.col("status") == "statement").select("line_id", "dump_id", *TRIPLE_COLUMNS)
+     .write.mode(mode).partitionBy("dump_id").parquet(out))
     return counts
+
+
+def escaped_terms(lines: DataFrame) -> DataFrame:
+    """Distinct terms that hold character escapes, as written and decoded, and how often each occurs."""
+    escaped = lines.select("dump_id", "line").where(F.contains("line", F.lit("\\")))
+    terms = (classify_lines(escaped).where("status = 'statement'")
+             .select("dump_id", F.explode(written_terms(F.col("line"))).alias("t")).select("dump_id", "t.*")
+             .where(F.contains("raw", F.lit("\\"))))
+    uses = terms.groupBy("dump_id", "raw", "kind", "body").agg(F.count(F.lit(1)).alias("uses"))
+    return uses.select("dump_id", "raw", "kind", unescape(F.col("body")).alias("decoded"), "uses")

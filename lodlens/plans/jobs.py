@@ -217,7 +217,7 @@ def profile_dump_to_void(spark, folder):
     """
     dumps = T.dumps(spark, folder)
     root = scratch_path(spark, "void-lines")
-    L.load_lines(T.nt_lines(spark, folder), root + "/triples", root + "/quarantine")
+    L.load_lines(T.nt_lines(spark, folder), root + "/triples", root + "/quarantine", on_error="drop")
     t = spark.read.parquet(root + "/triples")
     desc = VD.void_triples(t, dumps, DESCRIPTION_BASE, P.profile_table(t))
     VD.write_void(desc, dumps, root + "/void")
@@ -225,11 +225,16 @@ def profile_dump_to_void(spark, folder):
 
 
 # --- loading raw lines --------------------------------------------------------
-def load_ntriples(spark, folder):
+def load_ntriples(spark, folder, on_error="drop"):
     """Parse every raw line, write the triples table and the quarantine, read the table back."""
     root = scratch_path(spark, "load")
-    L.load_lines(T.nt_lines(spark, folder), root + "/triples", root + "/quarantine")
-    return spark.read.parquet(root + "/triples").select("line_id", "dump_id", *L.TRIPLE_COLUMNS)
+    L.load_lines(T.nt_lines(spark, folder), root + "/triples", root + "/quarantine", on_error=on_error)
+    return spark.read.parquet(root + "/triples").select("line_id", F.col("dump_id").cast("long"), *L.TRIPLE_COLUMNS)
+
+
+def decode_terms(spark, folder):
+    """Every escaped term of the raw lines beside its real text."""
+    return L.escaped_terms(T.nt_lines(spark, folder))
 
 
 def rejected_lines(spark, folder):
@@ -404,12 +409,26 @@ def approx_property_usage_from_sample(spark, folder):
 
 
 # --- change feed (batch) ------------------------------------------------------
-def apply_changesets(spark, folder):
-    """Current triples per dump after the change feed, written and read back."""
-    current = CH.apply_changes(_t(spark, folder), T.changesets(spark, folder))
-    out = scratch_path(spark, "current-triples")
-    CH.write_current(current, out)
-    return spark.read.parquet(out).select(*S.TRIPLE_KEY)
+def apply_changesets(spark, folder, root=None):
+    """Current triples per dump after the change feed; ``root`` continues an earlier run."""
+    return CH.update_current(_t(spark, folder), T.changesets(spark, folder), root or scratch_path(spark, "current-triples"))
+
+
+def triple_history(spark, folder):
+    """Every period in which a triple was present, written and read back, to restore past states."""
+    history = CH.triple_history(_t(spark, folder), T.changesets(spark, folder))
+    out = scratch_path(spark, "triple-history")
+    history.write.partitionBy("dump_id").parquet(out)
+    return spark.read.schema(history.schema).parquet(out).select(history.columns)
+
+
+def merge_linked_dumps(spark, folder):
+    """Loaded and curated triples as one graph, written and read back."""
+    t = _t(spark, folder)
+    merged = G.merge_linked(t.unionByName(T.read_table(spark, folder, "curated_triples").select(t.columns)))
+    out = scratch_path(spark, "merged-graph")
+    merged.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def release_diff(spark, folder):
@@ -471,23 +490,17 @@ def stream_ingest_lines(spark, folder, root=None):
     return spark.read.parquet(root + "/triples").select("line_id", "dump_id", *L.TRIPLE_COLUMNS)
 
 
-def _streamed_state(spark, folder, root=None):
-    from ..streaming.feeds import latest_states, track_changes
-    root = root or scratch_path(spark, "changes")
-    track_changes(_stream_of(spark, folder, "changesets"), root + "/state", root + "/quarantine",
-                  root + "/checkpoint")
-    return latest_states(spark, root + "/state")
-
-
 def stream_apply_changesets(spark, folder, root=None):
     """Current triples after the change feed, read as a stream; ``root`` resumes an earlier run."""
-    from ..streaming.feeds import current_triples
-    return current_triples(_t(spark, folder), _streamed_state(spark, folder, root))
+    from ..streaming.feeds import current_triples, track_changes
+    root = root or scratch_path(spark, "changes")
+    track_changes(_stream_of(spark, folder, "changesets"), root + "/log", root + "/checkpoint")
+    return current_triples(_t(spark, folder), root + "/log")
 
 
 def stream_property_usage(spark, folder, root=None):
-    from ..streaming.feeds import current_triples, property_usage
-    return property_usage(current_triples(_t(spark, folder), _streamed_state(spark, folder, root)))
+    from ..streaming.feeds import property_usage
+    return property_usage(stream_apply_changesets(spark, folder, root))
 
 
 def changes_per_hour(spark, folder, root=None):

@@ -115,6 +115,24 @@ def parse_lines(df: DataFrame, col: str = "line", keep: list[str] | None = None)
         *[F.when(ok, F.col(c)).alias(c) for c in TRIPLE_COLUMNS])
 
 
+def written_terms(line: Column) -> Column:
+    """The IRIs and literals of a valid statement: an array of kind, raw (as written) and body (inside the marks)."""
+    f = _fields(F.split(F.regexp_replace(line, F.lit(STATEMENT_RE), F.lit(_REPLACEMENT)), "\n", -1))
+
+    def term(kind, raw, body):
+        return F.struct(F.lit(kind).alias("kind"), raw.alias("raw"), body.alias("body"))
+
+    def iri(body):
+        return term("iri", F.concat(F.lit("<"), body, F.lit(">")), body)
+
+    mark = F.when(f["dt"] != "", F.concat(F.lit("^^"), f["dt"])).when(
+        f["lang"] != "", F.concat(F.lit("@"), f["lang"])).otherwise("")
+    literal = term("literal", F.concat(F.lit('"'), f["ol"], F.lit('"'), mark), f["ol"])
+    return F.array_compact(F.array(
+        F.when(f["sb"] == "", iri(f["si"])), iri(f["p"]),
+        F.when(f["oi"] != "", iri(_inner(f["oi"]))).when(f["ob"] == "", literal)))
+
+
 def rejection_reason(line: Column) -> Column:
     """A short human-readable guess at why a line is not a statement."""
     body = F.regexp_replace(line, r"\r\z", "")

@@ -7,13 +7,11 @@ Design:
   each micro-batch.
 * Parsed statements and quarantined input go to Spark's file sink, which
   commits each micro-batch exactly once through its metadata log.
-* Change-feed state lives in the streaming state store: deliveries are
-  deduplicated by (dump_id, seq) and each triple keeps the op of its
-  highest-``seq`` change (``max_by``).  Because that rule does not depend on
-  the order changes arrive in, late and out-of-order changes give the same
-  state as the batch job.  Updated keys of every micro-batch are written
-  under ``batch_id=N``; a replayed batch overwrites its own folder, so a
-  restart from the checkpoint neither loses nor repeats a change.
+* Every delivery of the change feed is parsed once and appended to a log, which also
+  holds the deliveries that cannot be applied.  Readers take the delivery with the
+  smallest ``change_id`` of each (dump_id, seq) and each triple's highest-``seq`` change, so
+  late, repeated and out-of-order changes give the same state as the batch job, and a
+  batch that is written again after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -23,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.typed import epoch_micros, from_epoch_seconds
-from ..operators.changes import VALID_OPS, op_norm, parse_changes
-from ..operators.structure import TRIPLE_KEY, normalized
+from ..operators.changes import VALID_OPS, apply_usable, op_norm, parse_changes
+from ..operators.changes import first_deliveries as smallest_deliveries
+from ..operators.structure import TRIPLE_KEY
 from ..sources.ntriples import TRIPLE_COLUMNS, parse_lines
 
 
@@ -61,7 +60,8 @@ def ingest_lines(lines: DataFrame, out: str, quarantine: str, checkpoint: str) -
 
 def _batch_writer(path: str):
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        # A batch that is written again repeats its rows, which readers allow for.
+        df.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
     return write
 
 
@@ -81,35 +81,25 @@ def first_deliveries(changes: DataFrame, dedupe_horizon: str | None = None) -> D
             .dropDuplicatesWithinWatermark(["dump_id", "seq"]).drop("_arrival"))
 
 
-def track_changes(changes: DataFrame, state_out: str, quarantine: str, checkpoint: str,
-                  dedupe_horizon: str | None = None) -> None:
-    """Maintain, per triple, the op of its highest-seq change as changes stream in."""
-    first = first_deliveries(changes, dedupe_horizon)
-    parsed = parse_changes(first)
-    usable = parsed.where(F.col("usable")).select(*TRIPLE_KEY, "seq", F.col("op_norm").alias("op"))
-    latest = usable.groupBy(*TRIPLE_KEY).agg(F.max_by("op", "seq").alias("last_op"),
-                                             F.max("seq").alias("last_seq"))
-    _run(latest.writeStream.outputMode("update").foreachBatch(_batch_writer(state_out)),
-         checkpoint + "/state")
-    rejected = parse_changes(changes).where(~F.col("usable")).select(
-        "change_id", "dump_id", "seq", "op", "line", F.col("reject_reason").alias("reason"))
-    _run(rejected.writeStream.format("parquet").option("path", quarantine), checkpoint + "/quarantine")
-
-
-def latest_states(spark: SparkSession, state_out: str) -> DataFrame:
-    """The most recent state row of every triple key across micro-batches."""
-    s = spark.read.parquet(state_out)
-    return s.groupBy(*TRIPLE_KEY).agg(F.max_by("last_op", "batch_id").alias("last_op"))
-
-
-def current_triples(base: DataFrame, states: DataFrame) -> DataFrame:
-    """Loaded triples with the streamed changes applied."""
-    b = normalized(base).select(*TRIPLE_KEY, F.lit(True).alias("in_base"),
-                                F.lit(None).cast("string").alias("last_op"))
-    c = states.select(*TRIPLE_KEY, F.lit(False).alias("in_base"), "last_op")
-    m = b.unionByName(c).groupBy(*TRIPLE_KEY).agg(F.max("in_base").alias("in_base"),
-                                                  F.max("last_op").alias("last_op"))
-    return m.where(F.coalesce(F.col("last_op") == "add", F.col("in_base"))).select(*TRIPLE_KEY)
+def track_changes(changes: DataFrame, log: str, checkpoint: str) -> None:
+    """Append every delivery, parsed, to ``log`` as changes stream in."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (parse_changes(batch).select("change_id", "seq", "op", "line", F.col("op_norm"), *TRIPLE_KEY,
+                                     F.col("reject_reason").alias("reason"), "usable")
+         .write.mode("append").parquet(log))
+    _run(changes.writeStream.foreachBatch(write), checkpoint)
+
+
+def current_triples(base: DataFrame, log: str) -> DataFrame:
+    """Loaded triples with all changes applied that the log holds by now."""
+    logged = base.sparkSession.read.parquet(log).drop("op", "line", "reason").withColumnRenamed("op_norm", "op")
+    return apply_usable(base, smallest_deliveries(logged).where("usable"))
+
+
+def rejected_deliveries(spark: SparkSession, log: str) -> DataFrame:
+    """Logged deliveries that cannot be applied, with a reason."""
+    return (spark.read.parquet(log).where("not usable")
+            .select("change_id", "dump_id", "seq", "op", "line", "reason").distinct())
 
 
 def property_usage(current: DataFrame) -> DataFrame:

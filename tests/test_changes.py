@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from lodlens.operators import changes as CH
 from lodlens.operators.structure import TRIPLE_KEY, normalized
 from lodlens.plans import jobs
+from lodlens.session import scratch_path
+from lodlens.streaming.feeds import rejected_deliveries
 
 from .conftest import data_dir
 
@@ -94,17 +96,53 @@ def test_profile_after_changes_counts_current_state(spark):
     assert got == want
 
 
-def test_stream_with_dedupe_horizon_equals_batch(spark):
-    from lodlens.session import scratch_path
-    from lodlens.sources import tables as T
-    from lodlens.streaming import feeds
-    folder = data_dir("sf0.001")
-    root = scratch_path(spark, "horizon")
-    stream = feeds.file_stream(spark, folder, T.changesets(spark, folder).schema, "changesets.parquet")
-    feeds.track_changes(stream, root + "/state", root + "/q", root + "/ck", dedupe_horizon="30 days")
-    cur = feeds.current_triples(T.triples(spark, folder), feeds.latest_states(spark, root + "/state"))
-    batch = jobs.apply_changesets(spark, folder)
-    assert cur.exceptAll(batch).count() == 0 and batch.exceptAll(cur).count() == 0
+def _feed(spark, rows):
+    """Invented changes (change_id, seq, op, object) of one dump."""
+    return spark.createDataFrame(
+        [(i, 1, seq, op, f'<http://e/s> <http://e/p> "{o}" .' if o else "no statement") for i, seq, op, o in rows],
+        "change_id long, dump_id long, seq long, op string, line string").withColumns(
+        {"published_at": F.timestamp_seconds("seq").cast("timestamp_ntz"), "arrived_at": F.col("published_at")})
+
+
+def _base(spark):
+    return spark.createDataFrame([(1, "http://e/s", "iri", "http://e/p", "old", "literal", None, None)],
+                                 "dump_id long, s string, s_kind string, p string, o string, o_kind string, "
+                                 "o_datatype string, o_lang string")
+
+
+def test_update_resumes_after_the_last_applied_change(spark):
+    root = scratch_path(spark, "resume")
+    changes = [(1, 1, "add", "a"), (2, 2, " Delete", "old"), (3, 3, "move", "a"), (4, 4, "add", None)]
+    for _ in range(2):
+        assert [r.o for r in CH.update_current(_base(spark), _feed(spark, changes), root).collect()] == ["a"]
+        assert spark.read.parquet(root + "/progress").count() == 1
+    changes += [(5, 5, "delete", "a"), (6, 6, "add", "b")]
+    assert [r.o for r in CH.update_current(_base(spark), _feed(spark, changes), root).collect()] == ["b"]
+    assert spark.read.parquet(root + "/*/rejected").count() == 2
+
+
+def test_history_periods(spark):
+    changes = [(1, 1, "add", "old"), (2, 2, "delete", "old"), (3, 3, "delete", "old"), (4, 4, "add", "old"),
+               (5, 5, "add", "new"), (9, 6, "add", "other"), (8, 6, "delete", "old")]
+    got = {(r.o, r.from_seq, r.to_seq) for r in CH.triple_history(_base(spark), _feed(spark, changes)).collect()}
+    assert got == {("old", None, 2), ("old", 4, 6), ("new", 5, None)}
+
+
+def test_history_ends_in_the_current_state(spark):
+    history = jobs.triple_history(spark, data_dir("sf0.001")).where("to_seq is null").select(*TRIPLE_KEY)
+    current = jobs.apply_changesets(spark, data_dir("sf0.001"))
+    assert history.exceptAll(current).isEmpty() and current.exceptAll(history).isEmpty()
+
+
+def test_stream_resumes_and_takes_the_smallest_delivery(spark):
+    folder, root = scratch_path(spark, "feed"), scratch_path(spark, "stream")
+    _base(spark).write.parquet(folder + "/triples.parquet")
+    for changes, want in (([(5, 1, "add", "a"), (6, 2, "add", "b")], ["a", "b", "old"]),
+                          ([(4, 1, "delete", "old"), (7, 3, "stop", "b")], ["b"])):
+        _feed(spark, changes).repartition(2).write.mode("append").parquet(folder + "/changesets.parquet")
+        for _ in range(2):
+            assert sorted(r.o for r in jobs.stream_apply_changesets(spark, folder, root).collect()) == want
+    assert rejected_deliveries(spark, root + "/log").count() == 1
 
 
 def test_profile_diff_after_changes_equals_cellwise_comparison(spark):

@@ -29,6 +29,18 @@ def test_hierarchy_depth_cases(spark, edges, depth, cycle):
     assert (r.depth, r.has_cycle) == (depth, cycle)
 
 
+def test_linked_dumps_share_names(spark):
+    same = "http://www.w3.org/2002/07/owl#sameAs"
+    rows = [(1, "http://b", "iri", same, "http://a", "iri"), (2, "http://c", "iri", same, "http://b", "iri"),
+            (1, "http://b", "iri", "http://p", "http://c", "iri"), (2, "http://a", "iri", "http://p", "http://a", "iri"),
+            (7, "_:b1", "bnode", "http://p", "http://c", "literal")]
+    t = spark.createDataFrame([(*r, None, None) for r in rows], "dump_id long, s string, s_kind string, p string, "
+                              "o string, o_kind string, o_datatype string, o_lang string")
+    from lodlens.operators.graph import merge_linked
+    got = {(r.s, r.o, tuple(r.dump_ids)) for r in merge_linked(t).collect()}
+    assert got == {("http://a", "http://a", (1, 2)), ("_:7xb1", "http://c", (7,))}
+
+
 def test_levels_and_cycles(spark):
     edges = [("a", "b"), ("b", "c"), ("c", "b"), ("d", "e"), ("x", "y"), ("y", "z"), ("z", "x"), ("q", "x")]
     t = _edges_graph(spark, edges)

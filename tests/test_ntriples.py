@@ -141,9 +141,22 @@ def test_load_lines_writes_table_and_quarantine(spark):
     from lodlens.operators.lines import load_lines, rejected_lines
     lines = spark.read.parquet(f"{data_dir('sf0.001')}/nt_lines.parquet")
     root = tempfile.mkdtemp(prefix="lodlens-load-")
-    counts = load_lines(lines, root + "/triples", root + "/quarantine")
+    counts = load_lines(lines, root + "/triples", root + "/quarantine", on_error="drop")
     assert sum(counts.values()) == lines.count()
     assert spark.read.parquet(root + "/triples").count() == counts["statement"]
     assert spark.read.parquet(root + "/quarantine").count() == rejected_lines(lines).count()
-    with pytest.raises(Exception):
-        load_lines(lines, root + "/triples", root + "/quarantine")
+    with pytest.raises(Exception, match="already exists"):
+        load_lines(lines, root + "/triples", root + "/quarantine", on_error="drop")
+    with pytest.raises(RuntimeError, match="not valid N-Triples"):
+        load_lines(lines, root + "/strict", root + "/strict-quarantine")
+    assert spark.read.parquet(root + "/strict-quarantine").count() == counts["rejected"]
+
+
+def test_escaped_terms_beside_their_text(spark):
+    from lodlens.operators.lines import escaped_terms
+    lines = [r'<http://e/A> <http://e/p> "x" .', r'_:b <http://e/p> "a\\u0041\t"@EN .',
+             r'_:b <http://e/p> "\U0001F600" .', r'_:b <http://e/p> "\U0001F600" . # again', '_:b <http://e/p> "plain" .']
+    lines = spark.createDataFrame([(1, x) for x in lines], "dump_id long, line string")
+    assert {tuple(r) for r in escaped_terms(lines).collect()} == {
+        (1, r"<http://e/A>", "iri", "http://e/A", 1), (1, r'"a\\u0041\t"@EN', "literal", "a\\u0041\t", 1),
+        (1, r'"\U0001F600"', "literal", "\U0001F600", 2)}
