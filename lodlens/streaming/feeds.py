@@ -109,7 +109,8 @@ def property_usage(current: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------- hourly change counts
 
-def hourly_changes(changes: DataFrame, out: str, checkpoint: str, grace_hours: int = 2) -> None:
+def hourly_changes(changes: DataFrame, out: str, checkpoint: str, grace_hours: int = 2,
+                   dedupe_horizon: str | None = None) -> None:
     """Adds and deletes per dump and publication hour.
 
     A change counts when its op is valid and it arrived at most
@@ -117,7 +118,7 @@ def hourly_changes(changes: DataFrame, out: str, checkpoint: str, grace_hours: i
     The rule is applied to each change's own arrival time, so the result does
     not depend on how the stream is cut into micro-batches.
     """
-    c = first_deliveries(changes).withColumn("op_n", op_norm())
+    c = first_deliveries(changes, dedupe_horizon).withColumn("op_n", op_norm())
     c = c.where(F.col("op_n").isin(*VALID_OPS))
     # Whole hours since 1970 in UTC, whatever the session's zone is.
     start = from_epoch_seconds(F.floor(epoch_micros(F.col("published_at")) / 3_600_000_000).cast("long") * 3600)

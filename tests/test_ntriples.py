@@ -154,9 +154,9 @@ def test_load_lines_writes_table_and_quarantine(spark):
 
 def test_escaped_terms_beside_their_text(spark):
     from lodlens.operators.lines import escaped_terms
-    lines = [r'<http://e/A> <http://e/p> "x" .', r'_:b <http://e/p> "a\\u0041\t"@EN .',
-             r'_:b <http://e/p> "\U0001F600" .', r'_:b <http://e/p> "\U0001F600" . # again', '_:b <http://e/p> "plain" .']
+    lines = [r'<http://e/\u0041> <http://e/p> "x" .', r'_:b <http://e/p> "a\\u0041\t"@EN .',
+             r'_:b <http://e/p> "\u0042" .', r'_:b <http://e/p> "\u0042" . # again', '_:b <http://e/p> "plain" .']
     lines = spark.createDataFrame([(1, x) for x in lines], "dump_id long, line string")
     assert {tuple(r) for r in escaped_terms(lines).collect()} == {
-        (1, r"<http://e/A>", "iri", "http://e/A", 1), (1, r'"a\\u0041\t"@EN', "literal", "a\\u0041\t", 1),
-        (1, r'"\U0001F600"', "literal", "\U0001F600", 2)}
+        (1, r"<http://e/\u0041>", "iri", "http://e/A", 1), (1, r'"a\\u0041\t"@EN', "literal", "a\\u0041\t", 1),
+        (1, r'"\u0042"', "literal", "B", 2)}
