@@ -16,13 +16,18 @@ found so far, which all sets below share, and leaves a branch when the elements
 cannot reach the threshold.  Only sets not yet connected are searched for.
 
 **Large groups.**  All that meet in a bucket form a group around their smallest id.  A
-group is split into blocks, each with that document.  Where some of its members end
-outside the common component, they are compared with every block as well, so no link
-between two components is missed and copies are never expanded into all pairs.
+document of a large group of near copies is in one such group for each bucket it shares.
+It is first compared only in the group with the smallest id of all, which connects most
+copies.  A group whose members are then in one component has nothing left to find.  In
+each other group, the members outside its main component are compared with all the rest.
+Groups are split into blocks, and such a member visits every block, so no link between
+two components is missed and copies are never expanded into all pairs.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -130,58 +135,81 @@ def routing_keys(texts: pa.Array, ids: np.ndarray, size: int, percent: int) -> t
 
 
 class PrefixTree:
-    """Sets in ascending order of their elements; sets with a common beginning share its nodes."""
+    """Sets in ascending order of their elements; sets with a common beginning share its nodes.
+
+    A node stands for a run of elements.  Its sets are neighbours in sorted order, and
+    those that end with the node come first.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
-        order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
-        self.root = self._node(order, 0)
-
-    def _node(self, members: list[int], depth: int):
-        """A node (run of elements, depth after it, sets ending there, children, longest and shortest set below)."""
-        nodes, done = [(members, depth, None)], None
-        while nodes:
-            members, depth, parent = nodes.pop()
-            first, last = self.sets[members[0]], self.sets[members[-1]]
+        self.order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
+        ordered, lengths = [sets[i] for i in self.order], np.array([len(sets[i]) for i in self.order])
+        ranges, runs, self.nodes, at = [(0, len(ordered), 0)], [], [], 0
+        for low, high, depth in ranges:  # grows while it is read
+            first, last = ordered[low], ordered[high - 1]
             n = min(len(first), len(last))
-            same = first[depth:n] != last[depth:n]
-            end = depth + (int(same.argmax()) if same.any() else n - depth)
-            lengths = [len(self.sets[i]) for i in members]
-            node = (first[depth:end], end, [i for i, k in zip(members, lengths) if k == end], [],
-                    max(lengths), min(lengths))
-            if parent is None:
-                done = node
-            else:
-                parent[3].append(node)
-            at = len(node[2])
-            while at < len(members):
-                to, element = at + 1, self.sets[members[at]][end]
-                while to < len(members) and self.sets[members[to]][end] == element:
-                    to += 1
-                nodes.append((members[at:to], end, node))
-                at = to
-        return done
-
-    def linked(self, wanted: np.ndarray, percent: int):
-        """Every set whose Jaccard similarity with ``wanted`` is ``percent`` or more."""
-        size, stack = len(wanted), [(self.root, 0)]
+            differs = first[depth:n] != last[depth:n]
+            end = depth + (int(differs.argmax()) if differs.any() else n - depth)
+            below = low + int(np.count_nonzero(lengths[low:high] == end))
+            heads = np.array([s[end] for s in ordered[below:high]])
+            cuts = [below, *(below + 1 + np.flatnonzero(heads[1:] != heads[:-1])).tolist(), high] if below < high else [high]
+            self.nodes.append((at, at + end - depth, end, self.order[low:below],
+                               range(len(ranges), len(ranges) + len(cuts) - 1),
+                               int(lengths[low:high].max()), int(lengths[low:high].min())))
+            ranges += [(x, y, end) for x, y in zip(cuts[:-1], cuts[1:])]
+            runs.append(first[depth:end])
+            at += end - depth
+        self.elements = np.concatenate(runs)
+
+    def linked(self, wanted: list[np.ndarray], percent: int):
+        """Pairs (i, k): set k of the tree has a Jaccard similarity of ``percent`` or more with ``wanted[i]``.
+
+        All wanted sets go down the tree together.  Each keeps its overlap with the path so
+        far and leaves where what is left of the longest set below cannot reach the threshold.
+        """
+        sizes = np.array([len(w) for w in wanted])
+        known, number = np.unique(np.concatenate(wanted), return_inverse=True)
+        # Which wanted sets hold an element; the last row is for elements that none holds.
+        held = np.zeros((len(known) + 1, len(wanted)), dtype=np.uint8)
+        held[number, np.repeat(np.arange(len(wanted)), sizes)] = 1
+        place = np.searchsorted(known, self.elements)
+        place[known[np.minimum(place, len(known) - 1)] != self.elements] = len(known)
+        stack = [(0, np.arange(len(wanted)), np.zeros(len(wanted), dtype=np.int64))]
         while stack:
-            (run, depth, ending, children, longest, shortest), overlap = stack.pop()
-            if len(run):
-                at = np.searchsorted(wanted, run)
-                overlap += int(np.count_nonzero(wanted[np.minimum(at, size - 1)] == run))
-            for i in ending:
-                if 100 * overlap >= percent * (size + depth - overlap):
-                    yield i
-            # At best all that is left of the longest set is in ``wanted`` too.
-            best = min(overlap + longest - depth, size)
-            if children and 100 * best >= percent * (size + max(shortest, best) - best):
-                stack += [(child, overlap) for child in children]
-
-
-def connect(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect each component of the given sets (one link fewer than its members)."""
-    tree, top = PrefixTree(sets), list(range(len(ids)))
+            node, active, overlap = stack.pop()
+            begin, to, depth, ending, children, longest, shortest = self.nodes[node]
+            overlap = overlap + held[place[begin:to]].sum(axis=0, dtype=np.int32)[active]
+            size = sizes[active]
+            if ending:
+                for i in active[100 * overlap >= percent * (size + depth - overlap)].tolist():
+                    yield from ((i, k) for k in ending)
+            if children:
+                best = np.minimum(overlap + longest - depth, size)
+                go = 100 * best >= percent * (size + np.maximum(shortest, best) - best)
+                if go.any():
+                    stack += [(child, active[go], overlap[go]) for child in children]
+
+
+def _batches(members: list[int], sets: list[np.ndarray], most: int = 1 << 26):
+    """Members in batches whose table of elements by sets has at most ``most`` cells; a longer set stands alone."""
+    batch, elements = [], 0
+    for i in members:
+        if batch and (len(batch) + 1) * (elements + len(sets[i])) > most:
+            yield batch
+            batch, elements = [], 0
+        batch.append(i)
+        elements += len(sets[i])
+    if batch:
+        yield batch
+
+
+def connect(ids: list[int], sets: list[np.ndarray], percent: int, labels: list[int]) -> list[tuple[int, int]]:
+    """Links that connect each component of the given sets; sets with the same label are connected already."""
+    tree, first = PrefixTree(sets), {}
+    order = sorted(range(len(ids)), key=ids.__getitem__)
+    for i in order:
+        first.setdefault(labels[i], i)
+    top, links = [first[label] for label in labels], []
 
     def find(i: int) -> int:
         while top[i] != i:
@@ -189,18 +217,19 @@ def connect(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[
             i = top[i]
         return i
 
-    # A link between two components has an end outside the first set's component,
-    # so sets inside it need no search of their own.
-    links = []
-    for i in sorted(range(len(ids)), key=ids.__getitem__):
-        if links and find(i) == find(centre):
-            continue
-        centre = i if not links else centre
-        for k in tree.linked(sets[i], percent):
-            a, b = find(i), find(k)
+    def search(batch: list[int]) -> None:
+        for i, k in tree.linked([sets[i] for i in batch], percent):
+            a, b = find(batch[i]), find(k)
             if a != b:
                 top[max(a, b)] = min(a, b)
-                links.append((ids[i], ids[k]))
+                links.append((ids[batch[i]], ids[k]))
+
+    # A link between two components has an end outside the largest one known,
+    # so sets inside it need no search of their own.
+    centre = first[Counter(labels[i] for i in order).most_common(1)[0][0]]
+    search([centre])
+    for batch in _batches([i for i in order if find(i) != find(centre)], sets):
+        search(batch)
     return links
 
 
@@ -221,18 +250,18 @@ def _grouped_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
 
 
 def _compare(sets: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) among the documents of each cell (hub, block, doc_id)."""
+    """Links (src, dst) among the documents of each cell (hub, block, doc_id, label)."""
 
     def join(table: pa.Table) -> pa.Table:
         sets = []
         for value in table["grams"]:
             six = np.frombuffer(value.as_py(), dtype=np.uint8).reshape(-1, 6)
             sets.append(np.pad(six, ((0, 0), (0, 2))).view("<u8").ravel())
-        links = connect(table["doc_id"].to_pylist(), sets, percent)
+        links = connect(table["doc_id"].to_pylist(), sets, percent, table["label"].to_pylist())
         return pa.table({"src": pa.array([a for a, _ in links], pa.int64()),
                          "dst": pa.array([b for _, b in links], pa.int64())})
 
-    return (sets.join(cells.hint("merge"), "doc_id").select("hub", "block", "doc_id", "grams")
+    return (sets.join(cells.hint("merge"), "doc_id").select("hub", "block", "doc_id", "label", "grams")
             .groupBy("hub", "block").applyInArrow(join, "src long, dst long"))
 
 
@@ -263,35 +292,51 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                     [pa.array(keys.view(np.int64)), pa.array(ids[rows]), pa.array(np.arange(len(keys)) < n_whole)],
                     ["key", "doc_id", "whole"])
 
+    # One row per document with the smallest ids of the groups it is in.
     meet = Window.partitionBy("key", "whole")
     met = stored(
         docs.where("doc_id is not null").mapInArrow(route, "key long, doc_id long, whole boolean")
         .withColumn("hub", F.min("doc_id").over(meet))
-        .where("doc_id != hub").select("hub", "doc_id", "whole").distinct(), "ngram-groups")
+        .where("whole or doc_id != hub").select("hub", "doc_id", "whole").distinct()
+        .groupBy("doc_id").agg(F.collect_set(F.when(F.col("whole"), F.col("hub"))).alias("equal"),
+                               F.collect_set(F.when(~F.col("whole"), F.col("hub"))).alias("hubs")), "ngram-groups")
     # Equal sets are linked as they are; the one with the smallest id stands for all of them.
-    equal = met.where("whole").select(F.col("hub").alias("src"), F.col("doc_id").alias("dst"))
-    groups = met.where("not whole").select("hub", "doc_id").join(equal.select(F.col("dst").alias("doc_id")), "doc_id", "left_anti")
-    blocks = groups.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    members = groups.join(blocks, "hub").select(
-        "hub", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), "doc_id", "blocks")
-    hubs = blocks.select("hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-                         F.col("hub").alias("doc_id"))
-    ids = groups.select("doc_id").union(groups.select("hub")).distinct()
+    equal = met.select(F.explode("equal").alias("src"), F.col("doc_id").alias("dst")).where("src != dst")
+    near = met.where("size(hubs) > 0 and array_max(equal) >= doc_id").select("doc_id", "hubs")
+    ids = near.select(F.explode(F.array_append("hubs", F.col("doc_id"))).alias("doc_id")).distinct()
     sets = stored(_grouped_sets(docs, ids, size), "ngram-sets")
-    links = stored(_compare(sets, members.drop("blocks").union(hubs), percent).union(equal), "ngram-links")
-    labels = component_labels(links)
 
-    # Members of split groups outside their hub's component meet every block.
+    def blocks_of(members):
+        return F.ceil(members / block).cast("int")
+
+    own_block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+
+    nearest = near.select(F.array_min("hubs").alias("hub"), "doc_id")
+    blocks = nearest.groupBy("hub").agg(blocks_of(F.count("*")).alias("blocks"))
+    cells = (nearest.join(blocks, "hub").select("hub", own_block.alias("block"), "doc_id")
+             .union(blocks.select("hub", F.explode(every_block), "hub")).withColumn("label", F.col("doc_id")))
+    labels = component_labels(stored(_compare(sets, cells, percent).union(equal), "ngram-links"))
+
     named = labels.select(F.col("node").alias("doc_id"), "label")
-    split = (members.where("blocks > 1").join(named, "doc_id", "left")
-             .join(named.select(F.col("doc_id").alias("hub"), F.col("label").alias("hub_label")), "hub", "left")
-             .withColumn("stray", F.coalesce("label", "doc_id") != F.coalesce("hub_label", "hub")))
-    strays = stored(split.where("stray").select("hub", "doc_id", "blocks"), "ngram-strays")
-    if not strays.isEmpty():
-        everywhere = strays.select("hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "doc_id")
-        rest = split.join(strays.select("hub").distinct(), "hub", "left_semi").where("not stray")
-        more = _compare(sets, rest.select("hub", "block", "doc_id").union(everywhere), percent)
-        labels = component_labels(links.union(stored(more, "ngram-links")))
+    members = (near.join(named, "doc_id", "left")
+               .select(F.explode("hubs").alias("hub"), "doc_id", F.coalesce("label", "doc_id").alias("label"),
+                       F.array_min("hubs").alias("nearest")))
+    hubs = (members.select(F.col("hub").alias("doc_id")).distinct().join(named, "doc_id", "left")
+            .select(F.col("doc_id").alias("hub"), "doc_id", F.coalesce("label", "doc_id"), F.col("doc_id")))
+    members = members.union(hubs)
+    unfinished = (
+        members.groupBy("hub").agg(
+            F.max(F.when(F.col("doc_id") == F.col("hub"), F.col("label"))).alias("hub_label"),
+            blocks_of(F.count("*")).alias("blocks"), F.max(F.col("nearest") != F.col("hub")).alias("more"),
+            (F.min("label") != F.max("label")).alias("apart"))
+        .where("apart and (more or blocks > 1)").select("hub", "hub_label", "blocks"))
+    cells = members.join(unfinished, "hub").select(
+        "hub", F.explode(F.when(F.col("label") != F.col("hub_label"), every_block).otherwise(F.array(own_block))).alias("block"),
+        "doc_id", "label")
+    links = stored(_compare(sets, cells, percent), "ngram-links")
+    if not links.isEmpty():
+        labels = component_labels(labels.select(F.col("label").alias("src"), F.col("node").alias("dst")).union(links))
     return (docs.mapInArrow(measure, "doc_id long, n_shingles long")
             .join(labels.select(F.col("node").alias("doc_id"), "label"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")))
