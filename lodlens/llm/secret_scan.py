@@ -4,9 +4,11 @@ Three shapes come from patterns: an assignment to a name such as ``password``,
 a cloud access key, and a long hexadecimal string.  Other secrets have no fixed
 shape, but they are random.  A byte-pair vocabulary learned from ordinary text
 gives such a string a token for about every one or two characters, and words a
-token for three or more.  So every long unbroken string that mixes letters and
-digits is tokenized, and a low number of characters per token marks it as
-``random``, unless it is a known kind of identifier (a UUID or a digest).
+token for three or more.  So every long unbroken string with letters is tokenized,
+and a low number of characters per token marks it as ``random``.  Known identifiers
+(UUIDs and digests) and the spans of the three shapes are cut out first, and what is
+left on either side is tested by itself.  A path or an assignment can hold a secret
+among words, so where the whole is no secret, its long components are tested too.
 
 A null or empty text has no spans.  Spans are in characters, end exclusive.
 """
@@ -17,7 +19,6 @@ import base64
 import hashlib
 import os
 import re
-from bisect import bisect_left
 from functools import lru_cache
 
 import pyarrow as pa
@@ -29,9 +30,12 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_LEAST = 20
+_UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % _LEAST)
+_COMPONENT = re.compile(r"[^/=]{%d,}" % _LEAST)
+_LETTER = re.compile("[A-Za-z]")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
-_DIGEST = re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)")
+_DIGEST = re.compile(r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![A-Za-z0-9])")
 _DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -45,29 +49,49 @@ def _encoding(ranks: bytes):
                              mergeable_ranks={base64.b64decode(piece): int(rank) for piece, rank in pairs})
 
 
+def _rests(text: str, start: int, end: int, spans: list[tuple[int, int]]):
+    """The long parts of ``start`` to ``end`` outside of identifiers and of ``spans``."""
+    cuts = [m.span() for m in _UUID.finditer(text, start, end)] + spans
+    cuts += [m.span() for m in _DIGEST.finditer(text, start, end) if m.end() - m.start() in _DIGEST_LENGTHS]
+    for a, b in [*sorted(cuts), (end, end)]:
+        if a - start >= _LEAST:
+            yield start, a
+        start = max(start, b)
+
+
 def find_secrets(text: str, encoding, max_chars_per_token: float) -> list[tuple[int, int, str]]:
     """All spans (start, kind number, end) of one text, by start and then kind."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    starts, ends = [], []  # the shapes' spans in order, with the furthest end so far
+    shapes: list[tuple[int, int]] = []  # the shapes' spans in order, joined where they overlap
     for start, _, end in sorted(found):
-        starts.append(start)
-        ends.append(max(end, ends[-1]) if ends else end)
-    for m in _UNBROKEN.finditer(text):
-        run = m[0]
-        if run.isalpha() or not re.search("[0-9]", run) or not re.search("[A-Za-z]", run):
-            continue
-        if _UUID.search(run) or len(run) in _DIGEST_LENGTHS and _DIGEST.fullmatch(run):
-            continue
-        before = bisect_left(starts, m.end())
-        if before and ends[before - 1] > m.start():
-            continue
+        if shapes and start < shapes[-1][1]:
+            shapes[-1] = shapes[-1][0], max(end, shapes[-1][1])
+        else:
+            shapes.append((start, end))
+
+    def is_random(start: int, end: int) -> bool:
+        if not _LETTER.search(text, start, end):
+            return False
         # The tokenizer's time grows with the square of an unbroken string, so long ones go in parts.
-        tokens = sum(len(encoding.encode_ordinary(run[i:i + 4096])) for i in range(0, len(run), 4096))
-        if len(run) <= max_chars_per_token * tokens:
-            found.append((m.start(), 3, m.end()))
+        tokens = sum(len(encoding.encode_ordinary(text[i:min(i + 4096, end)])) for i in range(start, end, 4096))
+        return end - start <= max_chars_per_token * tokens
+
+    at = 0
+    for m in _UNBROKEN.finditer(text):
+        while at < len(shapes) and shapes[at][1] <= m.start():
+            at += 1
+        to = at
+        while to < len(shapes) and shapes[to][0] < m.end():
+            to += 1
+        for start, end in _rests(text, *m.span(), shapes[at:to]):
+            if is_random(start, end):
+                found.append((start, 3, end))
+            else:
+                found += [(c.start(), 3, c.end()) for c in _COMPONENT.finditer(text, start, end)
+                          if c.end() - c.start() < end - start and is_random(*c.span())]
     return sorted(found)
 
 
