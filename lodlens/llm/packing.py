@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from array import array
 from collections import defaultdict
 from functools import lru_cache
@@ -31,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodlens.llm.common import stored
+from lodlens.llm.words import slices
 
 _CHUNK = re.compile(r"[^\x20\x09-\x0D]+")
 _CONTROL = re.compile(r"[\x1c-\x1f]")
@@ -84,24 +84,27 @@ def _chunk_tokens(path: str) -> ChunkTokens:
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
-    """Pieces of at most ``length`` tokens: (doc_id, piece, start, length, ids_crc32)."""
+    """Pieces of at most ``length`` tokens: (doc_id, piece, start, length, ids)."""
 
     def cut(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokens = _chunk_tokens(tokenizer)
-        end, most = np.array([end_id], dtype="<u4").tobytes(), 4 * length
+        end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            out = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = tokens.encode(text.as_py() or "") + end
-                out += [(doc, i, at // 4, min(most, len(ids) - at) // 4, zlib.crc32(ids[at:at + most]))
-                        for i, at in enumerate(range(0, len(ids), most))]
-            columns = zip(*out) if out else [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    return docs.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+            for at, n in slices(batch["text"]):
+                part, out, texts = batch.slice(at, n), [], []
+                for doc, text in zip(part["doc_id"].to_pylist(), part["text"]):
+                    texts.append(tokens.encode(text.as_py() or "") + end)
+                    total = len(texts[-1]) // 4
+                    out += [(doc, i, first, min(length, total - first)) for i, first in enumerate(range(0, total, length))]
+                owners, pieces, starts, lengths = zip(*out)
+                offsets = np.r_[0, np.cumsum(lengths)].astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), dtype="<i4")))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(owners, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
+                     pa.array(lengths, pa.int64()), ids], ["doc_id", "piece", "start", "length", "ids"])
+
+    return docs.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids array<int>")
 
 
 def _best_configuration(sizes: np.ndarray, prices: np.ndarray, counts: np.ndarray, capacity: int) -> dict[int, int]:
@@ -174,7 +177,9 @@ def _slots(plan: list[tuple[dict[int, int], int]]) -> dict[int, tuple[np.ndarray
 
 def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer: str | None = None,
                    length: int = 4096, end_id: int = 1, unit: int = 8) -> DataFrame:
-    """One row per piece with its place: (doc_id, piece, start, length, ids_crc32, sequence_id, offset).
+    """One row per piece with its place: (doc_id, piece, start, length, ids, sequence_id, offset).
+
+    A sequence is the ``ids`` of its pieces by ``offset``.
 
     ``tokenizer`` is a tokenizer file that every executor can open (default:
     ``word_bpe_49k.json`` in ``TOKENIZER_DIR``).  ``length`` is a multiple of ``unit``.
@@ -188,11 +193,12 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # Pieces of one size are numbered within blocks, so that a frequent size is no single task.
     blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pieces.withColumn("block", F.pmod(F.xxhash64("row_id"), F.lit(blocks)))
-    counts = pieces.groupBy("size", "block").agg(F.count("*").alias("n"))
+    sizes = pieces.select("row_id", "doc_id", "piece", "length", "size",
+                          F.pmod(F.xxhash64("row_id"), F.lit(blocks)).alias("block"))
+    counts = sizes.groupBy("size", "block").agg(F.count("*").alias("n"))
     before = Window.partitionBy("size").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("size", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    histogram = {r["size"]: r["n"] for r in pieces.groupBy("size").agg(F.count("*").alias("n")).collect()}
+    histogram = {r["size"]: r["n"] for r in sizes.groupBy("size").agg(F.count("*").alias("n")).collect()}
     slots = _slots(plan_sequences(histogram, length // unit))
 
     def place(batches):
@@ -205,14 +211,17 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 run = np.searchsorted(first, rank[own], side="right") - 1
                 sequence[own] = start[run] + (rank[own] - first[run]) // number[run]
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in ("doc_id", "piece", "start", "length", "ids_crc32")), pa.array(sequence)],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id"])
+                [*(batch[c] for c in ("row_id", "doc_id", "piece", "length")), pa.array(sequence)],
+                ["row_id", "doc_id", "piece", "length", "sequence_id"])
 
-    ranked = (pieces.join(firsts, ["size", "block"])
+    ranked = (sizes.join(firsts, ["size", "block"])
               .withColumn("rank", F.col("first") - 1
                           + F.row_number().over(Window.partitionBy("size", "block").orderBy("row_id"))))
-    placed = ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "size", "rank").mapInArrow(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long")
-    earlier = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "piece", "ids_crc32")
+    placed = ranked.select("row_id", "doc_id", "piece", "length", "size", "rank").mapInArrow(
+        place, "row_id long, doc_id long, piece int, length long, sequence_id long")
+    earlier = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "piece", "row_id")
                .rowsBetween(Window.unboundedPreceding, -1))
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
+    places = placed.select("row_id", "sequence_id", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
+    # The places are found without the ids, which then move once.
+    return (pieces.select("row_id", "doc_id", "piece", "start", "length", "ids").join(places, "row_id")
+            .select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +27,17 @@ def template_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document tokenized and placed in sequences of 4096 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """Every document tokenized and placed in sequences of 4096 tokens, with a checksum of each piece's ids."""
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+
+    def check(batches):
+        for batch in batches:
+            sums = [zlib.crc32(ids.values.to_numpy().astype("<i4").tobytes()) for ids in batch["ids"]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(sums, pa.int64()) if c == "ids_crc32" else batch[c] for c in columns], columns)
+
+    return pack_documents(read_table(spark, folder, "documents")).mapInArrow(
+        check, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
