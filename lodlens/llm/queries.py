@@ -56,8 +56,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's words without passages of 13 words that an earlier document holds."""
-    return remove_repeated_passages(read_table(spark, folder, "documents"))
+    """Every document without passages of 13 words that an earlier one holds, as a digest of the words left."""
+    left = remove_repeated_passages(read_table(spark, folder, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 #: Hosts and paths whose pages a crawl takes or leaves.

@@ -19,10 +19,9 @@ age, so neither removes words from the other.  Rows without an id keep all their
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +30,6 @@ from lodlens.llm import words as W
 _PASSAGES_PER_TASK = 1 << 20
 _BLOCK_BYTES = 2 << 20
 _NO_ID = -2**63
-_PLAIN_SPACE = np.arange(256, dtype=np.uint8)
-_PLAIN_SPACE[list(W.SEPARATORS)] = 32
 _LETTERS = 0x10F000 - 0xE000
 
 
@@ -103,24 +100,25 @@ def _locate(texts: pa.Array, ids: np.ndarray, passages: np.ndarray, firsts: np.n
                 np.subtract.at(covered, b[same], 1)
     kept = np.cumsum(covered[:-1]) == 0
 
-    # Kept words with the separator after each; the last of a text may have none.
-    edge = np.zeros(len(words.data) + 2, dtype=np.int8)
-    start, end = words.start[kept], words.end[kept]
-    edge[start] += 1
-    np.subtract.at(edge, end + (end < words.offsets[words.row[kept] + 1]), 1)
-    take = np.cumsum(edge[:-2], dtype=np.int8) > 0
-    data = _PLAIN_SPACE[words.data]
-    digests = [hashlib.sha256(data[a:b][take[a:b]].tobytes().rstrip(b" ")).hexdigest()
-               for a, b in zip(words.offsets[:-1], words.offsets[1:])]
+    # A removed word goes with the white space after it.
+    following = np.r_[words.start[1:], len(words.data)]
+    following = np.minimum(following, words.offsets[words.row + 1])
+    edge = np.zeros(len(words.data) + 1, dtype=np.int8)
+    edge[words.start[~kept]] += 1
+    np.subtract.at(edge, following[~kept], 1)
+    take = np.cumsum(edge[:-1], dtype=np.int8) == 0
+    offsets = np.r_[0, np.cumsum(take)][words.offsets]
+    left = pa.Array.from_buffers(pa.large_string(), len(texts), [
+        None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(words.data[take])]).cast(pa.string())
     return {"n_words": pa.array(np.diff(words.bounds)), "n_removed": pa.array(words.per_row(~kept)),
-            "kept_sha256": pa.array(digests, pa.string())}
+            "text": pc.if_else(texts.is_valid(), left, None)}
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 13) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_words, n_removed and kept_sha256.
+    """Per row of ``docs``: doc_id, n_words, n_removed and the text that is left.
 
     Removed is each word inside a run of ``size`` words that also occurs in a document
-    with a smaller id.  The digest is that of the kept words joined by one space.
+    with a smaller id, together with the white space after it.  A null text stays null.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -170,4 +168,4 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     reports = (blocks.groupBy("block").applyInArrow(index, "range long, block long, passages binary, ids binary")
                .groupBy("range").applyInArrow(confirm, "block long, passages binary, firsts binary"))
     return (blocks.groupBy("block").cogroup(reports.groupBy("block"))
-            .applyInArrow(locate, "doc_id long, n_words long, n_removed long, kept_sha256 string"))
+            .applyInArrow(locate, "doc_id long, n_words long, n_removed long, text string"))
