@@ -101,12 +101,12 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, doc_id: str = "doc_id", tex
 
 
 def decode_ids(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
-    """(doc_id, text) of each distinct row (doc_id, ids)."""
+    """``encoded`` (doc_id, ids) with the text of each row."""
     own = F.broadcast(pieces.select("id", "hex"))
     texts = (encoded.distinct().select("doc_id", F.xxhash64("ids").alias("ids_key"), F.posexplode("ids").alias("place", "id"))
              .join(own, "id").groupBy("doc_id", "ids_key")
              .agg(F.sort_array(F.collect_list(F.struct("place", "hex"))).alias("pieces"))
              .select("doc_id", "ids_key", F.decode(F.unhex(F.array_join("pieces.hex", "")), "UTF-8").alias("text")))
-    return (encoded.distinct().select("doc_id", F.xxhash64("ids").alias("ids_key"))
+    return (encoded.select("doc_id", "ids", F.xxhash64("ids").alias("ids_key"))
             .join(texts, ["doc_id", "ids_key"], "left")
-            .select("doc_id", F.coalesce(F.regexp_replace("text", "^ ", ""), F.lit("")).alias("text")))
+            .select("doc_id", "ids", F.coalesce(F.regexp_replace("text", "^ ", ""), F.lit("")).alias("text")))

@@ -8,12 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodlens.llm.common import stored
 from lodlens.llm.exact_copies import find_exact_copies
 from lodlens.llm.language import predict_languages
 from lodlens.llm.line_templates import drop_template_lines
 from lodlens.llm.ngram_join import ngram_components
 from lodlens.llm.packing import pack_documents
-from lodlens.llm.piece_lattice import encode_texts, piece_table
+from lodlens.llm.piece_lattice import decode_ids, encode_texts, piece_table
 from lodlens.llm.quality_rules import judge_quality
 from lodlens.llm.repeated_passages import remove_repeated_passages
 from lodlens.llm.secret_scan import scan_secrets
@@ -92,5 +93,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids of every document."""
-    return encode_texts(read_table(spark, folder, "documents"), piece_table(spark))
+    """Piece ids of every document, and the text that they decode to."""
+    pieces = piece_table(spark)
+    encoded = stored(encode_texts(read_table(spark, folder, "documents"), pieces), "piece-ids")
+    return decode_ids(encoded, pieces)

@@ -1,7 +1,9 @@
 """Piece ids against the model's own library, and back to the text."""
 
 import os
+import tempfile
 
+from lodlens.llm import queries
 from lodlens.llm.piece_lattice import decode_ids, encode_texts, piece_table
 from tests.llm.texts import frame, sample_rows
 
@@ -24,4 +26,9 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
         r[0]: library.encode(r[1] or "") for r in rows if r[1] != SPACES}
     decoded = {r.doc_id: r.text for r in decode_ids(encoded, pieces).collect()}
     assert decoded == {r[0]: (r[1] or "").replace("▁", " ") for r in rows}
+    folder = tempfile.mkdtemp()
+    frame(spark, rows[:20] + rows[:1]).write.parquet(f"{folder}/documents.parquet")
+    both = queries.encoded_pieces(spark, folder).collect()
+    assert sorted((r.doc_id, r.ids, r.text) for r in both) == sorted(
+        (r[0], library.encode(r[1] or ""), r[1] or "") for r in rows[:20] + rows[:1])
     assert encode_texts(frame(spark, rows).where("doc_id < 0"), pieces).count() == 0
