@@ -14,11 +14,13 @@ from lodlens.llm.language import predict_languages
 from lodlens.llm.line_templates import drop_template_lines
 from lodlens.llm.ngram_join import ngram_components
 from lodlens.llm.packing import pack_documents
+from lodlens.llm.page_template import extract_main_text
 from lodlens.llm.piece_lattice import decode_ids, encode_texts, piece_table
 from lodlens.llm.quality_rules import judge_quality
 from lodlens.llm.repeated_passages import remove_repeated_passages
 from lodlens.llm.secret_scan import scan_secrets
 from lodlens.llm.url_rules import judge_urls
+from lodlens.llm.whitening import whiten_embeddings
 from lodlens.sources.tables import read_table
 
 
@@ -97,3 +99,14 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     pieces = piece_table(spark)
     encoded = stored(encode_texts(read_table(spark, folder, "documents"), pieces), "piece-ids")
     return decode_ids(encoded, pieces)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length."""
+    found = extract_main_text(read_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest components of every embedding, whitened."""
+    return whiten_embeddings(read_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
