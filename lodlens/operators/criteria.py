@@ -75,63 +75,62 @@ def dump_scalars(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def _pair_rollup(t: DataFrame, by: Sequence[str], term: list, term_names: list[str]) -> DataFrame:
-    """Counts of (term, property) pairs re-aggregated per term and per property.
+    """What the distinct (term, property) pairs tell per dump and per property.
 
     One shuffle forms the distinct pairs with their row counts; one
-    grouping-sets pass then yields, in the same job, per-term rows
-    (``per_term`` true: triples and distinct properties) and per-property rows
-    (triples and distinct terms).  This replaces separate distinct-count
-    aggregations, each with its own shuffles.
+    grouping-sets pass then counts per term and per property together.  The
+    per-term counts are summed up at once, so the result has one row per dump
+    (``p`` null) and one per property, and never holds the terms themselves:
+    ``terms`` and how many of them are ``iris``, ``triples``, and ``pairs``.
     """
     pairs = t.groupBy(*by, *term, "p").agg(F.count(F.lit(1)).alias("n"))
     keys = [*by, *term_names, "p"]
-    g = pairs.groupingSets([[*by, *term_names], [*by, "p"]], *keys).agg(
-        F.sum("n").alias("triples"), F.count(F.lit(1)).alias("distinct"),
-        F.grouping("p").alias("g_p"))
-    return g.withColumn("per_term", F.col("g_p") == 1).drop("g_p")
+    counts = pairs.groupingSets([[*by, *term_names], [*by, "p"]], *keys).agg(
+        F.sum("n").alias("triples"), F.count(F.lit(1)).alias("pairs"))
+    iri = F.col("s_kind") == "iri" if "s_kind" in term_names else F.lit(False)
+    return counts.groupBy(*by, "p").agg(
+        F.count(F.lit(1)).alias("terms"), count_if(iri).alias("iris"),
+        F.sum("triples").alias("triples"), F.sum("pairs").alias("pairs"))
 
 
 def subject_rollup(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Per subject: triples and distinct properties; per property: triples and distinct subjects."""
+    """Subjects, triples and (subject, property) pairs per dump and per property."""
     return _pair_rollup(t, by, ["s", "s_kind"], ["s", "s_kind"])
 
 
 def object_rollup(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Per object: triples and distinct properties; per property: triples and distinct objects."""
+    """Objects, triples and (object, property) pairs per dump and per property."""
     return _pair_rollup(t, by, [object_key().alias("obj")], ["obj"])
 
 
 def subject_pass(t: DataFrame, by: Sequence[str] = BY, rollup: DataFrame | None = None) -> DataFrame:
     """Per dump: distinct subjects, mean triples and mean distinct properties per subject."""
     r = rollup if rollup is not None else subject_rollup(t, by)
-    return r.where(F.col("per_term")).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("distinct_subjects"),
-        count_if(F.col("s_kind") == "iri").alias("iri_subjects"),
-        F.avg("triples").alias("out_degree"),
-        F.avg("distinct").alias("properties_per_subject"))
+    return r.where("p is null").select(
+        *by, F.col("terms").alias("distinct_subjects"), F.col("iris").alias("iri_subjects"),
+        (F.col("triples") / F.col("terms")).alias("out_degree"),
+        (F.col("pairs") / F.col("terms")).alias("properties_per_subject"))
 
 
 def object_pass(t: DataFrame, by: Sequence[str] = BY, rollup: DataFrame | None = None) -> DataFrame:
     """Per dump: distinct objects, mean triples and mean distinct properties per object."""
     r = rollup if rollup is not None else object_rollup(t, by)
-    return r.where(F.col("per_term")).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("distinct_objects"),
-        F.avg("triples").alias("in_degree"),
-        F.avg("distinct").alias("properties_per_object"))
+    return r.where("p is null").select(
+        *by, F.col("terms").alias("distinct_objects"),
+        (F.col("triples") / F.col("terms")).alias("in_degree"),
+        (F.col("pairs") / F.col("terms")).alias("properties_per_object"))
 
 
 def property_subjects(t: DataFrame, by: Sequence[str] = BY, rollup: DataFrame | None = None) -> DataFrame:
     """Per (dump, property): triples and distinct subjects."""
     r = rollup if rollup is not None else subject_rollup(t, by)
-    return r.where(~F.col("per_term")).select(*by, F.col("p").alias("property"), "triples",
-                                              F.col("distinct").alias("subjects"))
+    return r.where("p is not null").select(*by, F.col("p").alias("property"), "triples", F.col("pairs").alias("subjects"))
 
 
 def property_objects(t: DataFrame, by: Sequence[str] = BY, rollup: DataFrame | None = None) -> DataFrame:
     """Per (dump, property): distinct objects."""
     r = rollup if rollup is not None else object_rollup(t, by)
-    return r.where(~F.col("per_term")).select(*by, F.col("p").alias("property"),
-                                              F.col("distinct").alias("objects"))
+    return r.where("p is not null").select(*by, F.col("p").alias("property"), F.col("pairs").alias("objects"))
 
 
 def property_pass(t: DataFrame, by: Sequence[str] = BY, s_rollup: DataFrame | None = None,

@@ -18,7 +18,10 @@ from ..operators import criteria as C
 from ..operators import graph as G
 from ..operators import hierarchy as H
 from ..operators import lines as L
+from ..operators import linking as LK
+from ..operators import search as SE
 from ..operators import structure as S
+from ..operators import tables as TB
 from ..session import cut_lineage, scratch_path
 from ..sources import files as IO
 from ..sources import mapping as M
@@ -431,6 +434,36 @@ def merge_linked_dumps(spark, folder):
     return spark.read.parquet(out)
 
 
+def _all_triples(spark, folder):
+    """Loaded and curated triples, taken together."""
+    t = _t(spark, folder)
+    return t.unionByName(T.read_table(spark, folder, "curated_triples").select(t.columns))
+
+
+#: Properties by which curated records can be told apart.
+CORE = "http://vocab.example.org/core#"
+
+
+def suggest_sameas_links(spark, folder):
+    """Curated records of different dumps that seem to describe the same thing but aren't linked."""
+    return LK.suggest_links(T.read_table(spark, folder, "curated_triples"),
+                            labels=[V.RDFS_LABEL], codes=[CORE + "code"], dates=[CORE + "date"])
+
+
+def entity_search_index(spark, folder):
+    """Write the keyword index of all triples and read it back."""
+    out = scratch_path(spark, "search-index")
+    SE.write_search_index(SE.search_index(_all_triples(spark, folder)), out)
+    return SE.read_search_index(spark, out).drop("shard")
+
+
+def class_tables(spark, folder):
+    """Write one table per class and dump of all triples; return their filled cells."""
+    out = scratch_path(spark, "class-tables")
+    TB.write_class_tables(_all_triples(spark, folder), out)
+    return TB.table_cells(spark, out)
+
+
 def release_diff(spark, folder):
     return CH.release_diff(_t(spark, folder), T.changesets(spark, folder))
 

@@ -5,7 +5,7 @@ The criteria share six passes over the triples instead of 32 scans:
 * per-dump scalars (one aggregate of conditional counts and means),
 * a histogram pass: every row is exploded into the (criterion, key, key2)
   entries it contributes, and one group-by counts them all,
-* per-property, per-subject and per-object passes,
+* two passes over (subject, property) and (object, property) pairs, and typed values per property,
 * distinct IRIs, and one hierarchy loop over the subclass and subproperty
   edges together.
 
@@ -44,6 +44,10 @@ CRITERIA = [
     "avg_per_property", "subject_vocabularies", "predicate_vocabularies", "object_vocabularies",
 ]
 
+# Figures beyond the criteria that a dataset description needs; they come from the same passes.
+PARTITIONS = ["dataset_totals", "property_partitions", "class_partitions"]
+
+
 def _TYPE():
     return F.col("p") == V.RDF_TYPE
 
@@ -81,6 +85,12 @@ def histogram_pass(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
                          F.col("e.key2").alias("key2")).agg(F.count(F.lit(1)).alias("n")))
 
 
+def class_instances(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Distinct instances of every class."""
+    return (t.where(_TYPE() & _O_IRI()).groupBy(*by, F.col("o").alias("class"))
+            .agg(F.count_distinct("s").alias("entities")))
+
+
 def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100):
     """Builders of each criterion, in the shape of its standalone operator, from shared passes.
 
@@ -93,51 +103,34 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
     """
     keys = list(by)
     builders = {
-        "srol": C.subject_rollup, "orol": C.object_rollup,
-        "scal": C.dump_scalars,
-        "subj": lambda t, k: C.subject_pass(t, k, get("srol")),
-        "obj": lambda t, k: C.object_pass(t, k, get("orol")),
-        "prop": lambda t, k: C.property_pass(t, k, get("srol"), get("orol")),
-        "vals": C.property_values, "hist": histogram_pass,
+        "srol": C.subject_rollup, "orol": C.object_rollup, "scal": C.dump_scalars,
+        "vals": C.property_values, "hist": histogram_pass, "inst": class_instances,
         "hdep": lambda t, k: hierarchy_depths(t, [V.RDFS_SUBCLASSOF, V.RDFS_SUBPROPERTYOF], k)}
     made: dict[str, DataFrame] = {}
 
+    def _build(name: str) -> DataFrame:
+        df = builders[name](t, keys).persist(StorageLevel.MEMORY_AND_DISK)
+        df.count()
+        return df
+
     def get(name: str) -> DataFrame:
         # Each pass is computed once, kept, and read by every criterion
-        # derived from it; the two rollups (one row per subject or object and
-        # per property) feed both their per-dump and per-property summaries.
+        # derived from it.  Passes hold summaries per dump, property or
+        # histogram key, never the subjects and objects themselves.
         if name not in made:
-            made[name] = builders[name](t, keys).persist(StorageLevel.MEMORY_AND_DISK)
-            made[name].count()
+            made[name] = _build(name)
         return made[name]
 
     def prepare(names: Sequence[str]) -> None:
-        """Materialise the passes the named criteria read, independent ones concurrently.
+        """Materialise the passes the named criteria read.
 
-        The passes are separate Spark jobs with no data dependence except
-        the per-subject, per-object and per-property summaries on the two
-        rollups, so they are submitted from a few driver threads in two
-        waves and the scheduler runs their tasks side by side.
+        They are separate Spark jobs without data dependence, so they are
+        submitted from a few driver threads and their tasks run side by side.
         """
-        needed = {p for n in names for p in _PASSES.get(n, ())}
-        first = sorted(needed & {"srol", "orol", "scal", "vals", "hist", "hdep"}
-                       | ({"srol"} if needed & {"subj", "prop"} else set())
-                       | ({"orol"} if needed & {"obj", "prop"} else set()))
-        second = sorted(needed & {"subj", "obj", "prop"})
-        for wave in (first, second):
-            todo = [w for w in wave if w not in made]
-            if len(todo) <= 1:
-                for w in todo:
-                    get(w)
-                continue
+        todo = sorted({p for n in names for p in _PASSES.get(n, ())} - set(made))
+        if todo:
             with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-                built = dict(zip(todo, pool.map(_build, todo)))
-            made.update(built)
-
-    def _build(name: str) -> DataFrame:
-        df = builders[name](t, keys).persist(StorageLevel.MEMORY_AND_DISK)
-        df.count()
-        return df
+                made.update(zip(todo, pool.map(_build, todo)))
 
     def release() -> None:
         """Drop the kept passes once their criteria are materialised elsewhere."""
@@ -146,14 +139,16 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
         made.clear()
 
     class _Pass:
-        def __init__(self, name):
-            self.name = name
+        def __init__(self, build):
+            self.build = build
 
         def __getattr__(self, attr):
-            return getattr(get(self.name), attr)
+            return getattr(self.build(), attr)
 
-    scal, subj, obj, prop, vals, hist, hdep = (
-        _Pass(n) for n in ("scal", "subj", "obj", "prop", "vals", "hist", "hdep"))
+    scal, vals, hist, hdep = (_Pass(lambda n=n: get(n)) for n in ("scal", "vals", "hist", "hdep"))
+    subj = _Pass(lambda: C.subject_pass(t, keys, get("srol")))
+    obj = _Pass(lambda: C.object_pass(t, keys, get("orol")))
+    prop = _Pass(lambda: C.property_pass(t, keys, get("srol"), get("orol")))
 
     def h(kind, key_name, measure="triples", key2_name=None):
         cols = [*keys, F.col("key").alias(key_name)]
@@ -203,6 +198,13 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
         "subject_vocabularies": lambda: h("s_ns", "namespace"),
         "predicate_vocabularies": lambda: h("p_ns", "namespace"),
         "object_vocabularies": lambda: h("o_ns", "namespace"),
+        "dataset_totals": lambda: (
+            subj.select(*keys, F.col("iri_subjects").alias("entities"), "distinct_subjects")
+            .join(obj.select(*keys, "distinct_objects"), keys)
+            .join(prop.groupBy(*keys).agg(F.count(F.lit(1)).alias("properties")), keys)
+            .join(get("inst").groupBy(*keys).agg(F.count(F.lit(1)).alias("classes")), keys, "left").fillna(0, ["classes"])),
+        "property_partitions": lambda: prop.select(*keys, "property", "triples"),
+        "class_partitions": lambda: get("inst"),
     }
     return f, prepare, release
 
@@ -216,10 +218,11 @@ _PASSES = {
     **{n: ("hist",) for n in (
         "used_classes", "class_usage_top", "classes_defined", "datatype_usage", "language_usage",
         "namespace_links", "subject_vocabularies", "predicate_vocabularies", "object_vocabularies")},
-    **{n: ("subj",) for n in ("properties_per_subject", "out_degree")},
-    **{n: ("obj",) for n in ("properties_per_object", "in_degree")},
-    **{n: ("prop",) for n in ("property_usage_top", "property_distinct_subjects",
-                              "property_distinct_objects")},
+    **{n: ("srol",) for n in ("properties_per_subject", "out_degree")},
+    **{n: ("orol",) for n in ("properties_per_object", "in_degree")},
+    **{n: ("srol", "orol") for n in ("property_usage_top", "property_distinct_subjects",
+                                     "property_distinct_objects", "property_partitions")},
+    "dataset_totals": ("srol", "orol", "inst"), "class_partitions": ("inst",),
     **{n: ("vals",) for n in ("max_per_property", "avg_per_property")},
     **{n: ("hdep",) for n in ("class_hierarchy_depth", "property_hierarchy_depth")},
 }
@@ -234,6 +237,7 @@ _KEYS = {
     "max_per_property": ["property"], "avg_per_property": ["property"],
     "subject_vocabularies": ["namespace"], "predicate_vocabularies": ["namespace"],
     "object_vocabularies": ["namespace"],
+    "property_partitions": ["property"], "class_partitions": ["class"],
 }
 
 
@@ -321,7 +325,7 @@ def filled(profile_df: DataFrame) -> DataFrame:
     return profile_df.where("n is not null or number is not null or time is not null")
 
 
-def write_profile(profile_df: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Write the long profile table's filled cells, partitioned by dump."""
+def write_profile(profile_df: DataFrame, path: str, overwrite: bool = False, by: Sequence[str] = BY) -> None:
+    """Write the long profile table's filled cells, partitioned by the columns that it was grouped by."""
     (filled(profile_df).write.mode("overwrite" if overwrite else "errorifexists")
-     .partitionBy("dump_id").parquet(path))
+     .partitionBy(*by).parquet(path))
