@@ -48,6 +48,11 @@ def _with_columns(properties: DataFrame) -> DataFrame:
             .withColumn("column", F.when(alone, F.col("name")).otherwise(F.concat("name", F.lit("__"), number))).drop("name"))
 
 
+def _text(value: str) -> str:
+    """A string literal in SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def write_class_tables(t: DataFrame, path: str, at_once: int = 8) -> DataFrame:
     """Write one table per dump and class under ``path``; returns their catalog.
 
@@ -71,8 +76,8 @@ def write_class_tables(t: DataFrame, path: str, at_once: int = 8) -> DataFrame:
 
     def write(entry) -> None:
         own = sorted((c["column"], c["property"]) for c in entry["columns"] if c["property"] is not None)
-        columns = [F.col("cells")[prop].alias(name, metadata={"property": prop}) for name, prop in own]
-        rows.where(F.col("table") == entry["table"]).select("s", *columns).write.parquet(f"{path}/{entry['table']}")
+        columns = [f"cells[{_text(prop)}] AS `{name}`" for name, prop in own]
+        rows.where(F.col("table") == entry["table"]).selectExpr("s", *columns).write.parquet(f"{path}/{entry['table']}")
 
     # One entry per table is needed on the driver, as each is written by a job of its own.
     entries = catalog.groupBy("table").agg(F.collect_list(F.struct("column", "property")).alias("columns"))
@@ -97,10 +102,13 @@ def table_cells(spark: SparkSession, path: str) -> DataFrame:
         F.collect_list(F.struct("column", "property")).alias("columns")).collect()
     parts = []
     for entry in tables:
-        cells = F.array(*[F.struct(F.lit(c["property"]).alias("property"), F.col(f"`{c['column']}`").alias("values")) for c in entry["columns"]])
-        columns = ", ".join(f"`{c['column']}` array<string>" for c in entry["columns"])
-        parts.append(spark.read.schema(f"s string, {columns}").parquet(f"{path}/{entry['table']}").select(
-            F.lit(entry["dump_id"]).cast("long").alias("dump_id"), F.lit(entry["class"]).alias("class"), "s", F.inline(cells)))
+        columns = {f"`{c['column']}`": _text(c["property"]) for c in entry["columns"]}
+        cells = ", ".join(f"struct({prop} AS property, {column} AS values)" for column, prop in columns.items())
+        schema = "s string, " + ", ".join(f"{column} array<string>" for column in columns)
+        parts.append(spark.read.schema(schema).parquet(f"{path}/{entry['table']}").selectExpr(
+            f"{entry['dump_id']}L AS dump_id", f"{_text(entry['class'])} AS class", "s", f"inline(array({cells}))"))
     if not parts:
         return spark.createDataFrame([], "dump_id long, class string, s string, property string, values array<string>")
-    return reduce(DataFrame.unionAll, parts).where("values is not null")
+    while len(parts) > 1:
+        parts = [reduce(DataFrame.unionAll, parts[i:i + 2]) for i in range(0, len(parts), 2)]
+    return parts[0].where("values is not null")

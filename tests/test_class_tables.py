@@ -20,7 +20,7 @@ ROWS = [
     _row(2, "a", V.RDF_TYPE, "http://x/Town", "iri"), _row(2, "a", V.RDF_TYPE, "not a class"),
     _row(1, "a", "http://x/name", "Z"), _row(1, "a", "http://x/name", "é"), _row(1, "a", "http://x/name", "Z", lang="en"),
     _row(1, "a", "http://y#Name", ""), _row(1, "_:b", "http://x/s", "1"), _row(1, "_:b", "http://x/name__2", "2"),
-    _row(1, "untyped", "http://x/name", "no"), _row(2, "a", "http://x/", "dot.ted `tick`"),
+    _row(1, "untyped", "http://x/name", "no"), _row(2, "a", "http://x/it's \\", "dot.ted `tick`"),
 ]
 
 
@@ -45,7 +45,9 @@ def test_every_cell_is_in_its_table(spark, written):
 def test_tables_have_a_column_per_property(spark, written):
     town = class_table(spark, written, 1, "http://x/Town")
     assert sorted(town.columns) == ["Name__2", "name__1", "name__2__1", "s", "s__1"]
-    assert {f.metadata.get("property") for f in town.schema if f.name != "s"} == {"http://x/name", "http://y#Name", "http://x/s", "http://x/name__2"}
+    named = spark.read.parquet(written + "/catalog").where("dump_id = 1 and class = 'http://x/Town'").collect()
+    assert {r.column: r.property for r in named} == {
+        "name__1": "http://x/name", "Name__2": "http://y#Name", "s__1": "http://x/s", "name__2__1": "http://x/name__2"}
     assert {r.s: r["name__1"] for r in town.collect()} == {"a": ["Z", "é"], "_:b": None}
     assert [tuple(r) for r in class_table(spark, written, 1, "http://x/Bare").collect()] == [("c",)]
     with pytest.raises(ValueError):
