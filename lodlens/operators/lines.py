@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.terms import unescape
@@ -134,6 +134,12 @@ def load_lines(lines: DataFrame, out: str, quarantine: str, overwrite: bool = Fa
     return counts
 
 
+def read_triples(spark: SparkSession, path: str) -> DataFrame:
+    """The triples that a load wrote to ``path``; none if no line was a statement."""
+    columns = ["line_id long", "dump_id long", *[f"{c} string" for c in TRIPLE_COLUMNS]]
+    return spark.read.schema(", ".join(columns)).parquet(path).select("line_id", "dump_id", *TRIPLE_COLUMNS)
+
+
 def escaped_terms(lines: DataFrame) -> DataFrame:
     """Distinct terms that hold character escapes, as written and decoded, and how often each occurs."""
     escaped = lines.select("dump_id", "line").where(F.contains("line", F.lit("\\")))

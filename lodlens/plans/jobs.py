@@ -206,10 +206,9 @@ def write_void(spark, folder):
     """Describe every loaded dump in VoID, write it, and read the files back."""
     dumps = T.dumps(spark, folder)
     t = _t(spark, folder)
-    desc = VD.void_triples(t, dumps, DESCRIPTION_BASE, P.profile_table(t))
     out = scratch_path(spark, "void")
-    VD.write_void(desc, dumps, out)
-    return IO.read_dump_files(spark, out, recursive=False)
+    VD.write_void(VD.void_triples(t, dumps, DESCRIPTION_BASE), dumps, out)
+    return IO.read_dump_files(spark, out)
 
 
 def profile_dump_to_void(spark, folder):
@@ -221,9 +220,8 @@ def profile_dump_to_void(spark, folder):
     dumps = T.dumps(spark, folder)
     root = scratch_path(spark, "void-lines")
     L.load_lines(T.nt_lines(spark, folder), root + "/triples", root + "/quarantine", on_error="drop")
-    t = spark.read.parquet(root + "/triples")
-    desc = VD.void_triples(t, dumps, DESCRIPTION_BASE, P.profile_table(t))
-    VD.write_void(desc, dumps, root + "/void")
+    t = L.read_triples(spark, root + "/triples")
+    VD.write_void(VD.void_triples(t, dumps, DESCRIPTION_BASE), dumps, root + "/void")
     return IO.read_dump_files(spark, root + "/void")
 
 
@@ -232,7 +230,7 @@ def load_ntriples(spark, folder, on_error="drop"):
     """Parse every raw line, write the triples table and the quarantine, read the table back."""
     root = scratch_path(spark, "load")
     L.load_lines(T.nt_lines(spark, folder), root + "/triples", root + "/quarantine", on_error=on_error)
-    return spark.read.parquet(root + "/triples").select("line_id", F.col("dump_id").cast("long"), *L.TRIPLE_COLUMNS)
+    return L.read_triples(spark, root + "/triples")
 
 
 def decode_terms(spark, folder):
@@ -520,7 +518,7 @@ def stream_ingest_lines(spark, folder, root=None):
     root = root or scratch_path(spark, "ingest")
     ingest_lines(_stream_of(spark, folder, "nt_lines"), root + "/triples", root + "/quarantine",
                  root + "/checkpoint")
-    return spark.read.parquet(root + "/triples").select("line_id", "dump_id", *L.TRIPLE_COLUMNS)
+    return L.read_triples(spark, root + "/triples")
 
 
 def stream_apply_changesets(spark, folder, root=None):

@@ -9,7 +9,7 @@ The criteria share six passes over the triples instead of 32 scans:
 * distinct IRIs, and one hierarchy loop over the subclass and subproperty
   edges together.
 
-The small pass results are persisted and every criterion is a projection
+The small pass results are stored and every criterion is a projection
 of one of them, melted into ``(criterion, measure, key, key2, n, number,
 time)``.
 """
@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,9 +93,8 @@ def class_instances(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100):
     """Builders of each criterion, in the shape of its standalone operator, from shared passes.
 
-    Returns the builders by name, ``prepare(names)``, which computes the
-    passes those criteria read ahead of time, and ``release()``, which drops
-    the kept passes.
+    Returns the builders by name and ``prepare(names)``, which computes the
+    passes those criteria read ahead of time.
 
     Builders are called only for the selected criteria, so an unselected
     hierarchy loop never runs.
@@ -104,21 +102,20 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
     keys = list(by)
     builders = {
         "srol": C.subject_rollup, "orol": C.object_rollup, "scal": C.dump_scalars,
+        "prop": lambda t, k: C.property_pass(t, k, get("srol"), get("orol")),
         "vals": C.property_values, "hist": histogram_pass, "inst": class_instances,
         "hdep": lambda t, k: hierarchy_depths(t, [V.RDFS_SUBCLASSOF, V.RDFS_SUBPROPERTYOF], k)}
     made: dict[str, DataFrame] = {}
 
-    def _build(name: str) -> DataFrame:
-        df = builders[name](t, keys).persist(StorageLevel.MEMORY_AND_DISK)
-        df.count()
-        return df
+    def build(name: str) -> DataFrame:
+        return cut_lineage(builders[name](t, keys))
 
     def get(name: str) -> DataFrame:
-        # Each pass is computed once, kept, and read by every criterion
+        # Each pass is computed once, stored, and read by every criterion
         # derived from it.  Passes hold summaries per dump, property or
         # histogram key, never the subjects and objects themselves.
         if name not in made:
-            made[name] = _build(name)
+            made[name] = build(name)
         return made[name]
 
     def prepare(names: Sequence[str]) -> None:
@@ -126,17 +123,14 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
 
         They are separate Spark jobs without data dependence, so they are
         submitted from a few driver threads and their tasks run side by side.
+        The per-property pass joins two others and follows them.
         """
         todo = sorted({p for n in names for p in _PASSES.get(n, ())} - set(made))
         if todo:
             with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-                made.update(zip(todo, pool.map(_build, todo)))
-
-    def release() -> None:
-        """Drop the kept passes once their criteria are materialised elsewhere."""
-        for df in made.values():
-            df.unpersist()
-        made.clear()
+                made.update(zip(todo, pool.map(build, todo)))
+        if "srol" in made and "orol" in made:
+            get("prop")
 
     class _Pass:
         def __init__(self, build):
@@ -145,10 +139,9 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
         def __getattr__(self, attr):
             return getattr(self.build(), attr)
 
-    scal, vals, hist, hdep = (_Pass(lambda n=n: get(n)) for n in ("scal", "vals", "hist", "hdep"))
+    scal, vals, hist, hdep, prop = (_Pass(lambda n=n: get(n)) for n in ("scal", "vals", "hist", "hdep", "prop"))
     subj = _Pass(lambda: C.subject_pass(t, keys, get("srol")))
     obj = _Pass(lambda: C.object_pass(t, keys, get("orol")))
-    prop = _Pass(lambda: C.property_pass(t, keys, get("srol"), get("orol")))
 
     def h(kind, key_name, measure="triples", key2_name=None):
         cols = [*keys, F.col("key").alias(key_name)]
@@ -206,7 +199,7 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
         "property_partitions": lambda: prop.select(*keys, "property", "triples"),
         "class_partitions": lambda: get("inst"),
     }
-    return f, prepare, release
+    return f, prepare
 
 
 # Passes each criterion reads; criteria not listed are computed on their own.
@@ -267,7 +260,7 @@ def melt(name: str, df: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 def profile(t: DataFrame, by: Sequence[str] = BY, criteria: Sequence[str] | None = None,
             top: int | None = 100) -> DataFrame:
     """All (or the selected) criteria in one long table."""
-    frames, prepare, _ = criteria_frames(t, by, top)
+    frames, prepare = criteria_frames(t, by, top)
     names = list(criteria) if criteria is not None else CRITERIA
     prepare(names)
     return reduce(DataFrame.unionByName, [melt(n, frames[n](), by) for n in names])
@@ -275,21 +268,12 @@ def profile(t: DataFrame, by: Sequence[str] = BY, criteria: Sequence[str] | None
 
 def profile_table(t: DataFrame, by: Sequence[str] = BY, criteria: Sequence[str] | None = None,
                   top: int | None = 100) -> DataFrame:
-    """The long profile written to a reliable checkpoint, with its passes released.
+    """The long profile written to a reliable checkpoint.
 
-    For jobs that combine several profiles: each one becomes a small stored
-    table with a one-node plan, and its cached passes do not outlive it.
-    Spark shares cache entries between equal plans, so this also releases
-    passes that an earlier lazy ``profile`` of the same table still reads;
-    that one then recomputes them.
+    For jobs that read the profile more than once: each one becomes a small
+    stored table with a one-node plan.
     """
-    frames, prepare, release = criteria_frames(t, by, top)
-    names = list(criteria) if criteria is not None else CRITERIA
-    prepare(names)
-    try:
-        return cut_lineage(reduce(DataFrame.unionByName, [melt(n, frames[n](), by) for n in names]))
-    finally:
-        release()
+    return cut_lineage(profile(t, by, criteria, top))
 
 
 def profile_diff(before: DataFrame, after: DataFrame, by: Sequence[str] = BY,

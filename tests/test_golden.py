@@ -9,6 +9,7 @@ from lodlens.operators import criteria as C
 from lodlens.operators import hierarchy as H
 from lodlens.plans import profile as P
 from lodlens.plans import void as VD
+from lodlens.session import cut_lineage
 
 from .graphs import PREFIXES, edge_triples
 
@@ -18,7 +19,7 @@ RDF, RDFS, OWL, XSD = PREFIXES["rdf:"], PREFIXES["rdfs:"], PREFIXES["owl:"], PRE
 
 @pytest.fixture(scope="module")
 def t(spark):
-    return edge_triples(spark).cache()
+    return cut_lineage(edge_triples(spark))
 
 
 def rows(df, *cols):
@@ -118,7 +119,7 @@ def test_void_summary(t):
 
 def test_profile_equals_standalone(t):
     """Every criterion in the long profile equals its standalone operator."""
-    long = P.profile(t).cache()
+    long = P.profile_table(t)
     standalone = {
         "class_usage_top": C.class_usage_top(t), "property_usage_top": C.property_usage_top(t),
         "property_distinct_objects": C.property_distinct_objects(t),
@@ -139,10 +140,14 @@ def test_void_description_round_trips(spark, t):
     from lodlens.sources.ntriples import parse_ntriples, to_ntriples
 
     dumps = spark.createDataFrame([(1, "edge", D)], "dump_id long, name string, base_iri string")
-    desc = VD.void_triples(t, dumps, "http://void.example.org/").cache()
+    desc = cut_lineage(VD.void_triples(t, dumps, "http://void.example.org/"))
     lines = desc.select(F.monotonically_increasing_id().alias("n"), to_ntriples(desc).alias("line"))
     back = parse_ntriples(lines, "line", "raise", ["n"])
     assert back.count() == desc.count()
+    # The description states the whole profile, fractions of a second included.
+    told = VD.read_profile(back).drop("dataset")
+    cells = P.filled(P.profile(t)).drop("dump_id")
+    assert told.exceptAll(cells).count() == 0 and cells.exceptAll(told).count() == 0
     by_p = {r.p: r["count"] for r in desc.groupBy("p").count().collect()}
     cp, cpp = VD.void_class_partitions(t), VD.void_class_property_partitions(t)
     assert by_p[VOC.VOID + "classPartition"] == cp.count()

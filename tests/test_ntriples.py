@@ -115,7 +115,20 @@ def test_read_plain_and_bzip2_files(spark):
     with bz2.open(f"{d}/b.nt.bz2", "wt") as f:
         f.write(f"{X} {P} \"y\" .")
     df = IO.read_ntriples(spark, d, with_source=True)
-    assert sorted(os.path.basename(r.file_path) for r in df.collect()) == ["a.nt", "b.nt.bz2"]
+    assert sorted(r.file_name for r in df.collect()) == ["a.nt", "b.nt.bz2"]
+
+
+def test_lines_end_at_any_line_break(spark, tmp_path):
+    (tmp_path / "in/sub one+").mkdir(parents=True)
+    (tmp_path / "in/sub one+/c%.nt").write_bytes("a\r\nb\rc\n\n \u2028é\\r".encode())
+    want = [("sub one+/c%.nt", x) for x in ("a", "b", "c", "", " \u2028é\\r")]
+
+    def lines(path, **options):
+        return [tuple(r) for r in IO.read_dump_files(spark, str(path), **options).collect()]
+
+    assert lines(tmp_path / "in", recursive=True) == want
+    assert lines(f"file://{tmp_path}/in/*/*.nt") == want
+    assert lines(tmp_path / "in/sub one+/c%.nt") == [("c%.nt", x) for _, x in want]
 
 
 def test_typed_values_are_zone_independent(spark):

@@ -10,7 +10,6 @@ from lodlens.operators import graph as G
 from lodlens.operators.predict import predict_types, subject_features, subject_labels
 from lodlens.operators.structure import links_between_dumps, property_value_kinds
 from lodlens.plans import jobs
-from lodlens.plans.void import profile_triples
 from lodlens.sources.ntriples import parse_lines
 from lodlens.sources.tables import read_table
 
@@ -79,11 +78,6 @@ def test_class_specific_properties_beat_the_most_frequent_class(spark):
 def test_every_criterion_is_in_the_description(spark):
     table = jobs.profile_all_criteria(spark, data_dir("sf0.001"))
     assert table.where("int(n is not null) + int(number is not null) + int(time is not null) != 1").count() == 0
-    dumps = read_table(spark, data_dir("sf0.001"), "dumps")
-    written = profile_triples(table, dumps, "u:")
-    names = {r.o for r in written.where(F.col("p").endswith("#criterion")).select("o").distinct().collect()}
-    assert names == {r.criterion for r in table.select("criterion").distinct().collect()}
-    assert written.where(F.col("p").endswith("#value")).count() == table.count()
 
 
 def test_streams_read_tables_of_many_files_and_resume(spark, tmp_path):
