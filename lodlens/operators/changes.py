@@ -10,16 +10,16 @@ gives the same answer when rerun.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import vocab as V
 from ..functions.typed import epoch_micros
 from ..sources.ntriples import parse_lines
 from .common import count_if
+from .runs import finish_run, finished_runs, new_run
 from .structure import TRIPLE_KEY, normalized
 
 VALID_OPS = ("add", "delete")
@@ -67,15 +67,20 @@ def usable_changes(changes: DataFrame) -> DataFrame:
     return p.select(*TRIPLE_KEY, "seq", F.col("op_norm").alias("op"), "change_id")
 
 
-def _membership(base: DataFrame, usable: DataFrame) -> DataFrame:
-    """Per triple key: whether it was loaded, and its last change.
+def _loaded(base: DataFrame) -> DataFrame:
+    """State of the triples as loaded, before any change."""
+    return normalized(base).select(*TRIPLE_KEY, F.lit(True).alias("in_base"), F.lit(None).cast("long").alias("last"))
+
+
+def _merged(state: DataFrame, usable: DataFrame) -> DataFrame:
+    """State per triple key: whether it was loaded, and its last change.
 
     That change is one number, odd for an add, so the aggregation hashes and never sorts.
+    Deleted triples stay in the state, so a change that comes late can't bring them back.
     """
-    b = normalized(base).select(*TRIPLE_KEY, F.lit(True).alias("in_base"), F.lit(None).cast("long").alias("last"))
     c = usable.select(*TRIPLE_KEY, F.lit(False).alias("in_base"),
                       (F.col("seq") * 2 + (F.col("op") == "add").cast("long")).alias("last"))
-    return b.unionByName(c).groupBy(*TRIPLE_KEY).agg(F.max("in_base").alias("in_base"), F.max("last").alias("last"))
+    return state.unionByName(c).groupBy(*TRIPLE_KEY).agg(F.max("in_base").alias("in_base"), F.max("last").alias("last"))
 
 
 def _present() -> F.Column:
@@ -84,7 +89,7 @@ def _present() -> F.Column:
 
 def apply_usable(base: DataFrame, usable: DataFrame) -> DataFrame:
     """Current triple set per dump, given changes that are deduplicated and parsed."""
-    return _membership(base, usable).where(_present()).select(*TRIPLE_KEY)
+    return _merged(_loaded(base), usable).where(_present()).select(*TRIPLE_KEY)
 
 
 def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
@@ -113,7 +118,7 @@ def triple_history(base: DataFrame, changes: DataFrame) -> DataFrame:
 
 def release_diff(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Triples only in the loaded dump ('removed') or only in its current state ('added')."""
-    m = _membership(base, usable_changes(changes))
+    m = _merged(_loaded(base), usable_changes(changes))
     present = _present()
     return (m.where(present != F.col("in_base"))
             .select(*TRIPLE_KEY, F.when(present, F.lit("added")).otherwise(F.lit("removed")).alias("change")))
@@ -169,37 +174,67 @@ def duplicate_deliveries(changes: DataFrame) -> DataFrame:
         (F.col("versions") == 1).alias("same_content"))
 
 
-def update_current(base: DataFrame, changes: DataFrame, root: str) -> DataFrame:
+_STATE = "s string, s_kind string, p string, o string, o_kind string, o_datatype string, o_lang string, in_base boolean, last long, dump_id long"
+_DELIVERY = ("change_id long, dump_id long, seq long, op string, line string, op_norm string, usable boolean, reject_reason string, "
+             "s string, s_kind string, p string, o string, o_kind string, o_datatype string, o_lang string")
+
+
+def _as_usable(deliveries: DataFrame) -> DataFrame:
+    return deliveries.where("usable").select(*TRIPLE_KEY, "seq", F.col("op_norm").alias("op"))
+
+
+def update_current(base: DataFrame, changes: DataFrame, root: str,
+                   reports: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
     """Bring the stored current triples under ``root`` up to date and return them.
 
-    The first run starts from ``base``, later ones from the last result.  Each run applies
-    the changes after the last applied ``seq`` of their dump and writes the triples
-    (partitioned by dump), the changes that cannot be applied, and last its progress.  A
-    run that stops before that leaves no trace in later results.  A change that is
-    delivered only after a later one of its dump was applied needs a new ``root``.
+    The first run starts from ``base``, later ones from the last state.  Each run takes the
+    deliveries that no run has seen yet, however late they come: the state knows each
+    triple's last change, so an older one doesn't undo it.  If a delivery has a smaller
+    ``change_id`` than the one that was applied for its ``seq``, it takes that one's place,
+    and the state is worked out anew from all deliveries.
+
+    A run writes the state (partitioned by dump), its deliveries and those that cannot be
+    applied.  ``reports`` are tables made from the current triples and kept with them, by name.
     """
-    spark = base.sparkSession
-    schema = normalized(base).schema
-    done = None
-    try:
-        done = spark.read.schema("version int, folder string, dump_id long, seq long").parquet(root + "/progress")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-    version = 0
-    if done is not None:
-        last = done.orderBy(F.desc("version")).first()
-        version, current = last["version"], spark.read.schema(schema).parquet(last["folder"] + "/triples")
-        applied = done.groupBy("dump_id").agg(F.max("seq").alias("applied"))
-        changes = (changes.join(applied, "dump_id", "left")
-                   .where(F.col("applied").isNull() | (F.col("seq") > F.col("applied"))).select(changes.columns))
-        if changes.isEmpty():
-            return current.select(*TRIPLE_KEY)
-        base = current
-    folder = f"{root}/{uuid.uuid4().hex}"
-    apply_changes(base, changes).write.partitionBy("dump_id").parquet(folder + "/triples")
-    rejected_changes(changes).write.parquet(folder + "/rejected")
-    (changes.groupBy("dump_id").agg(F.max("seq").alias("seq"))
-     .select(F.lit(version + 1).alias("version"), F.lit(folder).alias("folder"), "dump_id", "seq")
-     .write.mode("append").parquet(root + "/progress"))
-    return spark.read.schema(schema).parquet(folder + "/triples").select(*TRIPLE_KEY)
+    spark = changes.sparkSession
+    runs, folder = finished_runs(spark, root), new_run(root)
+    if runs:
+        seen = spark.read.schema(_DELIVERY).parquet(*[r["folder"] + "/deliveries" for r in runs])
+        changes = changes.join(seen.select("dump_id", "seq", "change_id").distinct(), ["dump_id", "seq", "change_id"], "left_anti")
+    columns = [c.split()[0] for c in _DELIVERY.split(", ")]
+    parse_changes(changes).select(columns).write.parquet(folder + "/deliveries")
+    new = spark.read.schema(_DELIVERY).parquet(folder + "/deliveries")
+    if not runs:
+        state = _merged(_loaded(base), _as_usable(first_deliveries(new)))
+    elif new.isEmpty():
+        return current_triples(spark, root)
+    else:
+        state = spark.read.schema(_STATE).parquet(runs[0]["folder"] + "/state")
+        applied = seen.groupBy("dump_id", "seq").agg(F.min("change_id").alias("applied"))
+        first = first_deliveries(new).join(applied, ["dump_id", "seq"], "left")
+        if first.where("change_id < applied").isEmpty():
+            state = _merged(state, _as_usable(first.where("applied is null")))
+        else:
+            state = _merged(state.where("in_base").withColumn("last", F.lit(None).cast("long")),
+                            _as_usable(first_deliveries(seen.unionByName(new))))
+    state.write.partitionBy("dump_id").parquet(folder + "/state")
+    (new.where("not usable").select("change_id", "dump_id", "seq", "op", "line", F.col("reject_reason").alias("reason"))
+     .write.parquet(folder + "/rejected"))
+    for name, report in (reports or {}).items():
+        report(_stored_triples(spark, folder)).write.parquet(f"{folder}/{name}")
+    finish_run(spark, root, runs, folder)
+    return _stored_triples(spark, folder)
+
+
+def _stored_triples(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_STATE).parquet(folder + "/state").where(_present()).select(*TRIPLE_KEY)
+
+
+def current_triples(spark: SparkSession, root: str) -> DataFrame:
+    """The current triples as the last run left them."""
+    return _stored_triples(spark, finished_runs(spark, root)[0]["folder"])
+
+
+def property_usage(current: DataFrame) -> DataFrame:
+    """Triples per property and dump of the current state."""
+    return current.groupBy("dump_id", F.col("p").alias("property")).agg(F.count(F.lit(1)).alias("triples"))

@@ -523,22 +523,26 @@ def stream_ingest_lines(spark, folder, root=None):
 
 def stream_apply_changesets(spark, folder, root=None):
     """Current triples after the change feed, read as a stream; ``root`` resumes an earlier run."""
-    from ..streaming.feeds import current_triples, track_changes
+    from ..streaming.feeds import track_changes
     root = root or scratch_path(spark, "changes")
-    track_changes(_stream_of(spark, folder, "changesets"), root + "/log", root + "/checkpoint")
-    return current_triples(_t(spark, folder), root + "/log")
+    track_changes(_stream_of(spark, folder, "changesets"), _t(spark, folder), root)
+    return CH.current_triples(spark, root)
 
 
 def stream_property_usage(spark, folder, root=None):
-    from ..streaming.feeds import property_usage
-    return property_usage(stream_apply_changesets(spark, folder, root))
+    """Triples per property after the change feed, as kept up to date by the stream."""
+    from ..streaming.feeds import track_changes, tracked_property_usage
+    root = root or scratch_path(spark, "changes")
+    track_changes(_stream_of(spark, folder, "changesets"), _t(spark, folder), root)
+    return tracked_property_usage(spark, root)
 
 
 def changes_per_hour(spark, folder, root=None):
-    from ..streaming.feeds import hourly_changes, latest_hourly
+    """Adds and deletes per dump and publication hour, counted as a stream."""
+    from ..streaming.feeds import hourly_changes, hourly_counts
     root = root or scratch_path(spark, "hourly")
-    hourly_changes(_stream_of(spark, folder, "changesets"), root + "/counts", root + "/checkpoint")
-    return latest_hourly(spark, root + "/counts")
+    hourly_changes(_stream_of(spark, folder, "changesets"), root)
+    return hourly_counts(spark, root)
 
 
 def predict_missing_types(spark, folder):

@@ -7,23 +7,21 @@ Design:
   each micro-batch.
 * Parsed statements and quarantined input go to Spark's file sink, which
   commits each micro-batch exactly once through its metadata log.
-* Every delivery of the change feed is parsed once and appended to a log, which also
-  holds the deliveries that cannot be applied.  Readers take the delivery with the
-  smallest ``change_id`` of each (dump_id, seq) and each triple's highest-``seq`` change, so
-  late, repeated and out-of-order changes give the same state as the batch job, and a
-  batch that is written again after a stop changes nothing.
+* Every micro-batch of the change feed brings stored tables up to date: the current
+  triples with their counts per property, and the counts per hour.  Late, repeated and
+  out-of-order changes give the same state as the batch job, and a batch that is repeated
+  after a stop changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.typed import epoch_micros, from_epoch_seconds
-from ..operators.changes import VALID_OPS, apply_usable, op_norm, parse_changes
-from ..operators.changes import first_deliveries as smallest_deliveries
-from ..operators.structure import TRIPLE_KEY
+from ..operators.changes import VALID_OPS, first_deliveries, op_norm, property_usage, update_current
+from ..operators.runs import finish_run, finished_runs, new_run
 from ..sources.ntriples import TRIPLE_COLUMNS, parse_lines
 
 
@@ -58,81 +56,85 @@ def ingest_lines(lines: DataFrame, out: str, quarantine: str, checkpoint: str) -
 
 # ------------------------------------------------------------- change feed
 
-def _batch_writer(path: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        # A batch that is written again repeats its rows, which readers allow for.
-        df.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
-    return write
+def track_changes(changes: DataFrame, base: DataFrame, root: str) -> None:
+    """Keep the current triples and their counts per property up to date as changes stream in.
 
-
-def first_deliveries(changes: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
-    """Keep the first delivery of every (dump_id, seq).
-
-    Without a horizon every key stays in the state store, which is exact for
-    any redelivery delay.  With ``dedupe_horizon`` (for example ``"7 days"``)
-    keys are forgotten once arrivals have moved that far past them, which
-    bounds the state when redeliveries are known to come within it.
+    Each micro-batch is a run of :func:`update_current`, which leaves out deliveries seen
+    before, so a batch that is repeated after a stop changes nothing.
     """
-    if dedupe_horizon is None:
-        return changes.dropDuplicates(["dump_id", "seq"])
-    # Watermarks need a zoned timestamp; the cast only orders arrivals.
-    return (changes.withColumn("_arrival", F.col("arrived_at").cast("timestamp"))
-            .withWatermark("_arrival", dedupe_horizon)
-            .dropDuplicatesWithinWatermark(["dump_id", "seq"]).drop("_arrival"))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        update_current(base, batch, root, {"property_usage": property_usage})
+    _run(changes.writeStream.foreachBatch(update), root + "/checkpoint")
+    if not finished_runs(base.sparkSession, root):
+        # No change came: the triples are current as loaded.
+        update_current(base, changes_like(base.sparkSession), root, {"property_usage": property_usage})
 
 
-def track_changes(changes: DataFrame, log: str, checkpoint: str) -> None:
-    """Append every delivery, parsed, to ``log`` as changes stream in."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (parse_changes(batch).select("change_id", "seq", "op", "line", F.col("op_norm"), *TRIPLE_KEY,
-                                     F.col("reject_reason").alias("reason"), "usable")
-         .write.mode("append").parquet(log))
-    _run(changes.writeStream.foreachBatch(write), checkpoint)
+def changes_like(spark: SparkSession) -> DataFrame:
+    """An empty change feed."""
+    return spark.createDataFrame([], "change_id long, dump_id long, seq long, op string, line string")
 
 
-def current_triples(base: DataFrame, log: str) -> DataFrame:
-    """Loaded triples with all changes applied that the log holds by now."""
-    logged = base.sparkSession.read.parquet(log).drop("op", "line", "reason").withColumnRenamed("op_norm", "op")
-    return apply_usable(base, smallest_deliveries(logged).where("usable"))
+def tracked_property_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per property as the last batch left them."""
+    return (spark.read.schema("dump_id long, property string, triples long")
+            .parquet(finished_runs(spark, root)[0]["folder"] + "/property_usage"))
 
 
-def rejected_deliveries(spark: SparkSession, log: str) -> DataFrame:
-    """Logged deliveries that cannot be applied, with a reason."""
-    return (spark.read.parquet(log).where("not usable")
-            .select("change_id", "dump_id", "seq", "op", "line", "reason").distinct())
+# --------------------------------------------------------- hourly change counts
 
+_OPEN = "dump_id long, seq long, change_id long, op string, window_start timestamp_ntz, in_time boolean"
+_COUNTS = "dump_id long, window_start timestamp_ntz, adds long, deletes long"
 
-def property_usage(current: DataFrame) -> DataFrame:
-    """Triples per property and dump of the current state."""
-    return current.groupBy("dump_id", F.col("p").alias("property")).agg(F.count(F.lit(1)).alias("triples"))
 
+def _hourly(deliveries: DataFrame) -> DataFrame:
+    """Adds and deletes per dump and hour of the changes that count."""
+    return deliveries.where("in_time").groupBy("dump_id", "window_start").agg(
+        F.count(F.when(F.col("op") == "add", 1)).alias("adds"), F.count(F.when(F.col("op") == "delete", 1)).alias("deletes"))
 
-# --------------------------------------------------------- hourly change counts
 
-def hourly_changes(changes: DataFrame, out: str, checkpoint: str, grace_hours: int = 2,
-                   dedupe_horizon: str | None = None) -> None:
-    """Adds and deletes per dump and publication hour.
+def hourly_changes(changes: DataFrame, root: str, grace_hours: int = 2) -> None:
+    """Adds and deletes per dump and publication hour, kept under ``root`` as changes stream in.
 
-    A change counts when its op is valid and it arrived at most
-    ``grace_hours`` after the end of its hour; later ones are dropped as late.
-    The rule is applied to each change's own arrival time, so the result does
-    not depend on how the stream is cut into micro-batches.
+    A change counts if its op is valid and it arrived at most ``grace_hours`` after the end of
+    its hour.  Of several deliveries of a change the one with the smallest ``change_id``
+    decides.  An hour stays open until a batch has been read whose arrivals lie beyond that
+    time; then its counts are final, and its changes leave the state.  What comes for a
+    closed hour later is late and dropped.
     """
-    c = first_deliveries(changes, dedupe_horizon).withColumn("op_n", op_norm())
-    c = c.where(F.col("op_n").isin(*VALID_OPS))
     # Whole hours since 1970 in UTC, whatever the session's zone is.
     start = from_epoch_seconds(F.floor(epoch_micros(F.col("published_at")) / 3_600_000_000).cast("long") * 3600)
-    c = c.withColumn("window_start", start)
-    c = c.where(F.col("arrived_at") <= F.col("window_start") + F.make_dt_interval(hours=F.lit(1 + grace_hours)))
-    counts = c.groupBy("dump_id", "window_start").agg(
-        F.sum((F.col("op_n") == "add").cast("long")).alias("adds"),
-        F.sum((F.col("op_n") == "delete").cast("long")).alias("deletes"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
-
-
-def latest_hourly(spark: SparkSession, out: str) -> DataFrame:
-    s = spark.read.parquet(out)
-    g = s.groupBy("dump_id", "window_start").agg(
-        F.max_by(F.struct("adds", "deletes"), "batch_id").alias("v"))
-    return g.select("dump_id", F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("v.adds").alias("adds"), F.col("v.deletes").alias("deletes"))
+
+    def closes(window: Column) -> Column:
+        return window + F.make_dt_interval(hours=F.lit(1 + grace_hours))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark, runs, folder = batch.sparkSession, finished_runs(batch.sparkSession, root), new_run(root)
+        if runs and runs[0]["batch"] >= batch_id:
+            return
+        op, until = op_norm(), runs[0]["seen_until"] if runs else None
+        new = batch.select("dump_id", "seq", "change_id", op.alias("op"), start.alias("window_start"), "arrived_at").select(
+            "*", (F.col("op").isin(*VALID_OPS) & (F.col("arrived_at") <= closes(F.col("window_start")))).alias("in_time"))
+        latest = new.agg(F.max("arrived_at")).first()[0]
+        new = new.drop("arrived_at")
+        if runs:
+            new = new.where(closes(F.col("window_start")) >= F.lit(until)) if until else new
+            new = new.unionByName(spark.read.schema(_OPEN).parquet(runs[0]["folder"] + "/open"))
+        until = max(t for t in (until, latest) if t is not None) if until or latest else None
+        first_deliveries(new).write.parquet(folder + "/state")
+        state = spark.read.schema(_OPEN).parquet(folder + "/state")
+        closed = closes(F.col("window_start")) < F.lit(until).cast("timestamp_ntz")
+        state.where(~F.coalesce(closed, F.lit(False))).write.parquet(folder + "/open")
+        _hourly(state.where(closed)).write.parquet(folder + "/closed")
+        finish_run(spark, root, runs, folder, batch_id, until)
+
+    _run(changes.writeStream.foreachBatch(update), root + "/checkpoint")
+
+
+def hourly_counts(spark: SparkSession, root: str, closed_only: bool = False) -> DataFrame:
+    """Counts of all hours with a counted change: the closed ones, and the open ones as they stand."""
+    runs = finished_runs(spark, root)
+    if not runs:
+        return spark.createDataFrame([], _COUNTS)
+    counts = spark.read.schema(_COUNTS).parquet(*[r["folder"] + "/closed" for r in runs])
+    return counts if closed_only else counts.unionByName(_hourly(spark.read.schema(_OPEN).parquet(runs[0]["folder"] + "/open")))

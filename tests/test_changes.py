@@ -7,7 +7,7 @@ from lodlens.operators import changes as CH
 from lodlens.operators.structure import TRIPLE_KEY, normalized
 from lodlens.plans import jobs
 from lodlens.session import scratch_path
-from lodlens.streaming.feeds import rejected_deliveries
+from lodlens.streaming.feeds import hourly_counts
 
 from .conftest import data_dir
 
@@ -121,6 +121,37 @@ def test_update_resumes_after_the_last_applied_change(spark):
     assert spark.read.parquet(root + "/*/rejected").count() == 2
 
 
+def test_changes_that_come_late_still_count(spark):
+    root = scratch_path(spark, "late")
+    for changes, want in (([], ["old"]), ([(3, 3, "add", "a"), (4, 4, "delete", "old")], ["a"]),
+                          # Older changes of the same triples, and one of another triple, come only now.
+                          ([(5, 1, "delete", "a"), (6, 2, "add", "old"), (7, 2, "add", "x"), (8, 0, "add", "b")], ["a", "b"]),
+                          # A delivery with a smaller id replaces the one that added "b".
+                          ([(1, 0, "add", "c")], ["a", "c"]), ([(1, 0, "add", "c")], ["a", "c"])):
+        got = CH.update_current(_base(spark), _feed(spark, changes), root)
+        assert sorted(r.o for r in got.collect()) == want
+
+
+def test_hours_close_and_the_smallest_delivery_decides(spark):
+    folder, root = scratch_path(spark, "feed"), scratch_path(spark, "hours")
+
+    def after(rows):
+        """Changes (change_id, seq, op, hour published, hour arrived) come in; returns all hours and the closed ones."""
+        spark.createDataFrame([(i, 1, seq, op, "", float(p), float(a)) for i, seq, op, p, a in rows],
+                              "change_id long, dump_id long, seq long, op string, line string, p double, a double").withColumns(
+            {"published_at": F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, p * 3600)"),
+             "arrived_at": F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, a * 3600)")}
+        ).drop("p", "a").coalesce(1).write.mode("append").parquet(folder + "/changesets.parquet")
+        for _ in range(2):
+            counts = jobs.changes_per_hour(spark, folder, root)
+        return ([{r.window_start.hour: (r.adds, r.deletes) for r in df.collect()} for df in (counts, hourly_counts(spark, root, True))])
+
+    # Change 2 was delivered twice: the larger id came first, and late.
+    assert after([(9, 2, "add", 0.5, 3.5), (2, 2, "add", 0.5, 0.6), (3, 3, " Delete", 0.7, 3.0), (4, 4, "move", 0.7, 0.7)]) == [{0: (1, 1)}] * 2
+    assert after([(12, 5, "add", 1.5, 3.6), (13, 6, "add", 0.1, 0.2)]) == [{0: (1, 1), 1: (1, 0)}, {0: (1, 1)}]
+    assert after([(11, 5, "delete", 1.5, 3.7), (14, 7, "add", 3.0, 9.0)]) == [{0: (1, 1), 1: (0, 1)}] * 2
+
+
 def test_history_periods(spark):
     changes = [(1, 1, "add", "old"), (2, 2, "delete", "old"), (3, 3, "delete", "old"), (4, 4, "add", "old"),
                (5, 5, "add", "new"), (9, 6, "add", "other"), (8, 6, "delete", "old")]
@@ -142,7 +173,9 @@ def test_stream_resumes_and_takes_the_smallest_delivery(spark):
         _feed(spark, changes).repartition(2).write.mode("append").parquet(folder + "/changesets.parquet")
         for _ in range(2):
             assert sorted(r.o for r in jobs.stream_apply_changesets(spark, folder, root).collect()) == want
-    assert rejected_deliveries(spark, root + "/log").count() == 1
+        usage = jobs.stream_property_usage(spark, folder, root).collect()
+        assert [tuple(r) for r in usage] == [(1, "http://e/p", len(want))]
+    assert spark.read.parquet(root + "/*/rejected").count() == 1
 
 
 def test_profile_diff_after_changes_equals_cellwise_comparison(spark):

@@ -173,3 +173,11 @@ def test_escaped_terms_beside_their_text(spark):
     assert {tuple(r) for r in escaped_terms(lines).collect()} == {
         (1, r"<http://e/\u0041>", "iri", "http://e/A", 1), (1, r'"a\\u0041\t"@EN', "literal", "a\\u0041\t", 1),
         (1, r'"\u0042"', "literal", "B", 2)}
+
+
+def test_loads_without_any_statement(spark, tmp_path):
+    from lodlens.plans import jobs
+    lines = spark.createDataFrame([(1, 7, "f.nt", 1, "# only a comment")], "line_id long, dump_id long, file_name string, line_no long, line string")
+    lines.write.parquet(str(tmp_path / "nt_lines.parquet"))
+    for job in (jobs.load_ntriples, jobs.stream_ingest_lines):
+        assert job(spark, str(tmp_path)).count() == 0
