@@ -140,13 +140,17 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", h
         .mapInArrow(_measure, _MEASURES)
         .withColumn("row_id", F.monotonically_increasing_id()), "line-measures")
     named = measured.withColumn("host", F.coalesce("host", F.lit("")))
-    prints = named.select("row_id", "host", F.explode(F.array_distinct("prints")).alias("print"))
-    widely_shared = prints.groupBy("host", "print").agg(F.count("*").alias("documents")).where(
+    # A print and its host travel as one number; the same step takes the host out again.
+    own_host = F.xxhash64("host")
+    prints = named.select("row_id", own_host.alias("key"), F.explode(F.array_distinct("prints")).alias("print")).select(
+        "row_id", F.col("print").bitwiseXOR(F.col("key")).alias("print"))
+    widely_shared = prints.groupBy("print").agg(F.count("*").alias("documents")).where(
         F.col("documents") > max_line_documents)
-    wide = (prints.join(widely_shared, ["host", "print"], "left_semi")
+    wide = (prints.join(widely_shared, "print", "left_semi")
             .groupBy("row_id").agg(F.collect_list("print").alias("wide")))
     shared = stored(
         named.select("row_id", "host", "lines", "line_words", "prints").join(wide, "row_id")
+        .withColumn("wide", F.transform("wide", lambda p: p.bitwiseXOR(own_host)))
         .mapInArrow(_tell_apart, "row_id long, host string, own long, lines array<long>, line_words array<int>"),
         "shared-lines")
     lines = shared.select("row_id", "host", "own", F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select(
