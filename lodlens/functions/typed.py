@@ -16,11 +16,17 @@ _INTEGER_RE = r"^[+-]?[0-9]+$"
 _DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _FLOAT_RE = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?INF)$"
 _BOOLEAN_RE = r"^(true|false|1|0)$"
-_ZONE = r"(Z|[+-](?:0[0-9]|1[0-4]):[0-5][0-9])?"
+_ZONE = r"(Z|[+-](?:(?:0[0-9]|1[0-3]):[0-5][0-9]|14:00))?"
 _DATE_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _ZONE + "$"
 _DATETIME_RE = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([01][0-9]|2[0-3]):([0-5][0-9]):"
                 r"([0-5][0-9])(\.[0-9]+)?" + _ZONE + "$")
 
+# Lexical forms also allow years before 0 and after 9999, and midnight at the end of a day.
+_DAY = r"^(-?)(?:[1-9][0-9]*)?([0-9]{4})-([0-9]{2})-([0-9]{2})"
+_END_OF_DAY = r"T24:00:00(\.0+)?"
+_ANY_DATE_RE = _DAY + _ZONE + "$"
+_ANY_DATETIME_RE = (_DAY + r"(?:T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?|" + _END_OF_DAY + ")" + _ZONE + "$")
+
 INTEGER_TYPES = [V.XSD + k for k in V.XSD_INTEGER_RANGES]
 NUMERIC_TYPES = INTEGER_TYPES + [V.XSD_DECIMAL, *V.XSD_FLOATS]
 TIME_TYPES = [V.XSD_DATE, V.XSD_DATETIME]
@@ -62,8 +68,16 @@ def lexical_ok(text: Column, dt: Column) -> Column:
             .when(dt == V.XSD_DECIMAL, text.rlike(_DECIMAL_RE))
             .when(dt.isin(*V.XSD_FLOATS), text.rlike(_FLOAT_RE))
             .when(dt == V.XSD_BOOLEAN, text.rlike(_BOOLEAN_RE))
-            .when(dt == V.XSD_DATE, _date_value(text).isNotNull())
-            .when(dt == V.XSD_DATETIME, _datetime_value(text).isNotNull()))
+            .when(dt == V.XSD_DATE, text.rlike(_ANY_DATE_RE) & _day_exists(text))
+            .when(dt == V.XSD_DATETIME, text.rlike(_ANY_DATETIME_RE) & _day_exists(text)))
+
+
+def _day_exists(text: Column) -> Column:
+    """Whether the calendar has the day that ``text`` begins with, in any year.  Years repeat every 400."""
+    def g(i):
+        return F.regexp_extract(text, _DAY, i).try_cast("int")
+    year = F.when(text.startswith("-"), -g(2)).otherwise(g(2))
+    return F.try_make_timestamp_ntz(F.pmod(year, F.lit(400)) + 2000, g(3), g(4), F.lit(0), F.lit(0), F.lit(0)).isNotNull()
 
 
 def _zone_seconds(zone: Column) -> Column:
@@ -86,12 +100,16 @@ def _date_value(text: Column) -> Column:
 
 
 def _datetime_value(text: Column) -> Column:
+    ends_day = text.rlike(_END_OF_DAY)
+    text = F.when(ends_day, F.regexp_replace(text, _END_OF_DAY, "T00:00:00")).otherwise(text)
+
     def g(i):
         return F.regexp_extract(text, _DATETIME_RE, i)
     frac = F.rpad(F.substring(g(7), 2, 6), 6, "0")
     secs = F.concat(g(6), F.lit("."), frac).try_cast("decimal(8,6)")
     local = F.try_make_timestamp_ntz(g(1).cast("int"), g(2).cast("int"), g(3).cast("int"),
                                      g(4).cast("int"), g(5).cast("int"), secs)
+    local = local + F.make_dt_interval(days=F.when(ends_day, 1).otherwise(0))
     return F.when(text.rlike(_DATETIME_RE), _to_utc(local, g(8)))
 
 
@@ -138,7 +156,11 @@ def mean_time(ts: Column) -> Column:
     The sum is a decimal and the division is one of integers, so no rounding
     can reach the next or previous second.
     """
-    total = F.sum(epoch_micros(ts).cast("decimal(20,0)"))
-    count = (F.count(ts) * 1_000_000).cast("decimal(38,0)")
+    return mean_from_micros(F.sum(epoch_micros(ts).cast("decimal(20,0)")), F.count(ts))
+
+
+def mean_from_micros(total: Column, times: Column) -> Column:
+    """Mean of ``times`` times whose microseconds since 1970 add up to ``total``; null if there are none."""
+    count = F.nullif(times * 1_000_000, F.lit(0)).cast("decimal(38,0)")
     whole = F.call_function("div", total, count)
     return from_epoch_seconds(whole - F.when(total % count < 0, 1).otherwise(0))

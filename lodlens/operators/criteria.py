@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import vocab as V
@@ -38,19 +38,20 @@ def _LITERAL():
 
 # ---------------------------------------------------------------- shared passes
 
+def triple_counts() -> dict[str, Column]:
+    """Conditional counts per dump, by name."""
+    return {
+        "triples": F.count(F.lit(1)), "iri_subjects": count_if(_S_IRI()), "iri_objects": count_if(_O_IRI()),
+        "literals": count_if(_LITERAL()), "blank_subjects": count_if(F.col("s_kind") == "bnode"),
+        "blank_objects": count_if(F.col("o_kind") == "bnode"), "subclass_triples": count_if(F.col("p") == V.RDFS_SUBCLASSOF),
+        "same_as_triples": count_if(F.col("p") == V.OWL_SAMEAS), "type_triples": count_if(_TYPE()),
+        "label_triples": count_if(F.col("p") == V.RDFS_LABEL)}
+
+
 def _dump_counts(t: DataFrame, by: Sequence[str]) -> DataFrame:
     """Conditional counts and means per dump; no distinct counts, so no row expansion."""
     return t.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("triples"),
-        count_if(_S_IRI()).alias("iri_subjects"),
-        count_if(_O_IRI()).alias("iri_objects"),
-        count_if(_LITERAL()).alias("literals"),
-        count_if(F.col("s_kind") == "bnode").alias("blank_subjects"),
-        count_if(F.col("o_kind") == "bnode").alias("blank_objects"),
-        count_if(F.col("p") == V.RDFS_SUBCLASSOF).alias("subclass_triples"),
-        count_if(F.col("p") == V.OWL_SAMEAS).alias("same_as_triples"),
-        count_if(_TYPE()).alias("type_triples"),
-        count_if(F.col("p") == V.RDFS_LABEL).alias("label_triples"),
+        *[count.alias(name) for name, count in triple_counts().items()],
         F.avg(F.when(_LITERAL() & (F.col("o_datatype") == V.XSD_STRING), F.length("o"))).alias("typed_string_length"),
         F.avg(F.when(_LITERAL() & F.col("o_datatype").isNull(), F.length("o"))).alias("untyped_string_length"),
     )

@@ -19,17 +19,24 @@ from ..operators import graph as G
 from ..operators import hierarchy as H
 from ..operators import lines as L
 from ..operators import linking as LK
+from ..operators import patterns as PT
 from ..operators import search as SE
 from ..operators import structure as S
 from ..operators import tables as TB
+from ..operators import triangles as TR
 from ..session import cut_lineage, scratch_path
 from ..sources import files as IO
 from ..sources import mapping as M
 from ..sources import tables as T
+from . import incremental as IN
 from . import profile as P
 from . import void as VD
 
 
+#: The vocabulary that all dumps of the catalog share.
+CORE = "http://vocab.example.org/core#"
+
+
 def _t(spark, folder):
     return T.triples(spark, folder)
 
@@ -175,6 +182,16 @@ def profile_all_criteria(spark, folder):
     return spark.read.schema(table.schema).parquet(out).select(table.columns)
 
 
+def incremental_profile(spark, folder, root=None):
+    """All 32 criteria of the dumps delivered as lines, from one stored summary per source file.
+
+    With the ``root`` of an earlier run, only files that came since are read.
+    """
+    root = root or scratch_path(spark, "summaries")
+    IN.summarize_files(T.nt_lines(spark, folder), root)
+    return P.filled(IN.profile_from_summaries(spark, root))
+
+
 def void_summary(spark, folder):
     return VD.void_summary(_t(spark, folder))
 
@@ -380,6 +397,28 @@ def link_components(spark, folder):
     return G.link_components(_t(spark, folder))
 
 
+def link_triangles(spark, folder):
+    return TR.link_triangles(_t(spark, folder))
+
+
+#: Searches that join several statements, by name; each variable is a result column.
+SEARCHES = {
+    "star": [("?a", V.RDF_TYPE, "?b"), ("?a", CORE + "homepage", "?c"), ("?a", CORE + "address", "?d")],
+    "class": [("?a", CORE + "related", "?b"), ("?a", V.RDF_TYPE, "?c"), ("?b", V.RDF_TYPE, "?c")],
+    "parts": [("?c", CORE + "hasPart", "?a"), ("?c", CORE + "hasPart", "?b"), ("?a", CORE + "related", "?b")],
+}
+
+
+def search_graph(spark, folder):
+    """The texts that answer each of ``SEARCHES``, over loaded and curated triples."""
+    t, parts = _all_triples(spark, folder), []
+    for name, patterns in SEARCHES.items():
+        found = PT.search_graph(t, patterns)
+        texts = [(F.col(c)["text"] if c in found.columns else F.lit(None)).cast("string").alias(c) for c in "abcd"]
+        parts.append(found.select(F.lit(name).alias("search"), "dump_id", *texts).distinct())
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def entity_pagerank(spark, folder):
     return G.entity_pagerank(_t(spark, folder))
 
@@ -438,10 +477,6 @@ def _all_triples(spark, folder):
     return t.unionByName(T.read_table(spark, folder, "curated_triples").select(t.columns))
 
 
-#: Properties by which curated records can be told apart.
-CORE = "http://vocab.example.org/core#"
-
-
 def suggest_sameas_links(spark, folder):
     """Curated records of different dumps that seem to describe the same thing but aren't linked."""
     return LK.suggest_links(T.read_table(spark, folder, "curated_triples"),

@@ -90,9 +90,12 @@ def class_instances(t: DataFrame, by: Sequence[str] = BY) -> DataFrame:
             .agg(F.count_distinct("s").alias("entities")))
 
 
-def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100):
+def criteria_frames(t: DataFrame | None, by: Sequence[str] = BY, top: int | None = 100,
+                    passes: dict[str, DataFrame] | None = None):
     """Builders of each criterion, in the shape of its standalone operator, from shared passes.
 
+    ``passes`` that are known already, by name, aren't computed from ``t``.
+
     Returns the builders by name and ``prepare(names)``, which computes the
     passes those criteria read ahead of time.
 
@@ -103,8 +106,9 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
     builders = {
         "srol": C.subject_rollup, "orol": C.object_rollup, "scal": C.dump_scalars,
         "prop": lambda t, k: C.property_pass(t, k, get("srol"), get("orol")),
-        "vals": C.property_values, "hist": histogram_pass, "inst": class_instances,
+        "vals": C.property_values, "hist": histogram_pass, "inst": class_instances, "ents": C.distinct_entities,
         "hdep": lambda t, k: hierarchy_depths(t, [V.RDFS_SUBCLASSOF, V.RDFS_SUBPROPERTYOF], k)}
+    builders |= {name: lambda t, k, df=df: df for name, df in (passes or {}).items()}
     made: dict[str, DataFrame] = {}
 
     def build(name: str) -> DataFrame:
@@ -172,7 +176,7 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
         "triple_count": lambda: s("triples"),
         "entities_mentioned": lambda: scal.select(*keys, (F.col("iri_subjects") + F.col("triples")
                                                   + F.col("iri_objects")).alias("mentions")),
-        "distinct_entities": lambda: C.distinct_entities(t, keys),
+        "distinct_entities": lambda: get("ents"),
         "literal_count": lambda: s("literals"),
         "blank_subjects": lambda: s("blank_subjects"),
         "blank_objects": lambda: s("blank_objects"),
@@ -204,6 +208,7 @@ def criteria_frames(t: DataFrame, by: Sequence[str] = BY, top: int | None = 100)
 
 # Passes each criterion reads; criteria not listed are computed on their own.
 _PASSES = {
+    "distinct_entities": ("ents",),
     **{n: ("scal",) for n in (
         "subclass_usage", "triple_count", "entities_mentioned", "literal_count", "blank_subjects",
         "blank_objects", "typed_string_length", "untyped_string_length", "typed_subjects",
@@ -257,10 +262,10 @@ def melt(name: str, df: DataFrame, by: Sequence[str] = BY) -> DataFrame:
                      F.inline(F.array(*items))).select(*by, *LONG_COLUMNS)
 
 
-def profile(t: DataFrame, by: Sequence[str] = BY, criteria: Sequence[str] | None = None,
-            top: int | None = 100) -> DataFrame:
-    """All (or the selected) criteria in one long table."""
-    frames, prepare = criteria_frames(t, by, top)
+def profile(t: DataFrame | None, by: Sequence[str] = BY, criteria: Sequence[str] | None = None,
+            top: int | None = 100, passes: dict[str, DataFrame] | None = None) -> DataFrame:
+    """All (or the selected) criteria in one long table; known ``passes`` take the place of ``t``."""
+    frames, prepare = criteria_frames(t, by, top, passes)
     names = list(criteria) if criteria is not None else CRITERIA
     prepare(names)
     return reduce(DataFrame.unionByName, [melt(n, frames[n](), by) for n in names])

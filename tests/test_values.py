@@ -5,10 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from lodlens.functions.typed import mean_time
+from lodlens.functions.typed import mean_time, typed_values
 from lodlens.operators import graph as G
 from lodlens.operators.predict import predict_types, subject_features, subject_labels
-from lodlens.operators.structure import links_between_dumps, property_value_kinds
+from lodlens.operators.structure import invalid_typed_literals, links_between_dumps, property_value_kinds
 from lodlens.plans import jobs
 from lodlens.sources.ntriples import parse_lines
 from lodlens.sources.tables import read_table
@@ -104,3 +104,22 @@ def test_hours_do_not_follow_the_session_zone(spark):
         assert {tuple(r) for r in jobs.changes_per_hour(spark, data_dir("sf0.001")).collect()} == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_invalid_typed_literals(spark):
+    cases = {
+        "date": {"2024-02-29": 1, "2023-02-29": 0, "-0004-02-29": 1, "12024-02-29": 1, "012024-01-01": 0, "2024-01-01+14:00": 1,
+                 "2024-01-01+14:30": 0, "2024-01-01-13:59": 1, " 2024-01-01\n": 1, "2024-1-1": 0},
+        "dateTime": {"2024-01-31T24:00:00Z": 1, "2024-01-31T24:00:01": 0, "2024-01-31T24:00:00.00": 1, "2024-04-31T00:00:00": 0,
+                     "99999-12-31T23:59:59.9999999-00:30": 1, "2024-01-01T23:59:60": 0, "2024-01-01": 0},
+        "integer": {"+01": 1, "1.0": 0, "": 0}, "byte": {"127": 1, "128": 0}, "boolean": {"true": 1, "TRUE": 0},
+        "decimal": {".5": 1, "NaN": 0}, "double": {"1e400": 1, "INF": 1, "1d": 0}, "duration": {"x": 1}}
+    rows = [(1, "s", "iri", f"p{i}", text, "literal", XSD + kind, None)
+            for i, (kind, texts) in enumerate(cases.items()) for text in texts]
+    got = {r.datatype[len(XSD):]: (r.invalid, r.checked) for r in invalid_typed_literals(spark.createDataFrame(rows, TRIPLE)).collect()}
+    assert got == {kind: (list(texts.values()).count(0), len(texts)) for kind, texts in cases.items() if 0 in texts.values()}
+
+
+def test_end_of_day_is_the_next_midnight(spark):
+    rows = [(1, "s", "iri", "p", "2024-01-31T24:00:00+01:00", "literal", XSD + "dateTime", None)]
+    assert typed_values(spark.createDataFrame(rows, TRIPLE)).first().o_time == dt.datetime(2024, 1, 31, 23)
