@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import zlib
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
     def check(batches):
         for batch in batches:
-            sums = [zlib.crc32(ids.values.to_numpy().astype("<i4").tobytes()) for ids in batch["ids"]]
+            ids = batch["ids"]
+            data = memoryview(ids.flatten().to_numpy().astype("<i4", copy=False)).cast("B")
+            ends = (4 * np.cumsum(pa.compute.list_value_length(ids).to_numpy(), dtype=np.int64)).tolist()
+            sums = [zlib.crc32(data[start:end]) for start, end in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(sums, pa.int64()) if c == "ids_crc32" else batch[c] for c in columns], columns)
 
