@@ -101,12 +101,12 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, doc_id: str = "doc_id", tex
 
 
 def decode_ids(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``encoded`` (doc_id, ids) with the text of each row."""
-    own = F.broadcast(pieces.select("id", "hex"))
-    texts = (encoded.distinct().select("doc_id", F.xxhash64("ids").alias("ids_key"), F.posexplode("ids").alias("place", "id"))
-             .join(own, "id").groupBy("doc_id", "ids_key")
-             .agg(F.sort_array(F.collect_list(F.struct("place", "hex"))).alias("pieces"))
-             .select("doc_id", "ids_key", F.decode(F.unhex(F.array_join("pieces.hex", "")), "UTF-8").alias("text")))
-    return (encoded.select("doc_id", "ids", F.xxhash64("ids").alias("ids_key"))
-            .join(texts, ["doc_id", "ids_key"], "left")
-            .select("doc_id", "ids", F.coalesce(F.regexp_replace("text", "^ ", ""), F.lit("")).alias("text")))
+    """``encoded`` (doc_id, ids) with the text of each row.
+
+    The piece table has the fixed size of the vocabulary, so it is one constant that each
+    row looks its ids up in.
+    """
+    known = {r["id"]: r["hex"] for r in pieces.select("id", "hex").collect()}
+    table = F.split(F.lit(",".join(known.get(i, "") for i in range(max(known) + 1))), ",")
+    code = F.array_join(F.transform("ids", lambda i: F.get(table, i)), "")
+    return encoded.select("doc_id", "ids", F.regexp_replace(F.decode(F.unhex(code), "UTF-8"), "^ ", "").alias("text"))
