@@ -17,6 +17,7 @@ from ..operators import changes as CH
 from ..operators import criteria as C
 from ..operators import graph as G
 from ..operators import hierarchy as H
+from ..operators import keys as K
 from ..operators import lines as L
 from ..operators import linking as LK
 from ..operators import patterns as PT
@@ -497,6 +498,11 @@ def class_tables(spark, folder):
     return TB.table_cells(spark, out)
 
 
+def discover_keys(spark, folder):
+    """Minimal keys of every class in the loaded and curated triples."""
+    return K.discover_keys(_all_triples(spark, folder))
+
+
 def release_diff(spark, folder):
     return CH.release_diff(_t(spark, folder), T.changesets(spark, folder))
 
