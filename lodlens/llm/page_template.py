@@ -58,16 +58,27 @@ _ENDED_BY = {"li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}
              "th": {"p", "td", "th"}, "tr": {"p", "td", "th", "tr"}, "option": {"option"}}
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - 2**63
+
+
+def _text_token(path: int, text: int) -> int:
+    return _hash(f"{path}\n{text}")
+
+
+_ROOT = _hash("")
+
+
 class Page:
     """Containers of a page and its blocks of text in page order.
 
-    ``names`` holds each container's path, ``parents`` the container around it, ``elements``
-    its element and ``apart`` whether it or one around it is no part of an article.  A block
-    is (container, text, characters in links).
+    ``paths`` holds a hash of each container's path, ``parents`` the container around it,
+    ``elements`` its element and ``apart`` whether it or one around it is no part of an
+    article.  A block is (container, text, characters in links).
     """
 
     def __init__(self, html: str):
-        self.names, self.parents, self.apart, self.elements, self.blocks = [""], [0], [False], [""], []
+        self.paths, self.parents, self.apart, self.elements, self.blocks = [_ROOT], [0], [False], [""], []
         self._text, self._linked, self._link = [], 0, False
         # Open containers and, inside them, open elements whose text is left out: (element, container, left out).
         self._open = [("", 0, False)]
@@ -129,11 +140,11 @@ class Page:
                 self._open.append((name, inside, True))
             return
         self._link = False
-        self.names.append(f"{self.names[inside]}>{label}")
+        self.paths.append(_hash(f"{self.paths[inside]}>{label}"))
         self.parents.append(inside)
         self.elements.append(name)
         self.apart.append(self.apart[inside] or (marked and name not in ("html", "body")))
-        self._open.append((name, len(self.names) - 1, hidden))
+        self._open.append((name, len(self.paths) - 1, hidden))
 
     def _end_block(self) -> None:
         if self._text:
@@ -143,9 +154,8 @@ class Page:
             self._text, self._linked = [], 0
 
     def main_text(self, weights: dict[int, float], fixed: set[int]) -> str:
-        """The article's blocks.  ``weights``: free text of each container name's hash; ``fixed``: template texts."""
-        ids = [_hash(name) for name in self.names]
-        own = self.own_texts()
+        """The article's blocks.  ``weights``: free text of the containers by path; ``fixed``: template texts."""
+        ids, own = self.paths, self.own_texts()
         # Text on this page only counts where the host's template does not know the container.
         worth = [0.0 if apart else weights.get(i, float(free)) for i, apart, (free, _) in zip(ids, self.apart, own)]
         if not any(worth):
@@ -165,22 +175,18 @@ class Page:
         inside = [False] * len(ids)
         for c in range(len(ids)):
             inside[c] = ids[c] == ids[region] or (c > 0 and inside[self.parents[c]])
-        boxes = {c for c, (_, text) in enumerate(own) if ids[c] != ids[region] and _hash(f"{self.names[c]}\n{text}") in fixed}
+        boxes = {c for c, (_, text) in enumerate(own) if ids[c] != ids[region] and _text_token(ids[c], text) in fixed}
         return "\n\n".join(text for c, text, _ in self.blocks if inside[c] and not self.apart[c] and c not in boxes)
 
     def own_texts(self) -> list[tuple[int, int]]:
         """Each container's characters outside links, and a hash of its direct text."""
-        free, held = [0] * len(self.names), [[] for _ in self.names]
+        free, held = [0] * len(self.paths), [[] for _ in self.paths]
         for c, text, linked in self.blocks:
             free[c] += max(len(text) - linked, 0)
             held[c].append(text)
         return [(n, _hash("\n".join(h)) if h else 0) for n, h in zip(free, held)]
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - 2**63
-
-
 def page_tokens(pages: DataFrame) -> DataFrame:
     """Tokens of every page: (host, token, around, is_text, times, free, page)."""
 
@@ -191,11 +197,10 @@ def page_tokens(pages: DataFrame) -> DataFrame:
                 for host, html in zip(batch["host"].slice(first, n).to_pylist(), batch["html"].slice(first, n)):
                     page = Page(html.as_py() or "")
                     found: dict[tuple, list] = {}
-                    for name, parent, apart, (free, text) in zip(page.names, page.parents, page.apart, page.own_texts()):
-                        own = _hash(name)
+                    for own, parent, apart, (free, text) in zip(page.paths, page.parents, page.apart, page.own_texts()):
                         # Free text of menus and the like can't make them the article.
-                        for key, worth in (((own, _hash(page.names[parent]), False), 0 if apart else free),
-                                           ((_hash(f"{name}\n{text}"), own, True), 0)):
+                        for key, worth in (((own, page.paths[parent], False), 0 if apart else free),
+                                           ((_text_token(own, text), own, True), 0)):
                             if key[2] and not text:
                                 continue
                             entry = found.setdefault(key, [0, 0])
@@ -224,7 +229,6 @@ def host_templates(pages: DataFrame, support: int = 3, share: float = 0.01) -> D
                  # Each different page sets one of 64 bits, so the bits set are at most the pages that differ.
                  F.bit_count(F.bit_or(F.expr("shiftleft(1L, cast(page & 63 as int))"))).alias("differing")))
     # The outermost token stands once on every page, so it has the host's number of pages.
-    root = _hash("")
     seen = stored(seen.where((F.col("differing") >= support) | ~F.col("is_text")), "page-tokens")
     tokens = seen.withColumn("class", F.xxhash64("pages", "times", "vector"))
     outer = tokens.where("not is_text").select("host", F.col("token").alias("around"), F.col("class").alias("outer"))
@@ -233,7 +237,7 @@ def host_templates(pages: DataFrame, support: int = 3, share: float = 0.01) -> D
     beyond = F.when(F.col("outer") != F.col("class"), F.col("outer"))
     valid = (nested.withColumns({"low": F.min(beyond).over(one_class), "high": F.max(beyond).over(one_class)})
              .where("low is null or low = high"))
-    total = tokens.where((F.col("token") == root) & ~F.col("is_text")).select("host", F.col("pages").alias("all_pages"))
+    total = tokens.where((F.col("token") == _ROOT) & ~F.col("is_text")).select("host", F.col("pages").alias("all_pages"))
     return (valid.join(total, "host").where((F.col("pages") >= share * F.col("all_pages")))
             .groupBy("host").agg(
                 F.collect_list(F.when(~F.col("is_text"), F.struct("token", (F.col("free") / F.col("pages")).alias("free")))).alias("containers"),

@@ -91,10 +91,11 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, doc_id: str = "doc_id", tex
     marked = F.concat(F.lit(_SPACE), F.translate(F.col(text), " ", _SPACE))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"),
                        F.when(F.length(text) > 0, marked).alias("marked"))
-    words = rows.dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", F.posexplode(
+    words = rows.select("doc_id", "text_key", F.posexplode(
         F.regexp_extract_all("marked", F.lit(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+"), F.lit(0))).alias("place", "word"))
     ids = (words.join(segment_words(words, pieces), "word")
-           .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("words"))
+           # A set, as repeated rows bring their words once each.
+           .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("words"))
            .select("doc_id", "text_key", F.flatten(F.col("words.ids")).alias("ids")))
     return (rows.select("doc_id", "text_key").join(ids, ["doc_id", "text_key"], "left")
             .select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")))

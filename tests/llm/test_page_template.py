@@ -82,4 +82,5 @@ def test_broken_markup():
     assert text("<div><p>a</i></b></div></div><p>b<script>x") == "a\n\nb"
     assert text('<p title="a > b">c</p><a href="open>d</a> e') == "c\n\nd e"
     assert text("<table><tr><td>a<td>b<tr><td>c</table>") == "a\n\nb\n\nc"
+    assert text("<div>" * 20_000 + "deep") == "deep"
     assert text("") == text("<!-- open") == text("<nav>menu</nav>") == ""
