@@ -49,15 +49,6 @@ def value_kind() -> Column:
             .otherwise(F.lit("plain")))
 
 
-def with_namespaces(t):
-    """Add s_ns, p_ns and o_ns; null for terms that are not IRIs."""
-    return t.select(
-        "*",
-        F.when(F.col("s_kind") == "iri", namespace_of("s")).alias("s_ns"),
-        namespace_of("p").alias("p_ns"),
-        F.when(F.col("o_kind") == "iri", namespace_of("o")).alias("o_ns"))
-
-
 # Escape tokens: \uXXXX, \UXXXXXXXX, a single-character escape, or a run of
 # plain text.  Possessive run so long literals do not recurse in the regex.
 _TOKEN_RE = r"(?s)(\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\.|[^\\]++)"

@@ -26,8 +26,3 @@ def top_k(counts: DataFrame, by: Sequence[str], key: str, measure: str,
     w = Window.partitionBy(*by).orderBy(F.col(measure).desc(), F.col(key).asc())
     ranked = counts.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k) if k is not None else ranked
-
-
-def all_groups(t: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group present in ``t``."""
-    return t.select(*by).distinct()

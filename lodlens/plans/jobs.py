@@ -25,6 +25,7 @@ from ..operators import search as SE
 from ..operators import structure as S
 from ..operators import tables as TB
 from ..operators import triangles as TR
+from ..operators import validation as VA
 from ..session import cut_lineage, scratch_path
 from ..sources import files as IO
 from ..sources import mapping as M
@@ -503,6 +504,19 @@ def discover_keys(spark, folder):
     return K.discover_keys(_all_triples(spark, folder))
 
 
+#: What every publisher's instances should keep to.
+RULES = [
+    VA.Rule("required", V.RDFS_LABEL, "required"), VA.Rule("single", CORE + "code", "single"),
+    VA.Rule("language", V.RDFS_LABEL, "language"), VA.Rule("date", CORE + "date", "date"),
+    VA.Rule("described", CORE + "related", "described"),
+]
+
+
+def validate_dumps(spark, folder):
+    """Every violation of ``RULES`` in the loaded and curated triples."""
+    return VA.violations(_all_triples(spark, folder), RULES)
+
+
 def release_diff(spark, folder):
     return CH.release_diff(_t(spark, folder), T.changesets(spark, folder))
 

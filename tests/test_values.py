@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodlens.functions.typed import mean_time, typed_values
 from lodlens.operators import graph as G
+from lodlens.operators.criteria import time_range_per_property
 from lodlens.operators.predict import predict_types, subject_features, subject_labels
 from lodlens.operators.structure import invalid_typed_literals, links_between_dumps, property_value_kinds
 from lodlens.plans import jobs
@@ -75,7 +76,7 @@ def test_class_specific_properties_beat_the_most_frequent_class(spark):
     assert all(r.predicted_class == f"u:{'ABB'[int(r.s[2:]) % 3] if int(r.s[2:]) % 2 else 'B'}" for r in got)
 
 
-def test_every_criterion_is_in_the_description(spark):
+def test_every_profile_cell_holds_one_value(spark):
     table = jobs.profile_all_criteria(spark, data_dir("sf0.001"))
     assert table.where("int(n is not null) + int(number is not null) + int(time is not null) != 1").count() == 0
 
@@ -123,3 +124,12 @@ def test_invalid_typed_literals(spark):
 def test_end_of_day_is_the_next_midnight(spark):
     rows = [(1, "s", "iri", "p", "2024-01-31T24:00:00+01:00", "literal", XSD + "dateTime", None)]
     assert typed_values(spark.createDataFrame(rows, TRIPLE)).first().o_time == dt.datetime(2024, 1, 31, 23)
+
+
+def test_time_range_per_property(spark):
+    def row(p, o, kind):
+        return (1, "s", "iri", p, o, "literal", XSD + kind, None)
+    rows = [row("a", "2024-01-02", "date"), row("a", "2024-01-01T12:00:00-14:00", "dateTime"), row("a", "never", "date"),
+            row("a", "7", "integer"), row("a", "-2.5", "decimal"), row("b", "NaN", "double"), row("c", "3", "integer")]
+    got = {r.property: tuple(r)[2:] for r in time_range_per_property(spark.createDataFrame(rows, TRIPLE)).collect()}
+    assert got == {"a": (-2.5, dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2, 2)), "c": (3.0, None, None)}
