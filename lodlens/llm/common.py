@@ -2,17 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from lodlens.session import stored
 
-from lodlens.session import scratch_path
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet into the cluster's shared folder and read it back.
-
-    Later passes read only the columns they need, and a lost executor costs no
-    recomputation.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -2,7 +2,9 @@
 
 Every pattern selects its triples first, with constants pushed into the scan.  The patterns
 are then joined on their shared variables, beginning with the one that matches the fewest
-triples and going on with the smallest one that shares a variable with those before it.
+triples.  The next one is always the pattern whose join has the fewest rows, counted exactly
+from how often each term occurs on both sides.  A small pattern can be a poor choice: joining
+the instances of a class with each other gives all their pairs.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .structure import normalized
 
 Pattern = tuple[str, str, str]
@@ -43,6 +46,24 @@ def _matches(t: DataFrame, pattern: Pattern) -> DataFrame:
     return t.select("dump_id", *[term.alias(name) for name, term in variables.items()]).distinct()
 
 
+def _common(a: DataFrame, b: DataFrame) -> list[str]:
+    return [c for c in b.columns if c in a.columns]
+
+
+def smallest_join(result: DataFrame, patterns: Sequence[DataFrame]) -> int:
+    """Which of ``patterns`` gives the fewest rows when joined with ``result`` on all common columns."""
+    sizes = []
+    for i, m in enumerate(patterns):
+        common = _common(result, m)
+        # Equal terms meet in one group, nulls inside them included.
+        sides = [side.groupBy(*[F.col(f"`{c}`") for c in common]).agg(F.count("*").cast("double").alias("n"), F.lit(k).alias("k"))
+                 for k, side in enumerate((result, m))]
+        both = (sides[0].unionByName(sides[1]).groupBy(*[F.col(f"`{c}`") for c in common])
+                .agg(F.sum(F.when(F.col("k") == 0, F.col("n"))).alias("a"), F.sum(F.when(F.col("k") == 1, F.col("n"))).alias("b")))
+        sizes.append(both.agg(F.lit(i).alias("i"), F.coalesce(F.sum(F.col("a") * F.col("b")), F.lit(0.0)).alias("n")))
+    return min(reduce(DataFrame.unionAll, sizes).collect(), key=lambda r: (r["n"], r["i"]))["i"]
+
+
 def search_graph(t: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     """Solutions of ``patterns`` in each dump: dump_id and a column of terms per variable.
 
@@ -61,14 +82,17 @@ def search_graph(t: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     left = sorted(range(len(found)), key=lambda i: sizes[i])
     result = found[left.pop(0)]
     while left:
-        shares = [i for i in left if set(found[i].columns) & set(result.columns) - {"dump_id"}]
         # Patterns without a common variable are combined within each dump, as the search asks for.
-        following = (shares or left)[0]
+        choice = [i for i in left if len(_common(result, found[i])) > 1] or left
+        following = choice[smallest_join(result, [found[i] for i in choice])] if len(choice) > 1 else choice[0]
         left.remove(following)
-        common = [c for c in found[following].columns if c in result.columns]
+        common = _common(result, found[following])
         right = found[following].select([F.col(f"`{c}`").alias(f"right {c}") for c in found[following].columns])
         same = [F.col(f"`{c}`").eqNullSafe(F.col(f"`right {c}`")) for c in common]
         result = result.join(right, same).select(
             *[F.col(f"`{c}`") for c in result.columns],
             *[F.col(f"`right {c}`").alias(c) for c in found[following].columns if c not in common])
+        if len(left) > 1:
+            # The next choice counts these rows before the join reads them.
+            result = stored(result, "solutions")
     return result.select("dump_id", *[F.col(f"`{c}`").alias(c[1:]) for c in result.columns if c != "dump_id"])

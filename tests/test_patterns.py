@@ -6,7 +6,7 @@ from itertools import combinations, product
 import pytest
 
 from lodlens import vocab as V
-from lodlens.operators.patterns import search_graph
+from lodlens.operators.patterns import search_graph, smallest_join
 from lodlens.operators.triangles import link_triangles
 
 SCHEMA = "dump_id long, s string, s_kind string, p string, o string, o_kind string, o_datatype string, o_lang string"
@@ -59,6 +59,18 @@ def test_search_equals_brute_force(spark, rows, patterns):
         assert set(found) == want and len(found) == len(want)
 
 
+def test_instances_of_a_class_are_not_paired(spark):
+    rows = [(1, f"n{i}", "iri", V.RDF_TYPE, "C", "iri", None, None) for i in range(300)]
+    rows += [(1, f"n{i}", "iri", "p", f"n{i + k}", "iri", None, None) for i in range(200) for k in (1, 2)]
+    t = spark.createDataFrame(rows, SCHEMA)
+    types, links = t.where(t.p == V.RDF_TYPE), t.where("p = 'p'")
+    a, b = (types.selectExpr("dump_id", f"s as `?{x}`", "o as `?c`") for x in "ab")
+    # Pairing all instances gives 90,000 rows, following the links 400.
+    assert smallest_join(a, [b, links.selectExpr("dump_id", "s as `?a`", "o as `?b`")]) == 1
+    found = search_graph(t, [("?a", V.RDF_TYPE, "?c"), ("?b", V.RDF_TYPE, "?c"), ("?a", "p", "?b")])
+    assert found.count() == 400
+
+
 def test_triangles_equal_brute_force(spark, rows):
     want = {}
     for dump in (1, 2):
