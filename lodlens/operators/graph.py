@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import vocab as V
-from ..session import cut_lineage, partitioned_checkpoint
+from ..session import cut_lineage, partitioned_checkpoint, stored
 from .structure import TRIPLE_KEY, normalized
 
 
@@ -141,52 +141,46 @@ def entity_pagerank(t: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_
     """PageRank of every IRI in each dump's link graph.
 
     Uniform teleport; nodes without outgoing edges spread their rank evenly
-    over all nodes, so ranks sum to 1 per dump.  Iterates until the largest
-    change of any rank is below ``tol`` times the mean rank of its dump, so the
-    accuracy does not depend on the number of nodes.  Raises an error if
-    ``max_iter`` rounds do not reach it.
+    over all nodes, so ranks sum to 1 per dump.  Every node gets the same share
+    from both, so ranks are proportional to the weights that solve
+    ``weight = 1 + damping * (sum of weight / out-degree over incoming edges)``.
+    A node without outgoing edges passes no weight on: only the others take part
+    in the rounds, and the rest get their weight once at the end.
+
+    Iterates until the largest change of any weight is below ``tol``.  The mean
+    weight is 1 or more, so the accuracy relative to the mean rank does not depend
+    on the number of nodes.  Raises an error if ``max_iter`` rounds do not reach it.
     """
     keys = list(by)
-    plain = cut_lineage(link_edges(t, keys))
-    fan = cut_lineage(_hot_fanout(plain, keys))
-    edges = partitioned_checkpoint(_salt_edges(plain, fan, keys), *keys, "src", "salt")
-    nodes = edges.select(*keys, F.col("src").alias("iri")).union(
-        edges.select(*keys, F.col("dst").alias("iri"))).distinct()
-    outdeg = edges.groupBy(*keys, F.col("src").alias("iri")).agg(F.count(F.lit(1)).alias("out"))
-    nodes = nodes.join(outdeg, keys + ["iri"], "left").fillna(0, ["out"])
-    sizes = cut_lineage(nodes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
-    state = cut_lineage(nodes.join(sizes, keys).select(*keys, "iri", "out", "n",
-                                                       (F.lit(1.0) / F.col("n")).alias("rank")))
-    spark = t.sparkSession
-    dangling_of = F.sum(F.when(F.col("out") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dangling")
-    group = keys or None
-
-    def per_dump(df, *aggs):
-        return df.groupBy(*keys).agg(*aggs) if group else df.agg(*aggs)
-
-    # Rank held by nodes without out-edges, per dump: a few numbers, read back
-    # on the driver with the convergence check and broadcast into the next round.
-    stats = per_dump(state, dangling_of).collect()
+    edges = stored(link_edges(t, keys), "links")
+    sources = edges.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("out"))
+    inner = stored(edges.join(sources.select(*keys, F.col("src").alias("dst")), keys + ["dst"], "left_semi"), "links")
+    inner_fan = cut_lineage(_hot_fanout(inner, keys))
+    inner = partitioned_checkpoint(_salt_edges(inner, inner_fan, keys), *keys, "src", "salt")
+
+    def inflow(along: DataFrame, fan: DataFrame, weights: DataFrame) -> DataFrame:
+        """What each node receives over the given salted edges."""
+        share = weights.select(*keys, "src", (F.lit(damping) * F.col("weight") / F.col("out")).alias("share"))
+        return (along.join(_salt_nodes(share, fan, keys, "src"), keys + ["src", "salt"])
+                .groupBy(*keys, "dst").agg(F.sum("share").alias("inflow")))
+
+    weights, delta = stored(sources.withColumn("weight", F.lit(1.0)), "weights"), None
     for _ in range(max_iter):
-        share = state.where(F.col("out") > 0).select(*keys, F.col("iri").alias("src"),
-                                                      (F.col("rank") / F.col("out")).alias("w"))
-        share = _salt_nodes(share, fan, keys, "src")
-        inflow = (edges.join(share, keys + ["src", "salt"]).groupBy(*keys, F.col("dst").alias("iri"))
-                  .agg(F.sum("w").alias("inflow")))
-        joined = state.join(inflow, keys + ["iri"], "left")
-        if keys:
-            dangling = spark.createDataFrame([tuple(r[k] for k in keys) + (r["dangling"],) for r in stats],
-                                             state.select(*keys, F.lit(0.0).alias("dangling")).schema)
-            joined = joined.join(F.broadcast(dangling), keys)
-        else:
-            joined = joined.withColumn("dangling", F.lit(float(stats[0]["dangling"] or 0.0)))
-        new = cut_lineage(joined.select(
-            *keys, "iri", "out", "n", F.col("rank").alias("old"),
-            (F.lit(1 - damping) / F.col("n")
-             + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dangling") / F.col("n"))).alias("rank")))
-        stats = per_dump(new, dangling_of, F.max(F.abs(F.col("rank") - F.col("old")) * F.col("n")).alias("delta")).collect()
-        state = new.drop("old")
-        delta = max((r["delta"] for r in stats if r["delta"] is not None), default=None)
+        received = inflow(inner, inner_fan, weights).withColumnRenamed("dst", "src")
+        new = stored(weights.withColumnRenamed("weight", "old").join(received, keys + ["src"], "left").select(
+            *keys, "src", "out", "old", (F.lit(1.0) + F.coalesce("inflow", F.lit(0.0))).alias("weight")), "weights")
+        delta = new.agg(F.max(F.abs(F.col("weight") - F.col("old")))).first()[0]
+        weights = new.drop("old")
         if delta is None or delta < tol:
-            return state.select(*keys, "iri", "rank")
-    raise RuntimeError(f"ranks still change by {delta:.3g} of the mean rank after {max_iter} rounds")
+            break
+    else:
+        raise RuntimeError(f"ranks still change by {delta:.3g} of the mean rank after {max_iter} rounds")
+    fan = cut_lineage(_hot_fanout(edges, keys))
+    # Each node once: those with outgoing edges may receive nothing.
+    total = stored(
+        inflow(_salt_edges(edges, fan, keys), fan, weights).withColumnRenamed("dst", "iri")
+        .unionByName(weights.select(*keys, F.col("src").alias("iri"), F.lit(0.0).alias("inflow")))
+        .groupBy(*keys, "iri").agg((F.lit(1.0) + F.sum("inflow")).alias("weight")), "weights")
+    sums = total.groupBy(*keys).agg(F.sum("weight").alias("sum"))
+    ranked = total.join(sums, keys) if keys else total.crossJoin(sums)
+    return ranked.select(*keys, "iri", (F.col("weight") / F.col("sum")).alias("rank"))

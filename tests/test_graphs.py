@@ -111,6 +111,13 @@ def test_pagerank_equals_power_iteration(spark):
         assert sum(got[(d, x)] for x in nodes) == pytest.approx(1.0)
 
 
+def test_nodes_without_links_need_no_rounds(spark):
+    rows = [("hub", "iri", "p", f"n{i}", "iri", None, None) for i in range(50)]
+    got = {r.iri: r.rank for r in G.entity_pagerank(triples_from_rows(spark, rows), max_iter=2).collect()}
+    total = 51 + 0.85
+    assert got == {"hub": pytest.approx(1 / total), **{f"n{i}": pytest.approx((1 + 0.85 / 50) / total) for i in range(50)}}
+
+
 def test_sameas_clusters_take_smallest_iri(spark):
     rows = [(a, "iri", V.OWL_SAMEAS, b, "iri", None, None) for a, b in [("b", "a"), ("c", "b"), ("x", "y")]]
     got = {r.iri: (r.cluster, r.size) for r in G.sameas_clusters(triples_from_rows(spark, rows)).collect()}
