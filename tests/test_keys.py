@@ -45,3 +45,12 @@ def test_keys_equal_every_set_tried(spark):
 
 def test_no_classes(spark):
     assert discover_keys(spark.createDataFrame([(1, "s", "iri", "p", "o", "iri", None, None)], SCHEMA)).count() == 0
+
+
+def test_instances_that_agree_on_many_properties(spark):
+    # Two instances share 24 properties, so 16 million sets are no keys.
+    rows = [(1, s, "iri", V.RDF_TYPE, "A", "iri", None, None) for s in "xyz"]
+    rows += [(1, s, "iri", f"p{i:02}", f"{v}", "literal", None, None) for s in "xy" for i in range(24) for v in range(3)]
+    rows += [(1, s, "iri", "code", s, "literal", None, None) for s in "xyz"] + [(1, "z", "iri", "p00", "9", "literal", None, None)]
+    got = discover_keys(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [(1, "A", ["code"], 3)]
