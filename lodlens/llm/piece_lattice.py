@@ -1,10 +1,10 @@
-"""Encode and decode text with a SentencePiece model, as joins and column functions.
+"""Encode and decode text with a SentencePiece model.
 
-Pieces never reach across a word, so each distinct word is segmented once:
+Pieces never reach across a word, so each word is segmented on its own:
 
 1. Every substring up to the longest piece's length is looked up in the piece table.
    The hits are the edges of the word's lattice.
-2. The edges are grouped by word and sorted by score.
+2. The edges are sorted by score.
 3. A fold over them finds the path.  It starts from single characters and joins two
    neighbours whenever the next edge spans exactly these two.
 
@@ -12,7 +12,8 @@ The fold takes edges in order of score instead of adding scores up, as the best
 does.  The model's merges are ranked that way, and only this order gives the ids that the
 model was trained with.  A character without a piece becomes its UTF-8 bytes.
 
-The ids then go back to each place where their word stands.
+The piece table has the fixed size of the vocabulary, so every task holds it whole and
+encodes its documents where they are.  Neither words nor ids are shuffled.
 
 Defined cases: a null text counts as empty and has no ids.  Runs of three or more spaces
 have pieces of their own that do not follow the merge order.  They are filled from the
@@ -22,11 +23,19 @@ left, which decodes to the same text but may use other pieces than the library d
 from __future__ import annotations
 
 import os
+import re
+from array import array
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodlens.llm.words import slices
+
 _SPACE = "▁"
+_WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 
 
 def piece_table(spark: SparkSession, model: str | None = None) -> DataFrame:
@@ -50,64 +59,98 @@ def piece_table(spark: SparkSession, model: str | None = None) -> DataFrame:
     return spark.createDataFrame(rows, "piece string, id int, score double, hex string")
 
 
-def segment_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Ids of each distinct ``word``: (word, ids)."""
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    first_byte = pieces.where("piece is null and hex = '00'").first()["id"]
-    # The piece table has the fixed size of the model's vocabulary.
-    known = F.broadcast(pieces.where("piece is not null").select("piece", "id", "score"))
-    edges = (
-        words.select("word").distinct()
-        .select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-        .select("word", "start", F.explode(F.sequence(
-            F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start")))).alias("size"))
-        .withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size")))
-        .join(known, "piece", "left").where("id is not null or size = 1"))
-    code = F.hex(F.encode("piece", "UTF-8"))
-    as_bytes = F.transform(F.sequence(F.lit(1), F.octet_length("piece")), lambda i: F.conv(
-        F.substring(code, 2 * i - 1, F.lit(2)), 16, 10).cast("int") + first_byte)
-    ids = F.when(F.col("id").isNull(), as_bytes).otherwise(F.array("id"))
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct(
-        (-F.coalesce("score", F.lit(0.0))).alias("order"), "start", "size", ids.alias("ids")))).alias("edges"))
-
-    # One character for each gap in the word: 1 where two symbols meet, 0 inside a symbol.
-    def between(gaps, edge):
-        return F.substring(gaps, edge["start"] + 1, edge["size"] + 1)
-
-    def merge(gaps, edge):
-        merged = F.concat(F.substring(gaps, F.lit(1), edge["start"] + 1), F.repeat(F.lit("0"), edge["size"] - 1),
-                          F.substring(gaps, edge["start"] + edge["size"] + 1, F.length(gaps)))
-        return F.when(between(gaps, edge).rlike("^10*10*1$"), merged).otherwise(gaps)
-
-    # The fold's result is bound to a variable, or it would be computed anew for each edge.
-    gaps = F.array(F.aggregate("edges", F.repeat(F.lit("1"), F.length("word") + 1), merge))
-    taken = F.flatten(F.transform(gaps, lambda g: F.filter("edges", lambda e: between(g, e).rlike("^10*1$"))))
-    in_order = F.array_sort(F.transform(taken, lambda e: F.struct(e["start"].alias("start"), e["ids"].alias("ids"))))
-    return lattice.select("word", F.flatten(F.transform(in_order, lambda e: e["ids"])).alias("ids"))
+class WordPieces(dict):
+    """Ids of each word, as 32-bit values; a word is segmented when it is first met.
+
+    No edge of the lattice reaches over two neighbours that stand together in no piece, so
+    a word falls apart there, and its parts are looked up as words are.  The cache starts
+    anew when it is full.
+    """
+
+    def __init__(self, pieces: dict[str, tuple[int, float]], first_byte: int, most: int = 1_000_000):
+        super().__init__()
+        self.pieces, self.first_byte, self.most = pieces, first_byte, most
+        self.neighbours = {piece[i:i + 2] for piece in pieces for i in range(len(piece) - 1)}
+        self.beginnings = {piece[:i] for piece in pieces for i in range(2, len(piece) + 1)}
+
+    def __missing__(self, word: str) -> bytes:
+        size, pieces, beginnings = len(word), self.pieces, self.beginnings
+        cuts = [i for i in range(1, size) if word[i - 1:i + 1] not in self.neighbours]
+        if cuts:
+            ids = b"".join([self[word[i:j]] for i, j in zip([0, *cuts], [*cuts, size])])
+            return self._keep(word, ids)
+        edges = []
+        for i in range(size - 1):
+            j = i + 2
+            while j <= size and (part := word[i:j]) in beginnings:
+                if part in pieces:
+                    edges.append((-pieces[part][1], i, j))
+                j += 1
+        edges.sort()
+        # Where the symbol that begins at a place ends; 0 inside a symbol.
+        end = list(range(1, size + 1))
+        for _, i, j in edges:
+            middle = end[i]
+            if 0 < middle < j and end[middle] == j:
+                end[i], end[middle] = j, 0
+        ids, at = array("i"), 0
+        while at < size:
+            symbol = word[at:end[at]]
+            if symbol in pieces:
+                ids.append(pieces[symbol][0])
+            else:
+                ids.extend(self.first_byte + b for b in symbol.encode())
+            at = end[at]
+        return self._keep(word, ids.tobytes())
+
+    def _keep(self, word: str, ids: bytes) -> bytes:
+        if len(self) >= self.most:
+            self.clear()
+        if len(word) <= 64:
+            self[word] = ids
+        return ids
+
+
+@lru_cache(maxsize=1)
+def _word_pieces(known: tuple, first_byte: int) -> WordPieces:
+    """One cache for all tasks that a Python worker runs."""
+    return WordPieces({piece: (i, score) for piece, i, score in known}, first_byte)
 
 
 def encode_texts(docs: DataFrame, pieces: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``docs``: doc_id and ids.  Rows with the same id and text share their ids."""
-    marked = F.concat(F.lit(_SPACE), F.translate(F.col(text), " ", _SPACE))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"),
-                       F.when(F.length(text) > 0, marked).alias("marked"))
-    words = rows.select("doc_id", "text_key", F.posexplode(
-        F.regexp_extract_all("marked", F.lit(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+"), F.lit(0))).alias("place", "word"))
-    ids = (words.join(segment_words(words, pieces), "word")
-           # A set, as repeated rows bring their words once each.
-           .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("words"))
-           .select("doc_id", "text_key", F.flatten(F.col("words.ids")).alias("ids")))
-    return (rows.select("doc_id", "text_key").join(ids, ["doc_id", "text_key"], "left")
-            .select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")))
+    """Per row of ``docs``: doc_id and ids."""
+    table = pieces.collect()
+    known = tuple((r["piece"], r["id"], r["score"]) for r in table if r["piece"] is not None)
+    first_byte = next(r["id"] for r in table if r["piece"] is None and r["hex"] == "00")
+
+    def encode(batches):
+        words = _word_pieces(known, first_byte)
+        for batch in batches:
+            for at, n in slices(batch["text"]):
+                rows = [b"".join(map(words.__getitem__, _WORD.findall(_SPACE + value.replace(" ", _SPACE)))) if value else b""
+                        for value in batch["text"].slice(at, n).to_pylist()]
+                ends = np.cumsum([0, *map(len, rows)]) // 4
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, n), ids], ["doc_id", "ids"])
+
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
     """``encoded`` (doc_id, ids) with the text of each row.
 
     The piece table has the fixed size of the vocabulary, so it is one constant that each
-    row looks its ids up in.
+    task looks its ids up in.
     """
-    known = {r["id"]: r["hex"] for r in pieces.select("id", "hex").collect()}
-    table = F.split(F.lit(",".join(known.get(i, "") for i in range(max(known) + 1))), ",")
-    code = F.array_join(F.transform("ids", lambda i: F.get(table, i)), "")
-    return encoded.select("doc_id", "ids", F.regexp_replace(F.decode(F.unhex(code), "UTF-8"), "^ ", "").alias("text"))
+    known = {r["id"]: bytes.fromhex(r["hex"]) for r in pieces.select("id", "hex").collect()}
+    table = [known.get(i, b"") for i in range(max(known) + 1)]
+
+    def decode(batches):
+        for batch in batches:
+            texts = [b"".join(map(table.__getitem__, ids.values.to_numpy().tolist())).decode("utf-8", "replace").removeprefix(" ")
+                     for ids in batch["ids"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(
+        decode, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")

@@ -10,7 +10,6 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodlens.llm.common import stored
 from lodlens.llm.exact_copies import find_exact_copies
 from lodlens.llm.language import predict_languages
 from lodlens.llm.line_templates import drop_template_lines
@@ -102,8 +101,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and the text that they decode to."""
     pieces = piece_table(spark)
-    encoded = stored(encode_texts(read_table(spark, folder, "documents"), pieces), "piece-ids")
-    return decode_ids(encoded, pieces)
+    return decode_ids(encode_texts(read_table(spark, folder, "documents"), pieces), pieces)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,3 +32,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     assert sorted((r.doc_id, r.ids, r.text) for r in both) == sorted(
         (r[0], library.encode(r[1] or ""), r[1] or "") for r in rows[:20] + rows[:1])
     assert encode_texts(frame(spark, rows).where("doc_id < 0"), pieces).count() == 0
+
+
+def test_encoding_moves_no_words_and_takes_long_words(spark, capsys):
+    from sentencepiece import SentencePieceProcessor
+
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = "counterrevolutionary" * 2000
+    encoded = encode_texts(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"), piece_table(spark))
+    encoded.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert {r.doc_id: r.ids for r in encoded.collect()} == {1: library.encode(text), 2: []}
