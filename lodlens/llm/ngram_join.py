@@ -265,23 +265,8 @@ def _compare(sets: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
             .groupBy("hub", "block").applyInArrow(join, "src long, dst long"))
 
 
-def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
-                     percent: int = 80, block: int = 500) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles (its set's size) and component_id.
-
-    ``component_id`` is the smallest doc_id reachable over links of ``percent`` or more
-    similarity on ``size``-word n-grams, with A-Z lower-cased.  A shorter text counts as
-    one n-gram.  A null or blank text has an empty set and links with nothing.  Rows that
-    repeat an id count as one document that has the links of each.
-    """
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-
-    def measure(batches):
-        for batch in batches:
-            for at, n in W.slices(batch["text"]):
-                _, starts = ngram_sets(batch["text"].slice(at, n), size)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, n), pa.array(np.diff(starts))],
-                                                 ["doc_id", "n_shingles"])
+def _component_labels(docs: DataFrame, size: int, percent: int, block: int = 500) -> DataFrame:
+    """(node, label) of every document in ``docs`` (doc_id, text) that links with another: its component's smallest id."""
 
     def route(batches):
         for batch in batches:
@@ -289,14 +274,15 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                 ids = np.asarray(batch["doc_id"].slice(at, n))
                 keys, rows, n_whole = routing_keys(batch["text"].slice(at, n), ids, size, percent)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(ids[rows]), pa.array(np.arange(len(keys)) < n_whole)],
-                    ["key", "doc_id", "whole"])
+                    [pa.array(((keys & ~np.uint64(1)) | (np.arange(len(keys)) < n_whole)).view(np.int64)), pa.array(ids[rows])],
+                    ["key", "doc_id"])
 
-    # One row per document with the smallest ids of the groups it is in.
-    meet = Window.partitionBy("key", "whole")
+    # One row per document with the smallest ids of the groups it is in.  Keys of whole sets are
+    # odd and all others even, so rows are dealt and sorted by one number.
+    meet = Window.partitionBy("key")
     met = stored(
-        docs.where("doc_id is not null").mapInArrow(route, "key long, doc_id long, whole boolean")
-        .withColumn("hub", F.min("doc_id").over(meet))
+        docs.where("doc_id is not null").mapInArrow(route, "key long, doc_id long")
+        .withColumn("hub", F.min("doc_id").over(meet)).withColumn("whole", F.col("key") % 2 != 0)
         .where("whole or doc_id != hub").select("hub", "doc_id", "whole").distinct()
         .groupBy("doc_id").agg(F.collect_set(F.when(F.col("whole"), F.col("hub"))).alias("equal"),
                                F.collect_set(F.when(~F.col("whole"), F.col("hub"))).alias("hubs")), "ngram-groups")
@@ -337,6 +323,28 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     links = stored(_compare(sets, cells, percent), "ngram-links")
     if not links.isEmpty():
         labels = component_labels(labels.select(F.col("label").alias("src"), F.col("node").alias("dst")).union(links))
+    return labels.select("node", "label")
+
+
+def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
+                     percent: int = 80, block: int = 500) -> DataFrame:
+    """Per row of ``docs``: doc_id, n_shingles (its set's size) and component_id.
+
+    ``component_id`` is the smallest doc_id reachable over links of ``percent`` or more
+    similarity on ``size``-word n-grams, with A-Z lower-cased.  A shorter text counts as
+    one n-gram.  A null or blank text has an empty set and links with nothing.  Rows that
+    repeat an id count as one document that has the links of each.
+    """
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+
+    def measure(batches):
+        for batch in batches:
+            for at, n in W.slices(batch["text"]):
+                _, starts = ngram_sets(batch["text"].slice(at, n), size)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, n), pa.array(np.diff(starts))],
+                                                 ["doc_id", "n_shingles"])
+
+    labels = _component_labels(docs, size, percent, block)
     return (docs.mapInArrow(measure, "doc_id long, n_shingles long")
             .join(labels.select(F.col("node").alias("doc_id"), "label"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")))
@@ -345,6 +353,6 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
                          percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest id."""
-    gone = (ngram_components(docs, doc_id, text, size, percent)
-            .where("component_id != doc_id").select(F.col("doc_id").alias(doc_id)).distinct())
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    gone = _component_labels(texts, size, percent).where("label != node").select(F.col("node").alias(doc_id)).distinct()
     return docs.join(gone, doc_id, "left_anti")
