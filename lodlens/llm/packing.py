@@ -18,61 +18,98 @@ A null text counts as empty and is packed as its end token alone.
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from collections import defaultdict
 from functools import lru_cache
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodlens.llm.common import stored
 from lodlens.llm.words import slices
 
-_CHUNK = re.compile(r"[^\x20\x09-\x0D]+")
-_CONTROL = re.compile(r"[\x1c-\x1f]")
-_MARKS = ".,;:!?"
-# Byte-level vocabularies write each byte as a printable character: itself, or the next free one from 256 on.
-_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+# Letters that normalizing leaves alone or only lower-cases, one by one, then perhaps ASCII marks.
+_PLAIN = r"^(?P<word>[A-Za-zÀ-ÖØ-öø-įĲ-ňŊ-žЀ-џ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 
 
 class ChunkTokens(dict):
-    """Token ids of each string without white space, as little-endian 32-bit values.
+    """Token ids of strings without white space, as little-endian 32-bit values.
 
-    The vocabulary never joins characters across white space, so a text's ids are
-    those of its chunks in order.  A chunk that is a word, perhaps with a closing
-    mark, needs no normalizing beyond lower case (but for a capital sigma) and goes to the vocabulary's merges
-    directly; any other chunk takes the tokenizer's full path.  The cache starts anew
-    when it is full.
+    The vocabulary never joins characters across white space, or letters with marks,
+    so a text's ids are those of its chunks in order.  Each distinct chunk of a column
+    is looked up once.  Plain words share an entry whatever their case and closing
+    marks, and new ones go to the vocabulary's merges together; any other chunk takes
+    the tokenizer's full path.  The cache starts anew once it holds more than ``most`` ids.
     """
 
-    def __init__(self, tokenizer, most: int = 1_000_000):
+    def __init__(self, tokenizer, most: int = 2_000_000):
+        from tokenizers import Tokenizer, pre_tokenizers
+
         super().__init__()
-        self.tokenizer, self.merges, self.most = tokenizer, tokenizer.model, most
+        self.tokenizer, self.most, self.held = tokenizer, most, 0
+        self.merges = Tokenizer(tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closes[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def __missing__(self, chunk: str) -> bytes:
-        word = chunk.lower()
-        core = word.rstrip(_MARKS)
-        if core != chunk and core.isalpha() and "Σ" not in chunk and is_normalized("NFC", chunk):
-            ids = self[core] + (self[word[len(core):]] if len(core) < len(word) else b"")
-        elif core == chunk and core.isalpha() and is_normalized("NFC", core):
-            letters = core if core.isascii() else core.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            ids = array("I", [t.id for t in self.merges.tokenize(letters)]).tobytes()
-        else:
-            ids = array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
-        if len(self) >= self.most:
+        ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        self.held += len(ids) + 1
+        self[chunk] = np.array(ids, dtype="<u4").tobytes()
+        return self[chunk]
+
+    def _merge(self, words: list[str]) -> list[bytes]:
+        """Ids of lower-case words; the last token of each word is marked as such."""
+        lines = [" ".join(words[i:i + 1000]) for i in range(0, len(words), 1000)]
+        found = self.merges.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.array([i for line in found for i in line.ids], dtype="<u4")
+        ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+        if len(ends) != len(words):
+            return [self[word] for word in words]
+        self.held += len(ids)
+        data = ids.tobytes()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _look_up(self, words: list[str], others: list[str]) -> list[bytes]:
+        if self.held > self.most:
             self.clear()
-        if len(chunk) <= 64:
-            self[chunk] = ids
-        return ids
+            self.held = 0
+        new = [word for word in words if word not in self]
+        self.update(zip(new, self._merge(new)))
+        return list(map(self.__getitem__, words + others))
+
+    def encode_column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the bounds of each text's ids; a null text has none."""
+        split = pa.compute.ascii_split_whitespace(texts.fill_null(""))
+        chunks = split.flatten().dictionary_encode()
+        parts = pa.compute.extract_regex(chunks.dictionary, _PLAIN)
+        plain = np.asarray(parts.is_valid())
+        words, marks = parts.drop_null().flatten()
+        words, marks = pa.compute.utf8_lower(words).dictionary_encode(), marks.dictionary_encode()
+        word_list, *others = (np.asarray(a).tolist() for a in (
+            words.dictionary, marks.dictionary, chunks.dictionary.filter(parts.is_null())))
+        units = _lists([*self._look_up(word_list, others[0] + others[1]), b""])
+
+        # A plain chunk is its word and its marks; any other is itself and nothing.
+        pairs = np.full((len(plain), 2), len(units) - 1)
+        pairs[plain, 0] = words.indices
+        pairs[plain, 1] = np.asarray(marks.indices) + len(word_list)
+        pairs[~plain, 0] = np.arange(len(units) - 1 - len(others[1]), len(units) - 1)
+        halves = units.take(pa.array(pairs.ravel()))
+        ids = pa.ListArray.from_arrays(pa.array(np.asarray(halves.offsets)[::2]), halves.values).take(chunks.indices)
+        return np.asarray(ids.values), np.asarray(ids.offsets)[np.asarray(split.offsets)]
 
     def encode(self, text: str) -> bytes:
-        chunks = _CHUNK.findall(text) if _CONTROL.search(text) else text.split()
-        return b"".join(map(self.__getitem__, chunks))
+        return self.encode_column(pa.array([text], pa.string()))[0].tobytes()
+
+
+def _lists(ids: list[bytes]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
 
 
 @lru_cache(maxsize=1)
@@ -89,20 +126,21 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -
     def cut(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokens = _chunk_tokens(tokenizer)
-        end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for at, n in slices(batch["text"]):
-                part, out, texts = batch.slice(at, n), [], []
-                for doc, text in zip(part["doc_id"].to_pylist(), part["text"]):
-                    texts.append(tokens.encode(text.as_py() or "") + end)
-                    total = len(texts[-1]) // 4
-                    out += [(doc, i, first, min(length, total - first)) for i, first in enumerate(range(0, total, length))]
-                owners, pieces, starts, lengths = zip(*out)
-                offsets = np.r_[0, np.cumsum(lengths)].astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), dtype="<i4")))
+                part = batch.slice(at, n)
+                ids, bounds = tokens.encode_column(part["text"])
+                ids = np.insert(ids, bounds[1:], end_id)
+                totals = np.diff(bounds).astype(np.int64) + 1
+                pieces = -(-totals // length)
+                owners = np.repeat(np.arange(n), pieces)
+                piece = np.arange(len(owners)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                lengths = np.minimum(length, totals[owners] - piece * length)
+                offsets = pa.array(np.r_[0, np.cumsum(lengths)], pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(owners, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                     pa.array(lengths, pa.int64()), ids], ["doc_id", "piece", "start", "length", "ids"])
+                    [part["doc_id"].take(pa.array(owners)), pa.array(piece, pa.int32()), pa.array(piece * length),
+                     pa.array(lengths), pa.ListArray.from_arrays(offsets, pa.array(ids))],
+                    ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids array<int>")
 
@@ -202,6 +240,7 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     slots = _slots(plan_sequences(histogram, length // unit))
 
     def place(batches):
+        _chunk_tokens.cache_clear()  # all texts are tokenized by now, and the sorts that follow need the memory
         for batch in batches:
             size, rank = np.asarray(batch["size"]), np.asarray(batch["rank"])
             sequence = np.empty(len(size), dtype=np.int64)
