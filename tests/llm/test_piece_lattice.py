@@ -2,6 +2,9 @@
 
 import os
 import tempfile
+import tracemalloc
+
+import pyarrow as pa
 
 from lodlens.llm import queries
 from lodlens.llm.piece_lattice import decode_ids, encode_texts, piece_table
@@ -43,3 +46,30 @@ def test_encoding_moves_no_words_and_takes_long_words(spark, capsys):
     encoded.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert {r.doc_id: r.ids for r in encoded.collect()} == {1: library.encode(text), 2: []}
+
+
+def test_memory_does_not_grow_with_the_number_of_different_words(spark, monkeypatch):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    pieces = piece_table(spark)
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, function, schema: function)
+    encode, held = encode_texts(docs, pieces), []
+
+    def batches():
+        for i in range(5):
+            held.append(tracemalloc.get_traced_memory()[0])
+            yield pa.RecordBatch.from_pydict({"doc_id": [i], "text": [" ".join(f"word{i}{k:05}" for k in range(20_000))]})
+
+    tracemalloc.start()
+    try:
+        assert sum(len(batch) for batch in encode(batches())) == 5
+    finally:
+        tracemalloc.stop()
+    assert held[-1] - held[1] < 1 << 20
+
+
+def test_ids_that_are_no_whole_characters_decode_to_replacements(spark):
+    pieces = piece_table(spark)
+    byte = {r["hex"]: r["id"] for r in pieces.where("piece IS NULL").collect()}
+    x = pieces.where("piece = 'x'").first()["id"]
+    encoded = spark.createDataFrame([(1, [byte["C3"], x]), (2, [byte["C3"], byte["A9"]]), (3, [])], "doc_id long, ids array<int>")
+    assert {r.doc_id: r.text for r in decode_ids(encoded, pieces).collect()} == {1: "\ufffdx", 2: "é", 3: ""}
