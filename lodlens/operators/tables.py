@@ -1,9 +1,9 @@
 """Class tables: triples turned back into one table per class, for SQL users.
 
-The triples are read twice, however many classes there are: once to gather each subject's
-values per property, once to find the classes.  The rows are stored class by class; each
-class's table is then made from its own rows alone, with one column per property that they
-use.  Tables of different classes are written side by side.
+The triples are read once, however many classes there are: a subject's classes are gathered
+together with its values per property.  The rows are stored class by class; each class's
+table is then made from its own rows alone, with one column per property that they use.
+Tables of different classes are written side by side.
 """
 
 from __future__ import annotations
@@ -26,12 +26,15 @@ def instance_rows(t: DataFrame) -> DataFrame:
     ``cells`` maps a property to its distinct texts in code point order; it is null for an
     instance that has nothing but types.
     """
-    classes = (t.where((F.col("p") == V.RDF_TYPE) & (F.col("o_kind") == "iri"))
-               .select("dump_id", F.col("o").alias("class"), "s").distinct())
-    cells = (t.where(F.col("p") != V.RDF_TYPE).select("dump_id", "s", "p", "o").distinct()
-             .groupBy("dump_id", "s", "p").agg(F.array_sort(F.collect_list("o")).alias("values"))
-             .groupBy("dump_id", "s").agg(F.map_from_entries(F.collect_list(F.struct("p", "values"))).alias("cells")))
-    return classes.join(cells, ["dump_id", "s"], "left").select("dump_id", "class", "s", "cells")
+    is_type = F.col("p") == V.RDF_TYPE
+    is_class, named = is_type & (F.col("o_kind") == "iri"), F.col("dump_id").isNotNull() & F.col("s").isNotNull()
+    # The classes are the values of rdf:type, so one reading gives both; a missing subject has no values.
+    values = (t.where(is_class | (~is_type & named)).select("dump_id", "s", "p", "o").distinct()
+              .groupBy("dump_id", "s", "p").agg(F.array_sort(F.collect_list("o")).alias("values")))
+    subjects = values.groupBy("dump_id", "s").agg(
+        F.max(F.when(is_type, F.col("values"))).alias("classes"),
+        F.map_from_entries(F.collect_list(F.when(~is_type, F.struct("p", "values")))).alias("cells"))
+    return subjects.select("dump_id", F.explode("classes").alias("class"), "s", F.when(F.size("cells") > 0, F.col("cells")).alias("cells"))
 
 
 def _with_columns(properties: DataFrame) -> DataFrame:
@@ -45,7 +48,8 @@ def _with_columns(properties: DataFrame) -> DataFrame:
     alone = (F.count("*").over(same) == 1) & (F.lower("name") != "s") & ~F.col("name").rlike(r"__\d+$")
     number = F.row_number().over(same.orderBy("property"))
     return (properties.withColumn("name", name)
-            .withColumn("column", F.when(alone, F.col("name")).otherwise(F.concat("name", F.lit("__"), number))).drop("name"))
+            .withColumn("column", F.when(alone, F.col("name")).otherwise(F.concat("name", F.lit("__"), number)))
+            .withColumn("column", F.when(F.col("property").isNotNull(), F.col("column"))).drop("name"))
 
 
 def _text(value: str) -> str:
@@ -65,12 +69,13 @@ def write_class_tables(t: DataFrame, path: str, at_once: int = 8) -> DataFrame:
     stored = scratch_path(spark, "instances")
     rows = instance_rows(t).withColumn("table", F.concat(F.lit("dump="), "dump_id", F.lit("/"), F.md5(F.col("class").cast("binary"))))
     schema = rows.schema
-    # Sorted by table, a task writes few files, and a large class is dealt to several tasks by its subjects.
-    rows.repartitionByRange("table", "s").sortWithinPartitions("table").write.partitionBy("table").parquet(stored)
+    # Gathered by table, a task writes few files; Spark splits a large class by size, without a pass to sample the rows.
+    rows.hint("rebalance", "table").write.partitionBy("table").parquet(stored)
     rows = spark.read.schema(schema).parquet(stored)
-    used = rows.select("dump_id", "class", "table", F.explode_outer(F.map_keys("cells")).alias("property")).distinct()
-    bare = used.groupBy("dump_id", "class", "table").agg(F.max("property").alias("property")).where("property is null")
-    catalog = _with_columns(used.where("property is not null")).unionByName(bare, allowMissingColumns=True)
+    used = (rows.select("dump_id", "class", "table", F.explode_outer(F.map_keys("cells")).alias("property"))
+            .groupBy("dump_id", "class", "table").agg(F.collect_set("property").alias("properties")))
+    # A class whose instances have only types has no properties and keeps one row.
+    catalog = _with_columns(used.select("dump_id", "class", "table", F.explode_outer("properties").alias("property")))
     catalog.write.parquet(path + "/catalog")
     catalog = spark.read.schema(CATALOG).parquet(path + "/catalog")
 

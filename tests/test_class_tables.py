@@ -3,9 +3,10 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodlens import vocab as V
-from lodlens.operators.tables import class_table, table_cells, write_class_tables
+from lodlens.operators.tables import class_table, instance_rows, table_cells, write_class_tables
 
 SCHEMA = "dump_id long, s string, s_kind string, p string, o string, o_kind string, o_datatype string, o_lang string"
 
@@ -58,3 +59,26 @@ def test_no_classes(spark, tmp_path):
     path = str(tmp_path / "none")
     assert write_class_tables(spark.createDataFrame([ROWS[6]], SCHEMA), path).count() == 0
     assert table_cells(spark, path).count() == 0
+
+
+def test_triples_are_read_once(spark, tmp_path):
+    spark.createDataFrame(ROWS, SCHEMA).write.parquet(str(tmp_path / "triples"))
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(s):
+        read.add(1)
+        return s
+
+    t = spark.read.parquet(str(tmp_path / "triples"))
+    write_class_tables(t.withColumn("s", counted.asNondeterministic()("s")), str(tmp_path / "out"))
+    assert read.value == len(ROWS)
+
+
+def test_missing_subjects_and_values(spark, tmp_path):
+    rows = [_row(1, "a", V.RDF_TYPE, "C", "iri"), _row(1, "a", "p", None), _row(1, "a", None, "x", "iri"), _row(1, "b", "p", "x"),
+            (1, None, "iri", V.RDF_TYPE, "C", "iri", None, None), (1, None, "iri", "p", "x", "literal", None, None)]
+    t = spark.createDataFrame(rows + rows, SCHEMA)
+    assert {(r["class"], r.s, str(r.cells)) for r in instance_rows(t).collect()} == {("C", "a", "{'p': []}"), ("C", None, "None")}
+    write_class_tables(t, str(tmp_path / "out"))
+    assert [tuple(r) for r in table_cells(spark, str(tmp_path / "out")).collect()] == [(1, "C", "a", "p", [])]
