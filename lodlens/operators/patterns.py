search_graph: match all patterns in one reading

Symptom: A search read all triples again for every pattern, once to count its matches and again for each comparison of joins and each join.
Evidence: Over 1,377,641 triples (ten times sf0.1) three searches read 22,604,213 rows, shuffled 92.5 MB and took 79.5 CPU seconds (Spark's event log, 6 cores).
Fix: One reading finds the distinct matches of all patterns and stores them. Patterns that differ only in the names of their variables share their matches, and so do several searches.
Effect: at 1 GB of input CPU 554 -> 377 s, shuffle 1.08 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 0.33 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 1490 -> 1426 s, shuffle 6.57 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 21.26 -> 2.06 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2521 -> 2395 s, shuffle 4.37 -> 4.11 GB, spill 1.96 -> 2.13 GB, read 3.53 -> 0.33 GB, longest task 493 -> 522 s, peak JVM execution memory of a task 3631 -> 3674 MB.

@@ -1,10 +1,11 @@
 """Search a graph for a pattern of several statements that share variables.
 
-Every pattern selects its triples first, with constants pushed into the scan.  The patterns
-are then joined on their shared variables, beginning with the one that matches the fewest
-triples.  The next one is always the pattern whose join has the fewest rows, counted exactly
-from how often each term occurs on both sides.  A small pattern can be a poor choice: joining
-the instances of a class with each other gives all their pairs.
+One reading of the triples selects and stores the matches of every pattern, with constants
+pushed into the scan.  The patterns are then joined on their shared variables, beginning with
+the one that matches the fewest triples.  The next one is always the pattern whose join has
+the fewest rows, counted exactly from how often each term occurs on both sides.  A small
+pattern can be a poor choice: joining the instances of a class with each other gives all
+their pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import stored
+from ..session import scratch_path, stored
 from .structure import normalized
 
 Pattern = tuple[str, str, str]
@@ -30,20 +31,48 @@ def _position(place: str) -> Column:
     return F.struct(kind.alias("kind"), F.col(place).alias("text"), absent.alias("datatype"), absent.alias("lang"))
 
 
-def _matches(t: DataFrame, pattern: Pattern) -> DataFrame:
-    """Distinct terms of a pattern's variables, one column each, in every dump."""
-    variables: dict[str, Column] = {}
+def _shape(pattern: Pattern) -> Pattern:
+    """The pattern with numbered variables: patterns that differ only in names have the same matches."""
+    numbers: dict[str, str] = {}
+    s, p, o = (numbers.setdefault(term, f"?{len(numbers)}") if term.startswith("?") else term for term in pattern)
+    return s, p, o
+
+
+def _fit(pattern: Pattern) -> tuple[Column, dict[str, Column]]:
+    """Whether a triple fits the pattern, and the terms that its variables then have."""
+    fits, variables = F.lit(True), {}
     for place, term in zip("spo", pattern):
         if not term.startswith("?"):
             # A constant is an IRI, or a blank node by its label.
-            t = t.where(F.col(place) == term)
+            fits &= F.col(place) == term
             if place != "p":
-                t = t.where(F.col(f"{place}_kind") == ("bnode" if term.startswith("_:") else "iri"))
+                fits &= F.col(f"{place}_kind") == ("bnode" if term.startswith("_:") else "iri")
         elif term in variables:
-            t = t.where(variables[term].eqNullSafe(_position(place)))
+            fits &= variables[term].eqNullSafe(_position(place))
         else:
             variables[term] = _position(place)
-    return t.select("dump_id", *[term.alias(name) for name, term in variables.items()]).distinct()
+    return fits, variables
+
+
+def match_patterns(t: DataFrame, patterns: Sequence[Pattern]) -> dict[Pattern, DataFrame]:
+    """Distinct terms of each pattern's variables, one column each, in every dump.
+
+    The triples are read once for all patterns.  The matches are stored, as a search counts
+    them several times before it joins them.
+    """
+    shapes = list(dict.fromkeys(map(_shape, patterns)))
+    fits = [_fit(shape) for shape in shapes]
+    absent = F.lit(None).cast("struct<kind: string, text: string, datatype: string, lang: string>")
+    matches = [F.when(fit, F.struct(F.lit(i).alias("shape"), *[terms.get(v, absent).alias(v) for v in ("?0", "?1", "?2")]))
+               for i, (fit, terms) in enumerate(fits)]
+    found = (normalized(t).where(reduce(Column.__or__, [fit for fit, _ in fits]))
+             .select("dump_id", F.inline(F.array_compact(F.array(*matches)))).distinct())
+    path = scratch_path(t.sparkSession, "matches")
+    found.write.partitionBy("shape").parquet(path)
+    found = t.sparkSession.read.schema(found.schema).parquet(path)
+    return {pattern: found.where(F.col("shape") == shapes.index(_shape(pattern))).select("dump_id", *[
+        F.col(f"`{number}`").alias(name) for number, name in dict(zip(_shape(pattern), pattern)).items() if name.startswith("?")])
+        for pattern in patterns}
 
 
 def _common(a: DataFrame, b: DataFrame) -> list[str]:
@@ -64,18 +93,19 @@ def smallest_join(result: DataFrame, patterns: Sequence[DataFrame]) -> int:
     return min(reduce(DataFrame.unionAll, sizes).collect(), key=lambda r: (r["n"], r["i"]))["i"]
 
 
-def search_graph(t: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+def search_graph(t: DataFrame, patterns: Sequence[Pattern], matches: dict[Pattern, DataFrame] | None = None) -> DataFrame:
     """Solutions of ``patterns`` in each dump: dump_id and a column of terms per variable.
 
     A pattern is (subject, predicate, object).  A name such as ``?x`` is a variable; anything
     else is an IRI or a blank node label.  A solution gives every variable one term so that
     all patterns are statements of the dump.  Equal terms have the same kind, text, datatype
     and language.  Columns are named as the variables, without the question mark.
+    Several searches of the same triples can share ``matches``, made by ``match_patterns``.
     """
     if not patterns:
         raise ValueError("a search needs at least one pattern")
-    t = normalized(t)
-    found = [_matches(t, p) for p in patterns]
+    matches = matches or match_patterns(t, patterns)
+    found = [matches[p] for p in patterns]
     # One row of counts per search decides the order; the result doesn't depend on it.
     sizes = [r["n"] for r in reduce(DataFrame.unionAll, [
         m.agg(F.lit(i).alias("i"), F.count("*").alias("n")) for i, m in enumerate(found)]).orderBy("i").collect()]

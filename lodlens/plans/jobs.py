@@ -414,8 +414,9 @@ SEARCHES = {
 def search_graph(spark, folder):
     """The texts that answer each of ``SEARCHES``, over loaded and curated triples."""
     t, parts = _all_triples(spark, folder), []
+    matches = PT.match_patterns(t, [p for patterns in SEARCHES.values() for p in patterns])
     for name, patterns in SEARCHES.items():
-        found = PT.search_graph(t, patterns)
+        found = PT.search_graph(t, patterns, matches)
         texts = [(F.col(c)["text"] if c in found.columns else F.lit(None)).cast("string").alias(c) for c in "abcd"]
         parts.append(found.select(F.lit(name).alias("search"), "dump_id", *texts).distinct())
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -4,6 +4,7 @@ import random
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodlens import vocab as V
 from lodlens.operators.patterns import search_graph, smallest_join
@@ -71,6 +72,33 @@ def test_instances_of_a_class_are_not_paired(spark):
     assert found.count() == 400
 
 
+def test_triples_are_read_once(spark, rows, tmp_path):
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "triples"))
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(s):
+        read.add(1)
+        return s
+
+    t = spark.read.parquet(str(tmp_path / "triples")).withColumn("s", counted.asNondeterministic()("s"))
+    patterns = [("?a", "p", "?b"), ("?b", "q", "?c"), ("?c", "p", "?a")]
+    assert len(search_graph(t, patterns).collect()) == len(_solutions(rows, patterns))
+    assert read.value == len(rows)
+
+
+def test_missing_texts_and_no_matches(spark):
+    rows = [(1, "a", "iri", "name", None, "literal", None, None), (1, "b", "iri", "name", None, "literal", None, None),
+            (1, None, "iri", "name", "x", "literal", None, None), (1, "c", "iri", None, "x", "literal", None, None),
+            (None, "d", "iri", "name", "y", "literal", None, None)]
+    t = spark.createDataFrame(rows + rows, SCHEMA)
+    found = search_graph(t, [("?x", "name", "?z"), ("?y", "name", "?z")]).collect()
+    texts = [(r.dump_id, r.x.text, r.y.text, r.z.text) for r in found]
+    want = {(1, x, y, None) for x in "ab" for y in "ab"} | {(1, None, None, "x"), (None, "d", "d", "y")}
+    assert set(texts) == want and len(texts) == len(want)
+    assert search_graph(t, [("?x", "other", "?z"), ("?x", "name", "?y")]).isEmpty()
+
+
 def test_triangles_equal_brute_force(spark, rows):
     want = {}
     for dump in (1, 2):
