@@ -103,7 +103,9 @@ def triple_history(base: DataFrame, changes: DataFrame) -> DataFrame:
     ``from_seq`` and ``from_time`` tell the change that began it (null: loaded),
     ``to_seq`` and ``to_time`` the one that ended it (null: still present).
     """
-    applied = parse_changes(first_deliveries(changes)).where("usable").select(
+    # Each delivery is shuffled whole to find the first ones, so only the columns used here go along.
+    needed = changes.select("change_id", "dump_id", "seq", "published_at", "op", "line")
+    applied = parse_changes(first_deliveries(needed)).where("usable").select(
         *TRIPLE_KEY, F.col("op_norm").alias("op"), "seq", F.col("published_at").alias("time"))
     loaded = normalized(base).distinct().select(
         *TRIPLE_KEY, F.lit("add").alias("op"), F.lit(None).cast("long").alias("seq"),

@@ -159,6 +159,13 @@ def test_history_periods(spark):
     assert got == {("old", None, 2), ("old", 4, 6), ("new", 5, None)}
 
 
+def test_history_reads_only_what_it_needs(spark, tmp_path):
+    _feed(spark, [(1, 1, "add", "a")]).write.parquet(str(tmp_path / "changes"))
+    history = CH.triple_history(_base(spark), spark.read.parquet(str(tmp_path / "changes")))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "published_at" in plan and "arrived_at" not in plan
+
+
 def test_history_ends_in_the_current_state(spark):
     history = jobs.triple_history(spark, data_dir("sf0.001")).where("to_seq is null").select(*TRIPLE_KEY)
     current = jobs.apply_changesets(spark, data_dir("sf0.001"))
